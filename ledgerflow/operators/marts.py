@@ -43,6 +43,7 @@ class Marts:
     account valid in the period, its balance on the day before the period.
     """
 
+    period: Period
     days: DataFrame
     turnover: DataFrame
     balance: DataFrame
@@ -157,7 +158,7 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     balance = d.filter(in_period).select(*BALANCE_COLUMNS)
     opening_out = d.filter((F.col("on_date") == open_day) & F.col("v0").isNotNull()).select(
         "account_rk", F.col("open_total").alias("balance_out"), F.col("open_rub").alias("balance_out_rub"))
-    return Marts(days=d, turnover=turnover, balance=balance, opening=opening_out)
+    return Marts(period=period, days=d, turnover=turnover, balance=balance, opening=opening_out)
 
 
 def opening_balance_seed(balances: DataFrame, currencies: DataFrame, rates: DataFrame, on_date) -> DataFrame:
