@@ -35,6 +35,6 @@ def parse_date_any(text: Column) -> Column:
     """Parse yyyy-MM-dd or dd.MM.yyyy; null for other shapes or impossible dates."""
     t = F.trim(text)
     return (
-        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.try_to_date(t, F.lit("dd.MM.yyyy")))
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.try_to_date(t, "dd.MM.yyyy"))
     )

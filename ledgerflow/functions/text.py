@@ -24,4 +24,4 @@ def branch_of(src_file: Column) -> Column:
 def posting_file_date(src_file: Column) -> Column:
     """The date in a posting file name: eight digits after 'ft_posting_f_'."""
     digits = F.regexp_extract(src_file, r"ft_posting_f_([0-9]{8})", 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
