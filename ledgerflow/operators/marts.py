@@ -51,21 +51,42 @@ class Marts:
 
 
 def opening_positions(balances: DataFrame, period: Period) -> DataFrame:
-    """Loaded closing balances of the day before the period, per account (null as 0)."""
+    """Loaded closing balances of the day before the period, per account (null as 0).
+
+    The rouble value is left to the mart builder, which converts at the
+    opening rate of each account's first version.
+    """
     return balances.filter(F.col("on_date") == lit_date(period.opening_date)).select(
-        "account_rk", amount0("balance_out").cast(MONEY).alias("open_amt")
+        "account_rk", amount0("balance_out").cast(MONEY).alias("open_amt"), F.lit(None).cast(MONEY).alias("open_rub")
     )
 
 
+def continued_positions(stored_balance: DataFrame, balances: DataFrame, period: Period, base: Period) -> DataFrame:
+    """Opening positions for a run that continues stored marts.
+
+    Accounts with a stored balance on the day before `period` continue from it
+    in both currencies; accounts without one (first valid later) start from
+    their loaded balance of `base`'s opening day, converted by the builder.
+    """
+    prev = stored_balance.filter(F.col("on_date") == lit_date(period.opening_date)).select(
+        "account_rk", F.col("balance_out").cast(MONEY).alias("open_amt"),
+        F.col("balance_out_rub").cast(MONEY).alias("open_rub"))
+    fresh = opening_positions(balances, base).join(prev.select("account_rk"), "account_rk", "left_anti")
+    return prev.unionByName(fresh)
+
+
 def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                opening: DataFrame, period: Period) -> Marts:
+                opening: DataFrame, period: Period, opening_rate_date=None) -> Marts:
     """Turnover and balance marts for `period`.
 
     postings: ft_posting_f rows (all count, repeats included).
     accounts: current account versions.
     rates: current exchange-rate rows.
-    opening: (account_rk, open_amt) balances at the day before the period, in
-        account currency; see `opening_positions`.
+    opening: (account_rk, open_amt, open_rub) positions at the day before the
+        period; `open_rub` null means "convert open_amt at the opening rate".
+        See `opening_positions` and `continued_positions`.
+    opening_rate_date: day whose rate converts loaded opening balances;
+        defaults to the day before the period.
 
     Rules: a leg counts when its account has a version valid that day; rouble
     amounts are each day's total times that day's rate (1 for the rouble),
@@ -77,24 +98,26 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     """
     p0, p1 = lit_date(period.start), lit_date(period.end)
     open_day = lit_date(period.opening_date)
+    rate_day = opening_rate_date or period.opening_date
 
     turn = daily_turnover(postings.filter(F.col("oper_date").between(p0, p1))).select(
         "account_rk", "on_date",
         F.lit(None).cast("struct<data_actual_date:date,account_number:string,char_type:string,"
                          "currency_rk:bigint,currency_code:string>").alias("v"),
         "debet_amount", "credit_amount",
-        F.lit(1).alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"),
+        F.lit(1).alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"), F.lit(None).cast(MONEY).alias("open_rub"),
     )
     cal = account_day_calendar(accounts, period).select(
         "account_rk", "on_date",
         F.struct("data_actual_date", "account_number", "char_type", "currency_rk", "currency_code").alias("v"),
         F.lit(None).cast(MONEY).alias("debet_amount"), F.lit(None).cast(MONEY).alias("credit_amount"),
-        F.lit(0).alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"),
+        F.lit(0).alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"), F.lit(None).cast(MONEY).alias("open_rub"),
     )
     opn = opening.select(
         "account_rk", open_day.alias("on_date"), F.lit(None).cast(cal.schema["v"].dataType).alias("v"),
         F.lit(None).cast(MONEY).alias("debet_amount"), F.lit(None).cast(MONEY).alias("credit_amount"),
         F.lit(0).alias("n_turn"), F.col("open_amt").cast(MONEY).alias("open_amt"),
+        F.col("open_rub").cast(MONEY).alias("open_rub"),
     )
 
     per_day = (
@@ -107,6 +130,7 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
             F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
             F.sum("n_turn").alias("n_turn"),
             F.sum("open_amt").cast(MONEY).alias("open_amt"),
+            F.sum("open_rub").cast(MONEY).alias("open_rub_given"),
         )
     )
 
@@ -135,24 +159,32 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
         Window.unboundedPreceding, Window.unboundedFollowing)
     d = (
         d.withColumn("open_total", F.coalesce(F.sum("open_amt").over(whole), zero()).cast(MONEY))
+        .withColumn("open_rub_total", F.sum("open_rub_given").over(whole))
         .withColumn("v0", F.first("v", ignorenulls=True).over(first_v))
         .withColumn("run", F.coalesce(F.sum("delta").over(running), zero()))
         .withColumn("run_rub", F.coalesce(F.sum("delta_rub").over(running), zero()))
     )
 
     open_rates = bounded_broadcast(
-        rate_calendar(rates, Period(period.opening_date, period.opening_date)).select(
+        rate_calendar(rates, Period(rate_day, rate_day)).select(
             F.col("currency_rk").alias("_cur0"), F.col("reduced_cource").cast(RATE).alias("rate0")),
         SMALL_DIMENSION_ROWS,
     )
     d = d.join(open_rates, F.col("v0.currency_rk") == F.col("_cur0"), "left").drop("_cur0")
     rate0 = F.when(is_rub(F.col("v0.currency_code")), F.lit(1).cast(RATE)).otherwise(F.col("rate0"))
     d = (
-        d.withColumn("open_rub", to_rub(F.col("open_total"), rate0))
+        d.withColumn("open_rub", F.coalesce(F.col("open_rub_total").cast(MONEY), to_rub(F.col("open_total"), rate0)))
         .withColumn("balance_out", (F.col("open_total") + F.col("run")).cast(MONEY))
         .withColumn("balance_out_rub", (F.col("open_rub") + F.col("run_rub")).cast(MONEY))
     )
 
+    return marts_from_days(d, period)
+
+
+def marts_from_days(d: DataFrame, period: Period) -> Marts:
+    """The marts of `period` from a per-(account, day) frame built by `build_marts`."""
+    p0, p1 = lit_date(period.start), lit_date(period.end)
+    open_day = lit_date(period.opening_date)
     in_period = F.col("on_date").between(p0, p1) & F.col("v").isNotNull()
     turnover = d.filter(in_period & (F.col("n_turn") > 0)).select(*TURNOVER_COLUMNS)
     balance = d.filter(in_period).select(*BALANCE_COLUMNS)

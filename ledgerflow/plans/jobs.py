@@ -1,0 +1,362 @@
+"""The warehouse jobs: load extract files, build the marts, build and load Form 101.
+
+Each job works on a `Warehouse` and writes an `AuditLog`. The functions
+named after the jobs that take (spark, folder) create a fresh warehouse
+seeded with the detail extracts in `folder`, run the job, and return what
+it stored.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.contracts import DETAIL_TABLES, KEYED_TABLES, LINEAGE
+from ledgerflow.functions.dates import lit_date
+from ledgerflow.operators import form101 as F101
+from ledgerflow.operators import marts as M
+from ledgerflow.operators.loading import checked_lines, f101_lines, f101_rows, failures_of
+from ledgerflow.operators.merge import latest_per_key, split_new_existing, upsert
+from ledgerflow.operators.quality import orphan_posting_legs
+from ledgerflow.operators.validate import typed_rows
+from ledgerflow.params import FEBRUARY, QUARTER, Period
+from ledgerflow.plans.workspace import new_warehouse
+from ledgerflow.sources.landing import file_info
+from ledgerflow.sources.tables import current_rows, read_table
+from ledgerflow.sources.warehouse import AuditLog, Warehouse, assign_ids
+
+SUMMARY = "load_summary"
+QUARANTINE = "quarantine"
+SUMMARY_COLUMNS = ["file_name", "target_table", "encoding", "rows_read", "rows_loaded", "rows_rejected", "status"]
+ORDER = ["loaded_at", "src_file", "src_line"]
+
+
+# -- loading ---------------------------------------------------------------
+
+def _load_table(wh: Warehouse, log: AuditLog, lines: DataFrame, table: str, files: list[str]) -> DataFrame:
+    """Load one table's files of a batch; returns per-file (rows_read, rows_rejected)."""
+    contract = DETAIL_TABLES[table]
+    chk = checked_lines(lines, table).checkpoint(eager=True)
+    counts = chk.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.size("failures") > 0).alias("rows_rejected"))
+    fails = failures_of(chk).withColumn("target_table", F.lit(table))
+    wh.append(QUARANTINE, fails, "file_name", files)
+    rows = typed_rows(chk, contract)
+    if contract.key:
+        key = list(contract.key)
+        batch = latest_per_key(rows, key, ORDER)
+        target = current_rows(wh.read(table), key, keep_lineage=True)
+        actions = split_new_existing(batch, target, key).groupBy("action").count().collect()
+        merged = upsert(target, batch.select(*target.columns), key)
+        wh.write(table, merged)
+        n = {r["action"]: r["count"] for r in actions}
+        log.info(f"{table}: upserted {n.get('insert', 0)} new and {n.get('update', 0)} existing keys")
+    else:
+        base = wh.next_id(table)
+        stored_cols = wh.read(table).columns
+        wh.append(table, assign_ids(rows, base).select(*stored_cols), "src_file", files)
+        log.info(f"{table}: appended postings of {len(files)} file(s), replacing earlier loads of them")
+    return counts
+
+
+def load_directory_into(wh: Warehouse, log: AuditLog, landing: DataFrame,
+                        files_per_batch: int | None = None, stop_after: int | None = None) -> DataFrame:
+    """Load every landing file that names a detail table; returns one summary row per file.
+
+    Files go in order of (arrival, name), in batches of `files_per_batch`
+    (all at once by default). Each batch ends by appending its summary rows
+    to the load summary, which is the durable record of committed files: a
+    restart skips them. Every table write inside a batch is idempotent (an
+    upsert, or an append that first drops rows of the same files), so a stop
+    between writes is repaired by loading the batch again. `stop_after`
+    stops after that many batches, as an interrupted run would.
+    """
+    info = file_info(landing, DETAIL_TABLES)
+    meta = info.select("file_name", "target_table", "encoding", "arrived_at").orderBy("arrived_at", "file_name").collect()
+    done = set()
+    if wh.exists(SUMMARY):
+        done = {r[0] for r in wh.read(SUMMARY).select("file_name").collect()}
+    pending = [r for r in meta if r["file_name"] not in done]
+    size = files_per_batch or max(len(pending), 1)
+    batches = [pending[i:i + size] for i in range(0, len(pending), size)]
+    log.info(f"load start: {len(meta)} files, {len(done)} already loaded, {len(batches)} batch(es)")
+    try:
+        for k, batch in enumerate(batches):
+            if stop_after is not None and k >= stop_after:
+                log.warning(f"load stopped after {k} batch(es)")
+                break
+            names = [r["file_name"] for r in batch]
+            lines = landing.filter(F.col("file_name").isin(names))
+            counts = []
+            for r in batch:
+                if r["target_table"] is None:
+                    log.warning(f"skipped file {r['file_name']}: its name matches no detail table")
+                elif r["encoding"] != "UTF-8":
+                    log.warning(f"file {r['file_name']}: not valid UTF-8, read as ISO-8859-1")
+            for table in DETAIL_TABLES:
+                files = [r["file_name"] for r in batch if r["target_table"] == table]
+                if files:
+                    counts.append(_load_table(wh, log, lines.filter(F.col("file_name").isin(files)), table, files))
+            summary = _summary(spark_of(wh), batch, counts)
+            wh.append(SUMMARY, summary)
+            log.info(f"batch {k + 1}: committed {len(names)} file(s)")
+            log.flush()
+    except Exception as e:
+        log.error(f"load failed: {type(e).__name__}: {e}")
+        raise
+    finally:
+        log.info("load end")
+        log.flush()
+    return wh.read(SUMMARY).select(*SUMMARY_COLUMNS)
+
+
+def spark_of(wh: Warehouse):
+    return wh.spark
+
+
+def _summary(spark, batch, counts: list[DataFrame]) -> DataFrame:
+    base = spark.createDataFrame(
+        [(r["file_name"], r["target_table"], r["encoding"]) for r in batch],
+        "file_name string, target_table string, encoding string")
+    if counts:
+        c = counts[0]
+        for x in counts[1:]:
+            c = c.unionByName(x)
+        base = base.join(c, "file_name", "left")
+    else:
+        base = base.withColumn("rows_read", F.lit(None).cast("long")).withColumn("rows_rejected", F.lit(None).cast("long"))
+    routed = F.col("target_table").isNotNull()
+    read = F.when(routed, F.coalesce(F.col("rows_read"), F.lit(0))).cast("long")
+    rej = F.when(routed, F.coalesce(F.col("rows_rejected"), F.lit(0))).cast("long")
+    return base.select(
+        "file_name", "target_table", "encoding", read.alias("rows_read"), (read - rej).alias("rows_loaded"),
+        rej.alias("rows_rejected"), F.when(routed, "loaded").otherwise("skipped").alias("status"))
+
+
+def _seeded(spark: SparkSession, folder: str, name: str, with_ids=("ft_posting_f",)):
+    wh, log = new_warehouse(spark, name)
+    wh.seed(folder, list(DETAIL_TABLES), with_ids=with_ids)
+    return wh, log
+
+
+def load_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landing file of `folder` into a warehouse seeded with its detail tables."""
+    wh, log = _seeded(spark, folder, "load")
+    return load_directory_into(wh, log, read_table(spark, folder, "landing_lines"))
+
+
+def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Load file by file, stop halfway, restart: the result equals one uninterrupted load."""
+    wh, log = _seeded(spark, folder, "resume")
+    landing = read_table(spark, folder, "landing_lines")
+    n_files = landing.select("file_name").distinct().count()
+    load_directory_into(wh, log, landing, files_per_batch=1, stop_after=max(n_files // 2, 1))
+    return load_directory_into(wh, log, landing, files_per_batch=1)
+
+
+# -- keyed batches -----------------------------------------------------------
+
+def _batch(landing: DataFrame, table: str) -> DataFrame:
+    contract = DETAIL_TABLES[table]
+    rows = typed_rows(checked_lines(landing, table), contract)
+    return latest_per_key(rows, list(contract.key), ORDER)
+
+
+def upsert_table(wh: Warehouse, log: AuditLog, landing: DataFrame, table: str) -> DataFrame:
+    """Merge the landing batch of a keyed table into its current rows and publish the result."""
+    key = list(KEYED_TABLES[table].key)
+    target = current_rows(wh.read(table), key, keep_lineage=True)
+    batch = _batch(landing, table).select(*target.columns)
+    counts = {r["action"]: r["count"] for r in split_new_existing(batch, target, key).groupBy("action").count().collect()}
+    wh.write(table, upsert(target, batch, key))
+    log.info(f"{table}: {counts.get('insert', 0)} inserted, {counts.get('update', 0)} updated")
+    log.flush()
+    return wh.read(table).drop(*LINEAGE)
+
+
+def upsert_account_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Account lines of the landing area merged into the current account versions."""
+    wh, log = _seeded(spark, folder, "upsert-accounts", with_ids=())
+    return upsert_table(wh, log, read_table(spark, folder, "landing_lines"), "md_account_d")
+
+
+def upsert_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance lines of the landing area merged into the current balances."""
+    wh, log = _seeded(spark, folder, "upsert-balances", with_ids=())
+    return upsert_table(wh, log, read_table(spark, folder, "landing_lines"), "ft_balance_f")
+
+
+def split_new_existing_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key of the landing account batch marked as an insert or an update."""
+    key = list(KEYED_TABLES["md_account_d"].key)
+    target = current_rows(read_table(spark, folder, "md_account_d"), key)
+    batch = _batch(read_table(spark, folder, "landing_lines"), "md_account_d")
+    return split_new_existing(batch, target, key)
+
+
+def append_postings_into(wh: Warehouse, log: AuditLog, landing: DataFrame) -> DataFrame:
+    """Append the landing posting files with new ids, replacing rows of files loaded before.
+
+    A line is rejected when its date or an account is empty or does not
+    convert; an amount that is empty or does not convert stays null.
+    """
+    chk = checked_lines(landing.filter(F.lower(F.col("file_name")).startswith("ft_posting_f_")), "ft_posting_f")
+    essential = F.filter(F.col("failures"), lambda x: x["column_name"].isin("oper_date", "credit_account_rk", "debet_account_rk"))
+    chk = chk.withColumn("failures", essential).checkpoint(eager=True)
+    files = [r[0] for r in chk.select("file_name").distinct().collect()]
+    rows = typed_rows(chk, DETAIL_TABLES["ft_posting_f"])
+    n_bad = chk.filter(F.size("failures") > 0).count()
+    stored_cols = wh.read("ft_posting_f").columns
+    wh.append("ft_posting_f", assign_ids(rows, wh.next_id("ft_posting_f")).select(*stored_cols), "src_file", files)
+    log.info(f"ft_posting_f: appended {len(files)} file(s); {n_bad} line(s) rejected")
+    log.flush()
+    return wh.read("ft_posting_f").select(
+        "id", "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount", "src_file")
+
+
+def append_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored postings plus the landing posting files, every row with a unique id."""
+    wh, log = _seeded(spark, folder, "append")
+    return append_postings_into(wh, log, read_table(spark, folder, "landing_lines"))
+
+
+def delete_postings_of_day(wh: Warehouse, log: AuditLog, day: str) -> DataFrame:
+    """Remove every posting loaded from the extract files of `day` (yyyyMMdd)."""
+    cond = F.col("src_file").contains(f"_{day}_")
+    n = wh.read("ft_posting_f").filter(cond).count()
+    wh.delete_where("ft_posting_f", cond)
+    log.info(f"ft_posting_f: deleted {n} row(s) of files dated {day}")
+    log.flush()
+    return wh.read("ft_posting_f")
+
+
+def delete_postings_of_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings remaining after removing those of the 2018-02-15 extract files."""
+    wh, log = _seeded(spark, folder, "delete", with_ids=())
+    return delete_postings_of_day(wh, log, "20180215")
+
+
+# -- marts and reports ----------------------------------------------------------
+
+def _inputs(wh: Warehouse):
+    acc = current_rows(wh.read("md_account_d"), ["data_actual_date", "account_rk"])
+    rates = current_rows(wh.read("md_exchange_rate_d"), ["data_actual_date", "currency_rk"])
+    bal = current_rows(wh.read("ft_balance_f"), ["on_date", "account_rk"])
+    return wh.read("ft_posting_f"), acc, rates, bal
+
+
+def build_marts_into(wh: Warehouse, log: AuditLog, period: Period, base: Period = QUARTER) -> DataFrame:
+    """Compute the marts for `period` and replace those dates in the stored marts.
+
+    A period that starts after `base` continues from the stored balances of
+    the day before. The per-(account, day) frame is checkpointed once so the
+    two mart writes do not recompute it.
+    """
+    postings, acc, rates, bal = _inputs(wh)
+    if period.start > base.start and wh.exists("dm_account_balance_f"):
+        opening = M.continued_positions(wh.read("dm_account_balance_f"), bal, period, base)
+    else:
+        opening = M.opening_positions(bal, base)
+    log.info(f"build marts {period.start}..{period.end} start")
+    marts = M.build_marts(postings, acc, rates, opening, period, opening_rate_date=base.opening_date)
+    days = marts.days.checkpoint(eager=True)
+    marts = M.marts_from_days(days, period)
+    span = (period.start, period.end)
+    wh.replace_slice("dm_account_turnover_f", marts.turnover, "on_date", span)
+    wh.replace_slice("dm_account_balance_f", marts.balance, "on_date", span)
+    orphans = orphan_posting_legs(postings, acc, period).count()
+    stored = wh.read("dm_account_balance_f").filter(F.col("on_date").between(lit_date(period.start), lit_date(period.end)))
+    n_turn = wh.read("dm_account_turnover_f").filter(F.col("on_date").between(lit_date(period.start), lit_date(period.end))).count()
+    log.info(f"turnover mart: {n_turn} rows; balance mart: {stored.count()} rows")
+    if orphans:
+        log.warning(f"{orphans} posting leg(s) without a valid account left out")
+    log.info("build marts end")
+    log.flush()
+    return stored
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the turnover and balance marts for the quarter; returns the stored balance mart."""
+    wh, log = _seeded(spark, folder, "marts", with_ids=())
+    return build_marts_into(wh, log, QUARTER)
+
+
+def build_f101_into(wh: Warehouse, log: AuditLog, period: Period, base: Period = QUARTER) -> DataFrame:
+    """Compute Form 101 for `period` and replace that period in the report table."""
+    log.info(f"build Form 101 {period.start}..{period.end} start")
+    postings, acc, rates, bal = _inputs(wh)
+    span = Period(base.start, period.end)
+    marts = M.build_marts(postings, acc, rates, M.opening_positions(bal, base), span)
+    ledger = current_rows(wh.read("md_ledger_account_s"), ["ledger_account", "start_date"])
+    rows = F101.f101_report(marts, acc, ledger, [period])
+    this = (F.col("from_date") == lit_date(period.start)) & (F.col("to_date") == lit_date(period.end))
+    wh.replace_where("dm_f101_round_f", rows, this)
+    out = wh.read("dm_f101_round_f").filter(this)
+    log.info(f"Form 101 {period.start}..{period.end}: {out.count()} rows")
+    log.info("build Form 101 end")
+    log.flush()
+    return out
+
+
+def build_f101(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute and store Form 101 for February 2018; returns the stored rows of that period."""
+    wh, log = _seeded(spark, folder, "f101", with_ids=())
+    return build_f101_into(wh, log, FEBRUARY)
+
+
+def load_f101_into(wh: Warehouse, log: AuditLog, landing: DataFrame) -> DataFrame:
+    """Load delivered Form 101 files into the report table, replacing the periods they hold."""
+    log.info("load Form 101 start")
+    chk = f101_lines(landing).checkpoint(eager=True)
+    bad = chk.filter(F.size("failures") > 0)
+    fails = failures_of(bad).withColumn("target_table", F.lit("dm_f101_round_f"))
+    files = [r[0] for r in chk.select("file_name").distinct().collect()]
+    wh.append(QUARANTINE, fails, "file_name", files)
+    rows = f101_rows(chk).checkpoint(eager=True)
+    periods = [(r[0], r[1]) for r in rows.select("from_date", "to_date").distinct().collect()]
+    cond = F.lit(False)
+    for a, b in periods:
+        cond = cond | ((F.col("from_date") == F.lit(a)) & (F.col("to_date") == F.lit(b)))
+    wh.replace_where("dm_f101_round_f", rows, cond)
+    log.info(f"Form 101: {rows.count()} rows for {len(periods)} period(s); {bad.count()} line(s) rejected")
+    log.info("load Form 101 end")
+    log.flush()
+    return wh.read("dm_f101_round_f").filter(cond)
+
+
+def load_f101(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered Form 101 report files loaded into the report table."""
+    wh, log = new_warehouse(spark, "load-f101")
+    return load_f101_into(wh, log, read_table(spark, folder, "landing_lines"))
+
+
+def refresh_f101_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute the stored Form 101 snapshot of every month of the quarter by overwrite."""
+    from ledgerflow.plans.form101 import form101
+
+    wh, log = new_warehouse(spark, "snapshot")
+    rows = form101(spark, folder, QUARTER.months()).select(
+        *F101.KEY_COLUMNS, "balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total")
+    wh.write("f101_snapshot", rows)
+    log.info("Form 101 snapshot refreshed")
+    log.flush()
+    return wh.read("f101_snapshot")
+
+
+def replace_turnover_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the quarter's turnover mart, withdraw 2018-02-15/16 postings and recompute those dates."""
+    wh, log = _seeded(spark, folder, "replace-dates", with_ids=())
+    build_marts_into(wh, log, QUARTER)
+    days = [dt.date(2018, 2, 15), dt.date(2018, 2, 16)]
+    wh.delete_where("ft_posting_f", F.col("oper_date").isin(days))
+    postings, acc, rates, bal = _inputs(wh)
+    for d in days:
+        p = Period(d, d)
+        t = M.build_marts(postings, acc, rates, M.opening_positions(bal, QUARTER), p,
+                          opening_rate_date=QUARTER.opening_date).turnover
+        wh.replace_slice("dm_account_turnover_f", t, "on_date", (d, d))
+    log.info("turnover mart: 2018-02-15 and 2018-02-16 recomputed")
+    log.flush()
+    return wh.read("dm_account_turnover_f")
