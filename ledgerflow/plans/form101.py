@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import form101 as F101
+from ledgerflow.operators.loading import f101_lines, f101_rows
+from ledgerflow.operators.reconcile import reconcile, upload_consistency
 from ledgerflow.params import JANUARY, QUARTER, Period
 from ledgerflow.plans.marts import quarter_marts
-from ledgerflow.sources.tables import current_table
+from ledgerflow.sources.tables import current_table, read_table
 
 OPENING = ["balance_in_rub", "balance_in_val", "balance_in_total"]
 TURNOVER = ["turn_deb_rub", "turn_deb_val", "turn_deb_total", "turn_cre_rub", "turn_cre_val", "turn_cre_total"]
@@ -53,3 +55,21 @@ def f101_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """January's Form 101 totals rolled up to first-order account, section, chapter and grand total."""
     return F101.ledger_rollup(form101(spark, folder, [JANUARY], detail=True))
+
+
+def _delivered(spark: SparkSession, folder: str) -> DataFrame:
+    return f101_rows(f101_lines(read_table(spark, folder, "landing_lines")))
+
+
+def f101_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered Form 101 files against the report computed from detail data, measure by measure."""
+    delivered = _delivered(spark, folder).cache()
+    periods = [Period(r[0], r[1]) for r in delivered.select("from_date", "to_date").distinct().collect()]
+    if not periods:
+        return reconcile(delivered, delivered.limit(0))
+    return reconcile(delivered, form101(spark, folder, sorted(periods, key=lambda p: p.start)))
+
+
+def f101_upload_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered Form 101 rows whose totals or balance movement do not add up."""
+    return upload_consistency(_delivered(spark, folder))

@@ -49,9 +49,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     Dimension tables (rates, currencies, the chart of accounts) are small by
     nature, but that is checked rather than assumed: the row count is taken
     and, above the bound, the frame is returned as is and the join shuffles.
+    A frame within the bound stays cached, so the broadcast reuses the rows
+    the count produced instead of computing them again.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.cache()
+    n = cached.count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def when_all(*conds: Column) -> Column:
