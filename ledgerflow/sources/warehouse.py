@@ -93,6 +93,23 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self._commit_names(table))
 
+    def meta(self, table: str) -> dict:
+        """The metadata of the table's current commit ({} when it has none)."""
+        names = self._commit_names(table)
+        if not names:
+            return {}
+        return json.loads(self._read_text(f"{self.table_dir(table)}/{COMMITS}/{names[-1]}"))
+
+    def write_dir(self, table: str, df: DataFrame, prefix: str = "v") -> str:
+        """Write `df` to a new data folder of `table` without publishing it."""
+        data = f"{self.table_dir(table)}/{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(data)
+        return data
+
+    def commit(self, table: str, paths: list[str], **meta) -> int:
+        """Publish `paths` (folders written by `write_dir`) as the next version, with metadata."""
+        return self._commit(table, paths, **meta)
+
     def read(self, table: str) -> DataFrame:
         paths = self.current_paths(table)
         if paths is None:
