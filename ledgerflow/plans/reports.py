@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import analysis as A
+from ledgerflow.operators import forecast as FC
 from ledgerflow.operators import versions as V
 from ledgerflow.params import QUARTER
 from ledgerflow.plans.marts import quarter_marts
@@ -85,3 +86,13 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct accounts posting per day."""
     return A.approx_daily_active_accounts(_postings(spark, folder))
+
+
+def forecast_month_end_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's balance projected to the next month end from its last 30 days of balances."""
+    return FC.forecast_month_end(quarter_marts(spark, folder).balance)
+
+
+def posting_anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posting scored for review by amount, counterparty pair, delivery lag and account validity."""
+    return FC.posting_anomaly_score(_postings(spark, folder), current_table(spark, folder, "md_account_d"))
