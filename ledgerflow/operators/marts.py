@@ -173,7 +173,9 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     d = d.join(open_rates, F.col("v0.currency_rk") == F.col("_cur0"), "left").drop("_cur0")
     rate0 = F.when(is_rub(F.col("v0.currency_code")), F.lit(1).cast(RATE)).otherwise(F.col("rate0"))
     d = (
-        d.withColumn("open_rub", F.coalesce(F.col("open_rub_total").cast(MONEY), to_rub(F.col("open_total"), rate0)))
+        d.withColumn("open_rub", F.coalesce(
+            F.col("open_rub_total").cast(MONEY),
+            F.when(F.col("open_total") == 0, zero()).otherwise(to_rub(F.col("open_total"), rate0))))
         .withColumn("balance_out", (F.col("open_total") + F.col("run")).cast(MONEY))
         .withColumn("balance_out_rub", (F.col("open_rub") + F.col("run_rub")).cast(MONEY))
     )

@@ -52,9 +52,10 @@ first_version AS (
 opening AS (
   SELECT f.account_rk,
          CAST(COALESCE(CAST(b.balance_out AS DECIMAL(18,2)), 0) AS DECIMAL(23,8)) AS open_amt,
-         CAST(ROUND(CAST(COALESCE(CAST(b.balance_out AS DECIMAL(18,2)), 0) AS DECIMAL(23,8))
+         CASE WHEN COALESCE(CAST(b.balance_out AS DECIMAL(18,2)), 0) = 0 THEN CAST(0 AS DECIMAL(23,8))
+              ELSE CAST(ROUND(CAST(COALESCE(CAST(b.balance_out AS DECIMAL(18,2)), 0) AS DECIMAL(23,8))
               * CASE WHEN f.currency_code IN ('643', '810') THEN CAST(1 AS DECIMAL(14,8)) ELSE r.rate END, 8)
-              AS DECIMAL(23,8)) AS open_rub
+              AS DECIMAL(23,8)) END AS open_rub
   FROM first_version f
   LEFT JOIN bal b ON b.account_rk = f.account_rk AND b.on_date = DATE '2017-12-31'
   LEFT JOIN rate_day r ON r.currency_rk = f.currency_rk AND r.on_date = DATE '2017-12-31'),
