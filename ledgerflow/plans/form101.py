@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import form101 as F101
+from ledgerflow.operators import marts as M
 from ledgerflow.operators.loading import f101_lines, f101_rows
 from ledgerflow.operators.reconcile import reconcile, upload_consistency
 from ledgerflow.params import JANUARY, QUARTER, Period
 from ledgerflow.plans.marts import quarter_marts
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.tables import current_table, read_table
 
 OPENING = ["balance_in_rub", "balance_in_val", "balance_in_total"]
@@ -19,7 +23,7 @@ CLOSING = ["balance_out_rub", "balance_out_val", "balance_out_total"]
 def form101(spark: SparkSession, folder: str, periods: list[Period], detail: bool = False) -> DataFrame:
     """Form 101 for `periods`, with marts built once over the span they cover."""
     span = Period(min(p.start for p in periods), max(p.end for p in periods))
-    marts = quarter_marts(spark, folder, span)
+    marts = materialized(spark, quarter_marts(spark, folder, span))
     accounts = current_table(spark, folder, "md_account_d")
     ledger = current_table(spark, folder, "md_ledger_account_s")
     if detail:
@@ -27,6 +31,17 @@ def form101(spark: SparkSession, folder: str, periods: list[Period], detail: boo
     return F101.f101_report(marts, accounts, ledger, periods)
 
 
+def materialized(spark: SparkSession, marts: M.Marts) -> M.Marts:
+    """The marts re-derived from a checkpoint of their per-(account, day) frame.
+
+    Form 101 reads the marts in several places per period; writing the shared
+    frame once to the checkpoint folder (and cutting its lineage) is cheaper
+    than recomputing it for every consumer.
+    """
+    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="ledgerflow-"))
+    return M.marts_from_days(marts.days.checkpoint(eager=True), marts.period)
+
+
 def f101_report(spark: SparkSession, folder: str) -> DataFrame:
     """Form 101 for January 2018."""
     return form101(spark, folder, [JANUARY])
