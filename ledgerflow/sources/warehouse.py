@@ -118,7 +118,7 @@ class Warehouse:
 
     def _commit(self, table: str, paths: list[str], **meta) -> int:
         v = self.version(table) + 1
-        body = json.dumps({"paths": paths, "committed_at": dt.datetime.utcnow().isoformat(), **meta})
+        body = json.dumps({"paths": paths, "committed_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(), **meta})
         self._create(f"{self.table_dir(table)}/{COMMITS}/{v:020d}.json", body)
         return v
 
@@ -247,7 +247,7 @@ class AuditLog:
         self.events: list[tuple] = []
 
     def log(self, severity: str, message: str) -> None:
-        now = dt.datetime.utcnow().replace(tzinfo=None)
+        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
         base = time.time_ns() // 1000
         self.events.append((base * 1000 + len(self.events) % 1000, now, severity, message))
 
