@@ -188,6 +188,14 @@ class Warehouse:
             new = old.unionByName(new.select(*old.columns))
         return self.write(table, new)
 
+    def update_where(self, table: str, cond, assignments: dict) -> int:
+        """Set columns of the rows matching `cond` (a Column) to the given Column expressions."""
+        old = self.read(table)
+        hit = F.coalesce(cond, F.lit(False))
+        cols = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+                for c in old.columns]
+        return self.write(table, old.select(*cols))
+
     def delete_where(self, table: str, cond) -> int:
         """Remove stored rows matching `cond`, rewriting only the data paths that hold any."""
         paths = self.current_paths(table) or []

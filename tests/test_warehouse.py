@@ -65,3 +65,11 @@ def test_audit_log_appends(spark, scratch):
     rows = log.read().collect()
     assert sorted(r.message for r in rows) == ["one", "two"]
     assert len({r.id for r in rows}) == 2
+
+
+def test_update_and_delete_where(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write("t", spark.createDataFrame([(1, 10), (2, 20), (3, None)], "k int, v int"))
+    wh.update_where("t", F.col("v") > 15, {"v": F.col("v") * 2})
+    wh.delete_where("t", F.col("k") == 1)
+    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(2, 40), (3, None)]
