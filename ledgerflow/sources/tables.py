@@ -27,11 +27,11 @@ def current_rows(df: DataFrame, key: list[str] | tuple[str, ...], keep_lineage:
     a sorted window: the partial aggregate collapses a hot key on the map side
     before the shuffle.
     """
-    others = [c for c in df.columns if c not in key]
+    keep = [c for c in df.columns if keep_lineage or c not in LINEAGE]
+    others = [c for c in keep if c not in key]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct("loaded_at", "src_line"))
     out = df.groupBy(*key).agg(latest.alias("_row")).select(*key, "_row.*")
-    out = out.select(*df.columns)
-    return out if keep_lineage else out.drop(*[c for c in LINEAGE if c in out.columns])
+    return out.select(*keep)
 
 
 def current_table(spark: SparkSession, folder: str, name: str, keep_lineage: bool = False) -> DataFrame:
