@@ -167,13 +167,57 @@ class Warehouse:
         """Replace every row whose `column` falls in a slice, even where `df` has no rows for it.
 
         `values_or_range` is a (first, last) pair for an inclusive range or a
-        list of values. Rows outside the slice are carried over unchanged.
+        list of values. Each data path records the range of `column` it can
+        hold, so a path wholly inside the slice is dropped, a path outside it
+        is kept as it is, and only paths that straddle the slice are rewritten
+        without its rows. The cost is that of the slice, not of the table.
         """
         if isinstance(values_or_range, tuple):
             lo, hi = values_or_range
-            in_slice = F.col(column).between(F.lit(lo), F.lit(hi))
         else:
-            in_slice = F.col(column).isin(list(values_or_range))
+            vals = sorted(values_or_range)
+            lo, hi = vals[0], vals[-1]
+            if len(vals) != len(set(vals)) or not _contiguous(vals):
+                return self._replace_values(table, df, column, vals)
+        in_slice = F.col(column).between(F.lit(lo), F.lit(hi))
+        meta = self.meta(table)
+        bounds = {p: tuple(b) for p, b in meta.get("bounds", {}).items()}
+        keep, keep_bounds = [], {}
+        for p in meta.get("paths", []):
+            b = bounds.get(p)
+            if b is not None and str(lo) <= b[0] and b[1] <= str(hi):
+                continue
+            if b is not None and (b[1] < str(lo) or b[0] > str(hi)):
+                keep.append(p)
+                keep_bounds[p] = list(b)
+                continue
+            old = self.spark.read.parquet(p)
+            if b is None and old.filter(in_slice).limit(1).count() == 0:
+                keep.append(p)
+                continue
+            p = self._write_dir(table, old.filter(~in_slice | F.col(column).isNull()))
+            keep.append(p)
+            if b is not None:
+                keep_bounds[p] = list(b)
+        new = self._write_dir(table, df.filter(in_slice))
+        keep_bounds[new] = [str(lo), str(hi)]
+        paths = keep + [new]
+        if len(paths) > self.COMPACT_AFTER:
+            return self._compact(table, paths, keep_bounds, column)
+        return self._commit(table, paths, bounds=keep_bounds)
+
+    # A table whose version spans more data paths than this is rewritten as one.
+    COMPACT_AFTER = 32
+
+    def _compact(self, table: str, paths: list[str], bounds: dict, column: str) -> int:
+        known = [bounds.get(p) for p in paths]
+        data = self._write_dir(table, self.spark.read.parquet(*paths))
+        if all(k is not None for k in known):
+            return self._commit(table, [data], bounds={data: [min(k[0] for k in known), max(k[1] for k in known)]})
+        return self._commit(table, [data])
+
+    def _replace_values(self, table: str, df: DataFrame, column: str, values: list) -> int:
+        in_slice = F.col(column).isin(values)
         new = df.filter(in_slice)
         if self.exists(table):
             old = self.read(table).filter(~in_slice | F.col(column).isNull())
@@ -242,6 +286,14 @@ def assign_ids(df: DataFrame, base: int) -> DataFrame:
     return df.select((F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("id"), *df.columns)
 
 
+def _contiguous(vals: list) -> bool:
+    """True when sorted dates (or integers) form one run without gaps."""
+    try:
+        return all((b - a).days == 1 if hasattr(b - a, "days") else b - a == 1 for a, b in zip(vals, vals[1:]))
+    except TypeError:
+        return False
+
+
 class AuditLog:
     """Log rows (id, log_time, severity, message) appended to `<root>/etl_log/`.
 

@@ -73,3 +73,19 @@ def test_update_and_delete_where(spark, scratch):
     wh.update_where("t", F.col("v") > 15, {"v": F.col("v") * 2})
     wh.delete_where("t", F.col("k") == 1)
     assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(2, 40), (3, None)]
+
+
+def test_overlapping_slice_replacements(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    schema = "on_date date, x int"
+    wh.write("m", spark.createDataFrame([(D(2018, 1, d), 0) for d in range(1, 11)], schema))
+    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, d), 1) for d in range(3, 6)], schema),
+                     "on_date", (D(2018, 1, 3), D(2018, 1, 5)))
+    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, d), 2) for d in range(5, 8)], schema),
+                     "on_date", (D(2018, 1, 5), D(2018, 1, 7)))
+    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, 8), 3)], schema), "on_date", (D(2018, 1, 8), D(2018, 1, 9)))
+    got = sorted((r.on_date.day, r.x) for r in wh.read("m").collect())
+    assert got == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2), (6, 2), (7, 2), (8, 3), (10, 0)]
+    paths_before = set(wh.current_paths("m"))
+    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, 10), 4)], schema), "on_date", (D(2018, 1, 10), D(2018, 1, 10)))
+    assert len(set(wh.current_paths("m")) & paths_before) >= 2
