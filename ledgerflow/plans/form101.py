@@ -22,7 +22,9 @@ CLOSING = ["balance_out_rub", "balance_out_val", "balance_out_total"]
 
 def form101(spark: SparkSession, folder: str, periods: list[Period], detail: bool = False) -> DataFrame:
     """Form 101 for `periods`, with marts built once over the span they cover."""
-    span = Period(min(p.start for p in periods), max(p.end for p in periods))
+    # Balances roll forward from the loaded opening balances, so the marts
+    # always start on the day after them, whatever the first period is.
+    span = Period(min([QUARTER.start] + [p.start for p in periods]), max(p.end for p in periods))
     marts = materialized(spark, quarter_marts(spark, folder, span))
     accounts = current_table(spark, folder, "md_account_d")
     ledger = current_table(spark, folder, "md_ledger_account_s")
