@@ -6,7 +6,7 @@ from tests.compare import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_f101_matches_reference(spark, request, folder):
+def test_f101_matches_reference_sql(spark, request, folder):
     f = request.getfixturevalue(folder)
     assert_same(P.f101_report(spark, f), f, reference_sql("f101_report"))
 
