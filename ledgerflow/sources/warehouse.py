@@ -210,11 +210,26 @@ class Warehouse:
     COMPACT_AFTER = 32
 
     def _compact(self, table: str, paths: list[str], bounds: dict, column: str) -> int:
-        known = [bounds.get(p) for p in paths]
-        data = self._write_dir(table, self.spark.read.parquet(*paths))
-        if all(k is not None for k in known):
-            return self._commit(table, [data], bounds={data: [min(k[0] for k in known), max(k[1] for k in known)]})
-        return self._commit(table, [data])
+        """Rewrite the version as one data path per calendar month of `column`, each with month bounds.
+
+        Month paths keep later slice replacements local: a slice rewrites
+        only the months it straddles.
+        """
+        data = self._new_dir(table)
+        month = F.date_format(F.col(column), "yyyy-MM")
+        df = self.spark.read.parquet(*paths)
+        df.withColumn("_month", month).write.mode("errorifexists").partitionBy("_month").parquet(data)
+        months = [r[0] for r in self.spark.read.parquet(data).select("_month").distinct().collect()]
+        new_paths, new_bounds = [], {}
+        for m in sorted(x for x in months if x is not None):
+            p = f"{data}/_month={m}"
+            first = dt.date.fromisoformat(f"{m}-01")
+            last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+            new_paths.append(p)
+            new_bounds[p] = [first.isoformat(), last.isoformat()]
+        if None in months:
+            new_paths.append(f"{data}/_month=__HIVE_DEFAULT_PARTITION__")
+        return self._commit(table, new_paths, bounds=new_bounds)
 
     def _replace_values(self, table: str, df: DataFrame, column: str, values: list) -> int:
         in_slice = F.col(column).isin(values)

@@ -89,3 +89,16 @@ def test_overlapping_slice_replacements(spark, scratch):
     paths_before = set(wh.current_paths("m"))
     wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, 10), 4)], schema), "on_date", (D(2018, 1, 10), D(2018, 1, 10)))
     assert len(set(wh.current_paths("m")) & paths_before) >= 2
+
+
+def test_compaction_keeps_rows_and_splits_by_month(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.COMPACT_AFTER = 3
+    schema = "on_date date, x int"
+    for m, d in ((1, 5), (1, 20), (2, 3), (3, 9)):
+        wh.replace_slice("m", spark.createDataFrame([(D(2018, m, d), m * 100 + d)], schema), "on_date",
+                         (D(2018, m, d), D(2018, m, d)))
+    assert sorted(r.x for r in wh.read("m").collect()) == [105, 120, 203, 309]
+    assert len(wh.current_paths("m")) == 3
+    wh.replace_slice("m", spark.createDataFrame([], schema), "on_date", (D(2018, 2, 1), D(2018, 2, 28)))
+    assert sorted(r.x for r in wh.read("m").collect()) == [105, 120, 309]
