@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import quality_rules
+from ledgerflow.llm import jaccard, mixing, quality_rules, token_shards
 from ledgerflow.sources.tables import read_table
 
 
@@ -16,3 +16,18 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
         "base_failed": quality_rules.rejected(F.col("failed"), "base"),
         "kept": ~quality_rules.rejected(F.col("failed")),
     })
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their runs of four words."""
+    return jaccard.similar_groups(read_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to shard files and describe each document from them."""
+    return token_shards.tokenized(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mixture with weights 5, 2, 1 over the sources takes each document."""
+    return mixing.mixture(read_table(spark, folder, "documents"))
