@@ -11,9 +11,11 @@ of its shingles. Chunks with fewer than two shingles say little (a passage that
 many documents share would fill them), so a document leaves them out as long as
 it has more than d others, and by the bound none of its partners is missed.
 
-Equal sets are reduced to one representative first. Chunk by chunk, documents
-are compared with the chunk's first one; only where a chunk still joins several
-groups are the members of different groups compared with each other.
+Equal sets are reduced to one representative first. Each document is
+compared with the first one that it meets in any chunk, which settles groups of
+near copies of any size. Where a chunk still joins several groups, members of
+different groups are compared by short dense sketches, in blocks, and those that
+the sketches can't tell apart on their sets.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.shared import components, stored
 from ledgerflow.llm.words import mix, shingle_hashes, text_groups, word_hashes, word_spans
 
+BLOCK = 4096
+SKETCH_BITS = 1024
+
 
 def bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     """(band, most differing shingles, chunks) of the two size bands in which a set meets its partners."""
@@ -61,6 +66,11 @@ def chunk_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Parity bits: every shingle flips one."""
+    return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: str) -> DataFrame:
     """Per document its `n` shingles and either a signature of the set with its chunk keys, or the set."""
     kind = docs.schema[key].dataType.simpleString()
@@ -73,7 +83,8 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: s
                 sets = [shingle_hashes(words[a:b], size) for a, b in zip(first[:-1], first[1:], strict=True)]
                 out = [batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64())]
                 if what == "set":
-                    lists, names = sets, ["id", "n", "shingles"]
+                    lists, names = sets, ["id", "n", "sketch", "shingles"]
+                    out.append(pa.array([sketch(s) for s in sets], pa.binary()))
                 else:
                     out.append(pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)))
                     lists = [chunk_keys(s, percent) if len(s) else s for s in sets]
@@ -83,7 +94,7 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: s
                 out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))))
                 yield pa.RecordBatch.from_arrays(out, names)
 
-    fields = "shingles array<bigint>" if what == "set" else "signature bigint, keys array<bigint>"
+    fields = "sketch binary, shingles array<bigint>" if what == "set" else "signature bigint, keys array<bigint>"
     return docs.select(key, text).mapInArrow(rows, f"id {kind}, n bigint, {fields}")
 
 
@@ -120,17 +131,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     # Most documents of a group are similar to its first one; what that settles needs no other comparison.
     closest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(_verified(closest, sets, percent))
-    links = _more_links(links, pairs, sets, percent)
     chunks = met.select("chunk", "id").union(met.select("chunk", "a").distinct())
     groups = components(links)
     placed = chunks.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    open_chunks = placed.groupBy("chunk").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    placed = stored(placed.join(open_chunks.select("chunk"), "chunk", "left_semi"))
-    left, right = (placed.select("chunk", F.col("id").alias(i), F.col("component").alias(f"{i}_in")) for i in "ab")
-    across = left.join(right, "chunk").filter("a_in < b_in").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = across.distinct().join(pairs, ["a", "b"], "left_anti")
-    groups = components(links.union(_verified(across, sets, percent)))
+    groups = components(links.union(_verified(_near(placed, sets, percent), sets, percent)))
 
     of_first = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left")
     of_first = of_first.select("signature", "n", F.coalesce("component", "first").alias("component_id"))
@@ -138,13 +143,57 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _more_links(links: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """`links` and those among `pairs` that join documents which `links` leave apart."""
-    groups = components(links)
-    for side in "ab":
-        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
-    apart = pairs.filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
-    return stored(links.union(_verified(apart, sets, percent)))
+def _near(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share a chunk, lie in different components and have sketches near enough.
+
+    Of chunks with the same documents one is enough. A chunk's documents are dealt
+    into blocks of about BLOCK, and each task compares two blocks, bit by bit; only
+    pairs within the bound leave it.
+    """
+    chunks = placed.groupBy("chunk").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("m"),
+        F.bit_xor(F.xxhash64("id")).alias("s"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("t")).filter("x <> y")
+    chunks = chunks.groupBy("m", "s", "t").agg(F.min("chunk").alias("chunk"))
+    blocks = F.ceil(F.col("m") / BLOCK)
+    rows = placed.join(chunks.select("chunk", blocks.alias("blocks")), "chunk").join(sets.select("id", "n", "sketch"), "id")
+    own = F.pmod(F.xxhash64(F.lit(2), "id"), F.col("blocks"))
+    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.select("chunk", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
+                       "id", F.xxhash64("component").alias("component"), "n", "sketch")
+    kind = placed.schema["id"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        own, ids = group["own"].to_numpy(), group["id"].combine_chunks()
+        inside, n = group["component"].to_numpy(), group["n"].to_numpy()
+        bits = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(own), -1)
+        cross = group["low"][0].as_py() != group["high"][0].as_py()
+        found = []
+        for i in range(len(own)):
+            rest = slice(i + 1, None)
+            differ = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (n[rest] + n[i])
+            near &= inside[rest] != inside[i]
+            if cross:
+                near &= own[rest] != own[i]
+            found.append(np.stack((np.full(np.count_nonzero(near), i), np.flatnonzero(near) + i + 1)))
+        left, right = np.concatenate(found, 1)
+        return pa.table({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
+
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if kept is None else [*kept.to_batches(), batch])
+            keys = np.stack([table[c].to_numpy() for c in ("chunk", "low", "high")])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist()]
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                yield from compare(table.slice(start, end - start)).to_batches()
+            kept = table.slice(cuts[-1]) if len(table) else None
+        if kept is not None:
+            yield from compare(kept).to_batches()
+
+    dealt = rows.repartition("chunk", "low", "high").sortWithinPartitions("chunk", "low", "high")
+    near = dealt.mapInArrow(tasks, f"a {kind}, b {kind}")
+    return stored(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

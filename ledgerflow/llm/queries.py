@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import jaccard, mixing, quality_rules, token_shards
+from ledgerflow.llm import decontaminate, jaccard, mixing, quality_rules, token_shards, warc
 from ledgerflow.sources.tables import read_table
 
 
@@ -31,3 +31,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mixture with weights 5, 2, 1 over the sources takes each document."""
     return mixing.mixture(read_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, with its edits and place."""
+    return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and describe each record read back."""
+    return warc.archived(read_table(spark, folder, "pages"))
