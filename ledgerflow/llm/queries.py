@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, jaccard, mixing, quality_rules, token_shards, warc
+from ledgerflow.llm import decontaminate, entropy, jaccard, licence_scan, mixing, quality_net, quality_rules, token_shards, warc
 from ledgerflow.sources.tables import read_table
 
 
@@ -41,3 +41,24 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives and describe each record read back."""
     return warc.archived(read_table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality of every document; a quarter of the labels is held out and never learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    net = quality_net.train(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return quality_net.scored(docs, net).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its coverage and place."""
+    return licence_scan.licences(read_table(spark, folder, "documents"))
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-entropy difference of every document, with the documents labelled good as the target."""
+    docs = read_table(spark, folder, "documents")
+    good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target"))
+    return entropy.entropy_difference(docs, entropy.fit(docs.join(good, "doc_id", "left")))
