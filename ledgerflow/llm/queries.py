@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, entropy, jaccard, licence_scan, mixing, quality_net, quality_rules, token_shards, warc
+from ledgerflow.llm import (
+    decontaminate,
+    entropy,
+    jaccard,
+    licence_scan,
+    mixing,
+    quality_net,
+    quality_rules,
+    repeats,
+    token_shards,
+    warc,
+)
 from ledgerflow.sources.tables import read_table
 
 
@@ -62,3 +73,8 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target"))
     return entropy.entropy_difference(docs, entropy.fit(docs.join(good, "doc_id", "left")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its 200-byte strings that occur more than once."""
+    return repeats.without_repeats(read_table(spark, folder, "documents")).drop("kept")
