@@ -1,7 +1,7 @@
 """Find test items inside documents, allowing for edits.
 
-An item may differ from its place in a document by a tenth of its length in
-inserted, deleted or changed characters. Cut into one piece more than that
+An item may differ from its place in a document by eight in a hundred of
+its characters, inserted, deleted or changed. Cut into one piece more than that
 budget, at least one piece must occur unchanged, so one pass with an automaton
 over all pieces finds every possible place. The same holds for blocks of four
 pieces with three errors, which settles most places on a few characters; what
@@ -22,6 +22,12 @@ PIECES_IN_BLOCK = 4
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 
 
+def lower(text: str) -> str:
+    """`text` in lower case, with every character in its place."""
+    low = text.lower()
+    return low if len(low) == len(text) else text.translate(UPPER_TO_LOWER)
+
+
 class Pattern:
     """A text to search for with at most `budget` edits."""
 
@@ -31,8 +37,11 @@ class Pattern:
         for i, c in enumerate(text):
             self.at[c] = self.at.get(c, 0) | 1 << i
 
-    def nearest(self, text: str, start: int, end: int) -> tuple[int, int]:
-        """(edits, end position) of the best match within text[start:end]; the first of equals."""
+    def nearest(self, text: str, start: int, end: int, anchored: int = 0) -> tuple[int, int]:
+        """(edits, end position) of the best match within text[start:end], or at its beginning if `anchored` is 1.
+
+        Of equals, the first.
+        """
         full, top = (1 << self.length) - 1, self.length - 1
         up, down, score, best = full, 0, self.length, (self.length, start)
         for i in range(max(0, start), min(end, len(text))):
@@ -41,7 +50,7 @@ class Pattern:
             d = ((same & up) + up ^ up) | x
             plus, minus = down | full & ~(d | up), up & d
             score += (plus >> top & 1) - (minus >> top & 1)
-            plus, minus = plus << 1 & full, minus << 1 & full
+            plus, minus = (plus << 1 | anchored) & full, minus << 1 & full
             up, down = minus | full & ~(d | plus), plus & d
             if score < best[0]:
                 best = score, i + 1
@@ -54,7 +63,7 @@ class Items:
     def __init__(self, items: list[tuple], percent: int):
         self.whole, self.blocks, found = [], [], {}
         for number, (_, text) in enumerate(items):
-            text = text.translate(UPPER_TO_LOWER)
+            text = lower(text)
             budget = len(text) * percent // 100
             pieces = budget + 1
             cuts = [i * len(text) // pieces for i in range(pieces + 1)]
@@ -71,51 +80,34 @@ class Items:
 
     def matches(self, text: str) -> dict[int, tuple[int, int, int]]:
         """Per item number the best (edits, start, end) in a text."""
-        lower = text.translate(UPPER_TO_LOWER)
+        low = lower(text)
         best: dict[int, tuple[int, int, int]] = {}
         done: dict[int, int] = {}
-        for end, (length, places) in self.automaton.iter(lower):
+        for end, (length, places) in self.automaton.iter(low):
             for number, block, offset in places:
                 zero = end + 1 - length - offset
                 if done.get(number) == zero:
                     continue
                 at, part = self.blocks[block]
-                if part.budget and part.nearest(lower, zero + at - part.budget, zero + at + part.length + part.budget)[0] > part.budget:
+                if part.budget and part.nearest(low, zero + at - part.budget, zero + at + part.length + part.budget)[0] > part.budget:
                     continue
                 done[number] = zero
                 whole, backwards = self.whole[number]
-                edits, stop = whole.nearest(lower, zero - whole.budget, zero + whole.length + whole.budget)
+                edits, stop = whole.nearest(low, zero - whole.budget, zero + whole.length + whole.budget)
                 if edits <= whole.budget and (number not in best or edits < best[number][0]):
-                    part_text = lower[max(0, stop - whole.length - edits):stop][::-1]
-                    # The match read from its end backwards shows where it begins.
-                    size = _prefix(backwards, part_text, edits)
+                    # Read from its end backwards, the match shows where it begins.
+                    back = low[max(0, stop - whole.length - edits):stop][::-1]
+                    size = backwards.nearest(back, 0, len(back), 1)[1] if edits else whole.length
                     best[number] = edits, stop - size, stop
         return best
 
 
-def _prefix(pattern: Pattern, text: str, edits: int) -> int:
-    """The length of the shortest prefix of `text` that is `edits` from the whole pattern."""
-    row = list(range(len(text) + 1))
-    order = [""] * pattern.length
-    for c, bits in pattern.at.items():
-        while bits:
-            low = bits & -bits
-            order[low.bit_length() - 1] = c
-            bits ^= low
-    for i, c in enumerate(order):
-        new = [i + 1]
-        for j, x in enumerate(text):
-            new.append(min(row[j] + (c != x), row[j + 1] + 1, new[j] + 1))
-        row = new
-    return next(j for j, x in enumerate(row) if x <= edits)
-
-
 def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
-                 item_text: str = "text", percent: int = 10) -> DataFrame:
+                 item_text: str = "text", percent: int = 8) -> DataFrame:
     """One row per document and test item that it contains: `key`, `item_key`, edits, start and end.
 
-    A match has at most `percent` edits per hundred characters of the item, A-Z
-    read as a-z; start and end are character positions of the best one. Null and
+    A match has at most `percent` edits per hundred characters of the item, in lower
+    case; start and end are character positions of the best one. Null and
     empty texts and items match nothing. Items are taken in blocks of ITEM_BLOCK,
     each in one pass over the documents, so their number has no bound.
     """
