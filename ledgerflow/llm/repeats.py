@@ -125,25 +125,32 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              ["id", "start", "anchor"])
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces around the wanted anchors; of equal pieces in a batch only two carry their bytes."""
+def _pieces(batches: Iterator[pa.RecordBatch], with_bytes: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces that begin at the wanted places of each text: where they are, or what they hold."""
     for batch in batches:
-        seen: dict[bytes, int] = {}
         for row, data, at in text_groups(batch.column(1)):
             text, first, length, distance, hashes = anchors(data, at)
             wanted = batch.column(2).slice(row, len(at) - 1).to_pylist()
-            keep = np.concatenate([np.isin(first[text == i] - at[i], wanted[i]) for i in range(len(wanted))]) if len(wanted) else np.zeros(0, bool)
-            rows = []
-            for i in np.flatnonzero(keep).tolist():
-                piece = data[first[i]:first[i] + length[i] + SIZE - 1].tobytes()
-                name = hashlib.blake2b(piece, digest_size=16).digest()
-                seen[name] = seen.get(name, 0) + 1
-                rows.append((name, piece if seen[name] <= 2 else None))
-            names, pieces = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + text[keep])), pa.array(first[keep] - at[text[keep]]), pa.array(hashes[keep].view(np.int64)),
-                 pa.array(distance[keep]), pa.array(names, pa.binary()), pa.array(pieces, pa.binary())],
-                ["id", "start", "anchor", "distance", "name", "piece"])
+            keep = np.concatenate([np.isin(first[text == i] - at[i], own) for i, own in enumerate(wanted)])
+            text, first, length = text[keep], first[keep], length[keep]
+            bodies = [data[a:b].tobytes() for a, b in zip(first.tolist(), (first + length + SIZE - 1).tolist(), strict=True)]
+            names = pa.array([hashlib.blake2b(x, digest_size=16).digest() for x in bodies], pa.binary())
+            anchor = pa.array(hashes[keep].view(np.int64))
+            if with_bytes:
+                yield pa.RecordBatch.from_arrays([pa.array(distance[keep]), names, pa.array(bodies, pa.binary()), anchor],
+                                                 ["distance", "name", "piece", "anchor"])
+            else:
+                ids = batch.column(0).take(pa.array(row + text))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(first - at[text]), pa.array(length), names, anchor],
+                                                 ["id", "start", "length", "name", "anchor"])
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _pieces(batches, False)
+
+
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _pieces(batches, True)
 
 
 def _mark_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,11 +218,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.octet_length("data").cast("long").alias("n_bytes"), F.sha2("data", 256).alias("kept_sha256"))
     texts = stored(joined, "texts")
     open_texts = texts.filter("wanted is not null")
-    pieces = stored(open_texts.select("id", "data", "wanted").mapInArrow(
-        _cut_pieces, f"id {kind}, start bigint, anchor bigint, distance bigint, name binary, piece binary"), "pieces")
-    dealt = pieces.filter("piece is not null").select("distance", "name", "piece", "anchor").repartition("anchor")
-    marks = stored(dealt.mapInArrow(_mark_pieces, "name binary, `from` bigint, `to` bigint"), "marks")
-    spans = pieces.select("id", "start", "name").join(marks, "name").groupBy("id").agg(F.collect_set(F.struct(
+    places = stored(open_texts.select("id", "data", "wanted").mapInArrow(
+        _places, f"id {kind}, start bigint, length bigint, name binary, anchor bigint"), "places")
+
+    # Equal pieces are repeats as a whole. Only anchors with different pieces need sorting, one copy of each.
+    distinct = places.groupBy("anchor", "name").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("at"), F.first("length").alias("length"))
+    distinct = stored(distinct, "distinct")
+    copies = distinct.filter("n > 1").select("name", F.lit(0).cast("long").alias("from"), F.col("length").alias("to"))
+    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("pieces")).filter("pieces > 1")
+    cut = distinct.join(mixed, "anchor", "left_semi").groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.start").alias("wanted"))
+    bodies = open_texts.select("id", "data").join(cut, "id").mapInArrow(
+        _bodies, "distance bigint, name binary, piece binary, anchor bigint").repartition("anchor")
+    marks = stored(copies.union(bodies.mapInArrow(_mark_pieces, "name binary, `from` bigint, `to` bigint")), "marks")
+    spans = places.select("id", "start", "name").join(marks, "name").groupBy("id").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("to") + SIZE - 1).alias("b"))).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str = "step") -> DataFrame:
     """`df` written as Parquet to the shared folder and read back, so that later steps don't recompute it."""
     path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
