@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,10 +30,12 @@ from ledgerflow.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21
 KNOWN_PIECES = 800_000
+TEXTS_AT_ONCE = 256
 
 
 # How this kind of byte-level vocabulary splits a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+OTHER_SPACE = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace() and c != " "]
 
 
 class Encoder:
@@ -49,7 +52,8 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer
         self.by_piece = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(split) and "use_regex=True" in repr(split)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.after: dict[str, bytes] = {}
         size = self.tokenizer.get_vocab_size()
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
 
@@ -68,17 +72,33 @@ class Encoder:
         for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        if not self.by_piece or any(a in text for a in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = PIECES.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            if len(self.known) > KNOWN_PIECES:
-                self.known.clear()
-            self._learn(list({p for p in pieces if p not in self.known}))
-            return b"".join(map(self.known.__getitem__, pieces))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.
+
+        A piece never goes on past a single blank, so a text is cut at its blanks
+        and the ids of what follows each are looked up. Where blanks stand next to
+        other white space, the text is split into pieces instead.
+        """
+        if len(self.known) + len(self.after) > KNOWN_PIECES:
+            self.known, self.after = {"": b""}, {}
+        known, after = self.known, self.after
+        cut: list[tuple[list[str], list[str]] | None] = []
+        for text in texts:
+            if not self.by_piece or any(a in text for a in self.added):
+                cut.append(None)
+            elif "  " in text or text.endswith(" ") or any(c in text and (c + " " in text or " " + c in text) for c in OTHER_SPACE):
+                cut.append((PIECES.findall(text), []))
+            else:
+                first, *rest = text.split(" ")
+                cut.append((PIECES.findall(first), rest))
+        units = [u for u in set().union(*[c[1] for c in cut if c]) if u not in after]
+        pieces = [PIECES.findall(" " + u) for u in units]
+        self._learn(list(set().union(*pieces, *[c[0] for c in cut if c]) - known.keys()))
+        for unit, own in zip(units, pieces, strict=True):
+            after[unit] = known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own])
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if c is None
+                else b"".join([*map(known.__getitem__, c[0]), *map(after.__getitem__, c[1])])
+                for text, c in zip(texts, cut, strict=True)]
 
 
 @lru_cache(1)
@@ -126,9 +146,14 @@ def write_tokens(docs: DataFrame, definition: str, folder: str, key: str = "doc_
             row = {"path": uri, "first": keys[0], "n_docs": len(keys), "n_tokens": size}
             return pa.RecordBatch.from_pylist([row], schema)
 
+        def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                yield from zip(part.column(0).to_pylist(), encode([t or "" for t in part.column(1).to_pylist()]), strict=True)
+
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(t.as_py() or "") + end
+            for k, ids in encoded(batch):
+                ids += end
                 size += len(ids) // 4
                 keys.append(k)
                 parts.append(ids)
