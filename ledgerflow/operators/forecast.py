@@ -13,46 +13,26 @@ from ledgerflow.operators.versions import ACCOUNT_BROADCAST_ROWS, effective_vers
 from ledgerflow.sources.tables import bounded_broadcast
 
 
-def forecast_month_end(balance_mart: DataFrame, window_days: int = 30) -> DataFrame:
-    """Each account's balance projected to the month end after its last mart day.
+def forecast_month_end(balance_mart: DataFrame) -> DataFrame:
+    """Each account's balance projected to the next month end after its last mart day.
 
-    Two estimates from the last `window_days` days of history: a least-squares
-    line through the daily balances (closed form from per-account sums, so it
-    is one aggregate with a map-side combine) and the last balance plus the
-    average daily change. The forecast is the line where there are at least
-    three days of history, otherwise the average change.
+    The last balance moves on by the trend of the whole history, the slope of the
+    least-squares line through all daily balances; an account with one day has none.
     """
-    last = balance_mart.groupBy("account_rk").agg(F.max("on_date").alias("last_date"))
-    h = balance_mart.join(last, "account_rk").filter(F.datediff("last_date", "on_date") < window_days)
-    x = (-F.datediff(F.col("last_date"), F.col("on_date"))).cast("double")
-    y = F.col("balance_out").cast("double")
-    yr = F.col("balance_out_rub").cast("double")
-    s = h.groupBy("account_rk", "last_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
-        F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.sum(yr).alias("syr"), F.sum(x * yr).alias("sxyr"),
-        F.max_by(F.struct("balance_out", "balance_out_rub"), F.col("on_date")).alias("lb"),
-        F.min_by(F.struct("balance_out", "balance_out_rub"), F.col("on_date")).alias("fb"),
-        F.min("on_date").alias("first_date"))
-    target = F.last_day(F.add_months(F.trunc("last_date", "month"), 1))
-    horizon = F.datediff(target, F.col("last_date")).cast("double")
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den
-    inter = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    slope_r = (F.col("n") * F.col("sxyr") - F.col("sx") * F.col("syr")) / den
-    inter_r = (F.col("syr") - slope_r * F.col("sx")) / F.col("n")
-    span = F.greatest(F.datediff("last_date", "first_date"), F.lit(1)).cast("double")
-    avg_change = (F.col("lb.balance_out") - F.col("fb.balance_out")).cast("double") / span
-    avg_change_r = (F.col("lb.balance_out_rub") - F.col("fb.balance_out_rub")).cast("double") / span
-    use_line = (F.col("n") >= 3) & (den != 0)
-    fc = F.when(use_line, inter + slope * horizon).otherwise(F.col("lb.balance_out").cast("double") + avg_change * horizon)
-    fc_r = F.when(use_line, inter_r + slope_r * horizon).otherwise(
-        F.col("lb.balance_out_rub").cast("double") + avg_change_r * horizon)
+    day = F.datediff("on_date", F.lit("2018-01-01").cast("date")).cast("double")
+    last = F.max_by(F.struct("on_date", "balance_out", "balance_out_rub"), "on_date")
+    s = balance_mart.groupBy("account_rk").agg(
+        F.count("*").cast("int").alias("n_days"), last.alias("last"),
+        F.coalesce(F.regr_slope(F.col("balance_out").cast("double"), day), F.lit(0.0)).alias("trend_per_day"),
+        F.coalesce(F.regr_slope(F.col("balance_out_rub").cast("double"), day), F.lit(0.0)).alias("trend_per_day_rub"))
+    target = F.last_day(F.date_add("last.on_date", 1))
+    horizon = F.datediff(target, "last.on_date")
+    ahead = lambda value, trend: F.round(F.col(value).cast("double") + F.col(trend) * horizon, 2).cast(MONEY)
     return s.select(
-        "account_rk", "last_date", F.col("lb.balance_out").alias("last_balance"),
-        target.alias("forecast_date"), F.col("n").cast("int").alias("n_days"),
-        F.when(use_line, slope).alias("trend_per_day"), avg_change.alias("avg_daily_change"),
-        F.round(fc, 2).cast(MONEY).alias("forecast_balance"), F.round(fc_r, 2).cast(MONEY).alias("forecast_balance_rub"),
-        F.when(use_line, "trend").otherwise("average_change").alias("method"))
+        "account_rk", F.col("last.on_date").alias("last_date"), F.col("last.balance_out").alias("last_balance"),
+        target.alias("forecast_date"), "n_days", "trend_per_day",
+        ahead("last.balance_out", "trend_per_day").alias("forecast_balance"),
+        ahead("last.balance_out_rub", "trend_per_day_rub").alias("forecast_balance_rub"))
 
 
 def posting_anomaly_score(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -72,7 +52,7 @@ def posting_anomaly_score(postings: DataFrame, accounts: DataFrame) -> DataFrame
     stats = bounded_broadcast(stats, ACCOUNT_BROADCAST_ROWS)
     pairs = postings.groupBy("debet_account_rk", "credit_account_rk").agg(F.count(F.lit(1)).alias("pair_postings"))
     v = bounded_broadcast(effective_versions(accounts).select(
-        F.col("account_rk").alias("_a"), F.col("data_actual_date").alias("_s"), F.col("eff_end").alias("_e")),
+        F.col("account_rk").alias("_a"), F.col("eff_start").alias("_s"), F.col("eff_end").alias("_e")),
         ACCOUNT_BROADCAST_ROWS)
     days = legs.select("on_date", "account_rk").distinct()
     valid = days.join(v, (F.col("account_rk") == F.col("_a")) & valid_on(F.col("_s"), F.col("_e"), F.col("on_date")),

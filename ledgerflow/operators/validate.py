@@ -205,7 +205,7 @@ def infer_column_types(landing: DataFrame) -> DataFrame:
     """A type per routed file and header column from its non-empty values; digit codes stay text."""
     cols, values = _header_columns(landing)
     v = F.col("value")
-    is_int = v.rlike(r"^-?([1-9][0-9]*|0)$") & v.try_cast("bigint").isNotNull()
+    is_int = v.rlike(r"^(-?[1-9][0-9]*|0)$") & v.try_cast("bigint").isNotNull()
     is_num = is_int | v.rlike(r"^-?[0-9]+\.[0-9]+$")
     is_date = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") | v.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$")
     stats = values.groupBy("file_name", "column_name").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import days_between, lit_date, overlaps, valid_on
@@ -23,18 +23,23 @@ ACCOUNT_BROADCAST_ROWS = 500_000
 
 def effective_versions(versions: DataFrame, entity: str = "account_rk",
                        start: str = "data_actual_date", end: str = "data_actual_end_date") -> DataFrame:
-    """Versions with `eff_end`: the end date, cut short where a later version starts.
+    """Versions with `eff_start` and `eff_end`, the days on which each is in force.
 
-    A day covered by two versions of one entity belongs to the one that
-    started later, so joins on these intervals never double a row. The window
-    is over the dimension (a handful of versions per entity), not over facts.
+    A day covered by several versions of one entity belongs to the one that
+    started last, so joins on these intervals never double a row. A version that
+    another one interrupts comes back as one row before and one after it. An end
+    without a date stays null. The versions of one entity are few.
     """
-    w = Window.partitionBy(entity).orderBy(start)
-    nxt = F.col("_next_start")
-    eff = F.when(nxt.isNull(), F.col(end)).otherwise(
-        F.when(F.col(end).isNull(), F.date_sub(nxt, 1)).otherwise(F.least(F.col(end), F.date_sub(nxt, 1)))
-    )
-    return versions.withColumn("_next_start", F.lead(start).over(w)).withColumn("eff_end", eff).drop("_next_start")
+    far = F.lit("9999-12-30").cast("date")
+    until = lambda v: F.coalesce(v[end], far)
+    own = versions.groupBy(entity).agg(F.collect_list(F.struct(start, *[c for c in versions.columns if c != start])).alias("_all"))
+    cuts = F.array_sort(F.array_distinct(F.concat(
+        F.transform("_all", lambda v: v[start]), F.transform("_all", lambda v: F.date_add(until(v), 1)))))
+    parts = own.select("_all", F.explode(F.arrays_zip(cuts.alias("a"), F.slice(cuts, 2, F.size(cuts)).alias("b"))).alias("_p"))
+    covering = F.filter("_all", lambda v: (v[start] <= F.col("_p.a")) & (until(v) >= F.col("_p.a")))
+    last = F.date_sub("_p.b", 1)
+    parts = parts.select(F.array_max(covering).alias("_v"), F.col("_p.a").alias("eff_start"), F.when(last < far, last).alias("eff_end"))
+    return parts.filter("_v is not null").select(*[F.col(f"_v.{c}") for c in versions.columns], "eff_start", "eff_end")
 
 
 def accounts_valid_on(accounts: DataFrame, on_date) -> DataFrame:
@@ -61,8 +66,8 @@ def account_day_calendar(accounts: DataFrame, period: Period) -> DataFrame:
     """One row per account and day of `period` on which it has a valid version."""
     v = effective_versions(accounts)
     p0, p1 = lit_date(period.start), lit_date(period.end)
-    v = v.filter(overlaps(F.col("data_actual_date"), F.col("eff_end"), p0, p1))
-    first = F.greatest(F.col("data_actual_date"), p0)
+    v = v.filter(overlaps(F.col("eff_start"), F.col("eff_end"), p0, p1))
+    first = F.greatest(F.col("eff_start"), p0)
     last = F.least(F.coalesce(F.col("eff_end"), p1), p1)
     return v.select(
         F.explode(days_between(first, last)).alias("on_date"),
@@ -141,11 +146,11 @@ def legs_with_account(legs: DataFrame, accounts: DataFrame, date_col: str = "ope
     shuffles and AQE splits the partition of a hot account.
     """
     v = effective_versions(accounts).select(
-        F.col("account_rk").alias("_acc"), "data_actual_date", "eff_end",
+        F.col("account_rk").alias("_acc"), "data_actual_date", "eff_start", "eff_end",
         "account_number", "char_type", "currency_rk", "currency_code",
     )
     v = bounded_broadcast(v, ACCOUNT_BROADCAST_ROWS)
     cond = (F.col("account_rk") == F.col("_acc")) & valid_on(
-        F.col("data_actual_date"), F.col("eff_end"), F.col(date_col)
+        F.col("eff_start"), F.col("eff_end"), F.col(date_col)
     )
-    return legs.join(v, cond, "inner").drop("_acc", "eff_end")
+    return legs.join(v, cond, "inner").drop("_acc", "eff_start", "eff_end")

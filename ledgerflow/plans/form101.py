@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from ledgerflow.operators.loading import f101_lines, f101_rows
 from ledgerflow.operators.reconcile import reconcile, upload_consistency
 from ledgerflow.params import JANUARY, QUARTER, Period
 from ledgerflow.plans.marts import quarter_marts
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.session import settled
 from ledgerflow.sources.tables import current_table, read_table
 
 OPENING = ["balance_in_rub", "balance_in_val", "balance_in_total"]
@@ -24,7 +23,7 @@ def form101(spark: SparkSession, folder: str, periods: list[Period], detail: boo
     """Form 101 for `periods`, with marts built once over the span they cover."""
     # Balances roll forward from the loaded opening balances, so the marts
     # always start on the day after them, whatever the first period is.
-    span = Period(min([QUARTER.start] + [p.start for p in periods]), max(p.end for p in periods))
+    span = Period(QUARTER.start, max([QUARTER.start, *(p.end for p in periods)]))
     marts = materialized(spark, quarter_marts(spark, folder, span))
     accounts = current_table(spark, folder, "md_account_d")
     ledger = current_table(spark, folder, "md_ledger_account_s")
@@ -40,8 +39,7 @@ def materialized(spark: SparkSession, marts: M.Marts) -> M.Marts:
     frame once to the checkpoint folder (and cutting its lineage) is cheaper
     than recomputing it for every consumer.
     """
-    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="ledgerflow-"))
-    return M.marts_from_days(marts.days.checkpoint(eager=True), marts.period)
+    return M.marts_from_days(settled(marts.days), marts.period)
 
 
 def f101_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +73,13 @@ def ledger_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _delivered(spark: SparkSession, folder: str) -> DataFrame:
-    return f101_rows(f101_lines(read_table(spark, folder, "landing_lines")))
+    # The parsed lines feed every measure's rule; settled, the plan stays small.
+    return settled(f101_rows(settled(f101_lines(read_table(spark, folder, "landing_lines")))))
 
 
 def f101_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered Form 101 files against the report computed from detail data, measure by measure."""
-    delivered = _delivered(spark, folder).cache()
+    delivered = _delivered(spark, folder)
     periods = [Period(r[0], r[1]) for r in delivered.select("from_date", "to_date").distinct().collect()]
     if not periods:
         return reconcile(delivered, delivered.limit(0))

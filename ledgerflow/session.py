@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session time, ANSI arithmetic, AQE with
 # partition coalescing and skew-join splitting.
@@ -35,12 +37,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set `fallback` only when none is set."""
+def settled(df: DataFrame) -> DataFrame:
+    """The rows of `df` as they are now, in the checkpoint folder: read often, computed once, never shared."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Use the configured checkpoint folder; set `fallback`, or a new temporary folder, only when none is set."""
     d = checkpoint_dir(spark)
     if d:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(d)
         return d
+    fallback = fallback or tempfile.mkdtemp(prefix="ledgerflow-")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

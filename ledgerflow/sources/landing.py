@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.contracts import DETAIL_TABLES, ROUTABLE_TABLES
+from ledgerflow.session import settled
 from ledgerflow.sources.tables import bounded_broadcast
 
 UTF8 = "UTF-8"
@@ -54,12 +55,12 @@ def file_info(lines: DataFrame, tables=ROUTABLE_TABLES) -> DataFrame:
         F.bool_or(cr).alias("crlf"),
     )
     enc = F.when(F.col("n_invalid_lines") == 0, F.lit(UTF8)).otherwise(F.lit(LATIN1))
-    # One small row per file, read by several steps (size check, join, summary): keep it cached.
-    return g.select(
+    # One small row per file, read by several steps (size check, join, summary).
+    return settled(g.select(
         "file_name", route(F.col("file_name"), tables).alias("target_table"), "n_lines", "arrived_at",
         enc.alias("encoding"), F.coalesce(F.col("has_bom"), F.lit(False)).alias("has_bom"),
         F.coalesce(F.col("crlf"), F.lit(False)).alias("crlf"), "n_invalid_lines",
-    ).cache()
+    ))
 
 
 def decode_lines(lines: DataFrame, info: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def headers(decoded: DataFrame) -> DataFrame:
     """Per file: header names trimmed and lower-cased, in file order."""
     h = decoded.filter(F.col("line_no") == 1).select(
         "file_name", F.transform(F.col("fields"), lambda x: F.lower(F.trim(x))).alias("header"))
-    return h.cache()
+    return settled(h)
 
 
 def data_lines(decoded: DataFrame, hdr: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.contracts import DETAIL_TABLES, LINEAGE
@@ -47,21 +47,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast `df` only when it holds at most `max_rows` rows.
 
     Dimension tables (rates, currencies, the chart of accounts) are small by
-    nature, but that is checked rather than assumed: the row count is taken
-    and, above the bound, the frame is returned as is and the join shuffles.
-    A frame within the bound stays cached, so the broadcast reuses the rows
-    the count produced instead of computing them again.
+    nature, but that is checked rather than assumed: at most `max_rows` + 1 rows
+    are counted and, above the bound, the frame is returned as is and the join
+    shuffles. Nothing is cached, so later deliveries are seen.
     """
-    cached = df.cache()
-    n = cached.count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
-
-
-def when_all(*conds: Column) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
