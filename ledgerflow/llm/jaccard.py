@@ -71,8 +71,8 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: str) -> DataFrame:
-    """Per document its `n` shingles and either a signature of the set with its chunk keys, or the set."""
+def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: str, beside: tuple[str, ...] = ()) -> DataFrame:
+    """Per document its `n` shingles and either a signature of the set with its chunk keys, or the set; `beside` are columns to keep."""
     kind = docs.schema[key].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,16 +92,22 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: s
                 ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
                 flat = np.concatenate(lists) if lists else np.zeros(0, np.uint64)
                 out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))))
-                yield pa.RecordBatch.from_arrays(out, names)
+                kept = [batch.column(2 + i).slice(row, len(sets)) for i in range(len(beside))]
+                yield pa.RecordBatch.from_arrays([*out, *kept], [*names, *beside])
 
     fields = "sketch binary, shingles array<bigint>" if what == "set" else "signature bigint, keys array<bigint>"
-    return docs.select(key, text).mapInArrow(rows, f"id {kind}, n bigint, {fields}")
+    more = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in beside)
+    return docs.select(key, text, *beside).mapInArrow(rows, f"id {kind}, n bigint, {fields}{more}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    return _similar(pairs.join(of("a"), "a").join(of("b"), "b"), percent)
+
+
+def _similar(both: DataFrame, percent: int) -> DataFrame:
+    """The rows (a, b, a_set, b_set) whose sets are similar enough, as (a, b)."""
     both = both.withColumn("common", F.size(F.array_intersect("a_set", "b_set")))
     return both.filter(F.col("common") * (100 + percent) >= percent * (F.size("a_set") + F.size("b_set"))).select("a", "b")
 
@@ -125,12 +131,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     met = stored(met.select("chunk", "id", F.first("id").over(in_chunk).alias("a")).filter("id <> a"))
 
     pairs = stored(met.select("a", F.col("id").alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias(key)).union(pairs.select("b")).distinct()
-    sets = stored(_sets(docs.join(wanted, key, "left_semi"), key, text, size, percent, "set"))
 
     # Most documents of a group are similar to its first one; what that settles needs no other comparison.
-    closest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(_verified(closest, sets, percent))
+    # A document's set is made with that one's id beside it, so it is shuffled once, straight to its partner.
+    closest = stored(pairs.groupBy("b").agg(F.min("a").alias("near")))
+    wanted = closest.select(F.col("b").alias("id"), "near", F.lit(False).alias("leads"))
+    wanted = wanted.union(closest.select("near", F.lit(None), F.lit(True))).union(pairs.select("a", F.lit(None), F.lit(False)))
+    wanted = wanted.groupBy("id").agg(F.max("near").alias("near"), F.max("leads").alias("leads"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id")
+    sets = stored(_sets(texts, "id", "text", size, percent, "set", ("near", "leads")))
+    followers = sets.filter("near is not null").select(F.col("near").alias("a"), F.col("id").alias("b"), F.col("shingles").alias("b_set"))
+    leaders = sets.filter("leads").select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
+    links = stored(_similar(followers.join(leaders, "a"), percent))
     chunks = met.select("chunk", "id").union(met.select("chunk", "a").distinct())
     groups = components(links)
     placed = chunks.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
