@@ -109,12 +109,13 @@ class QualityNet:
             np.add.at(dtable, seen, dbest[use, f][:, None, None] * w["filters"][:, f].reshape(WIDTH, DIMS))
         return {"table": dtable, "filters": dfilters, "shift": dbest.sum(0), "out": pooled.T @ dz, "bias": dz.sum(keepdims=True)}
 
-    def fit(self, texts: list[bytes], labels: list[int], epochs: int = 4, batch: int = 32, rate: float = 0.01) -> QualityNet:
-        """Adam on the log loss; both classes weigh what they hold."""
+    def fit(self, texts: list[bytes], labels: list[int], least_steps: int = 250, batch: int = 32, rate: float = 0.01) -> QualityNet:
+        """Adam on the log loss, in whole passes of at least `least_steps` batches; both classes weigh what they hold."""
         r, step = np.random.default_rng(1), 0
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         y = np.array(labels, np.float32)
-        for _ in range(epochs):
+        passes = -(-least_steps // -(-len(texts) // batch))
+        for _ in range(passes):
             order = r.permutation(len(texts))
             for some in np.split(order, range(batch, len(order), batch)):
                 own = [texts[i] for i in some]
@@ -132,14 +133,16 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """A network fitted on a sample of labelled documents.
 
     The sample is the SAMPLE_DOCUMENTS labelled texts of at most SAMPLE_BYTES bytes
-    whose hashed keys are smallest. Rows without a label or text are left out; with
-    no rows the network stays as it was made.
+    whose hashed keys are smallest. Rows without a label or text are left out; of
+    repeated keys one text and the higher label count. With no rows the network
+    stays as it was made. Only keys are shuffled to choose the sample.
     """
-    fit = F.octet_length(F.col(text)) <= SAMPLE_BYTES
-    known = labels.filter(F.col(label).isNotNull()).select(key, F.col(label).alias("_label"))
-    rows = docs.filter(fit).select(key, text).join(known, key).orderBy(F.xxhash64(key), key).limit(SAMPLE_DOCUMENTS)
-    rows = rows.select(text, "_label").collect()
-    return QualityNet().fit([r[0].encode() for r in rows], [r[1] for r in rows]) if rows else QualityNet()
+    short = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).filter(F.octet_length("_text") <= SAMPLE_BYTES)
+    known = labels.filter(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(label).alias("_label"))
+    chosen = known.join(short.select("_key"), "_key", "left_semi").orderBy(F.xxhash64("_key"), "_key").limit(SAMPLE_DOCUMENTS)
+    rows = short.join(F.broadcast(chosen), "_key").groupBy("_key").agg(F.min("_text"), F.max("_label")).collect()
+    rows.sort()
+    return QualityNet().fit([r[1].encode() for r in rows], [r[2] for r in rows]) if rows else QualityNet()
 
 
 def scored(docs: DataFrame, net: QualityNet, key: str = "doc_id", text: str = "text") -> DataFrame:
