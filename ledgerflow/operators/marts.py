@@ -64,13 +64,15 @@ def opening_positions(balances: DataFrame, period: Period) -> DataFrame:
 def continued_positions(stored_balance: DataFrame, balances: DataFrame, period: Period, base: Period) -> DataFrame:
     """Opening positions for a run that continues stored marts.
 
-    Accounts with a stored balance on the day before `period` continue from it
-    in both currencies; accounts without one (first valid later) start from
-    their loaded balance of `base`'s opening day, converted by the builder.
+    Accounts with a stored balance before `period` continue from the last one in
+    both currencies, also when no version was valid on the days between; accounts
+    without one (first valid later) start from their loaded balance of `base`'s
+    opening day, converted by the builder.
     """
-    prev = stored_balance.filter(F.col("on_date") == lit_date(period.opening_date)).select(
-        "account_rk", F.col("balance_out").cast(MONEY).alias("open_amt"),
-        F.col("balance_out_rub").cast(MONEY).alias("open_rub"))
+    before = stored_balance.filter(F.col("on_date").between(lit_date(base.start), lit_date(period.opening_date)))
+    prev = before.groupBy("account_rk").agg(
+        F.max_by(F.col("balance_out"), F.col("on_date")).cast(MONEY).alias("open_amt"),
+        F.max_by(F.col("balance_out_rub"), F.col("on_date")).cast(MONEY).alias("open_rub"))
     fresh = opening_positions(balances, base).join(prev.select("account_rk"), "account_rk", "left_anti")
     return prev.unionByName(fresh)
 

@@ -2,7 +2,7 @@
 
 Each write of a table goes to a new version folder under `<root>/<table>/`;
 the version becomes visible only when a numbered commit file naming it is
-created under `<root>/<table>/_commits/`. Creating that file is the single
+moved to `<root>/<table>/_commits/`. Moving that file is the single
 atomic step, so readers never see a half-written table, a failed write
 leaves the previous version in place, and a table can be rewritten from a
 DataFrame that reads its current version. Old versions are kept: nothing is
@@ -20,12 +20,17 @@ import json
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer published a version after the one that a change was based on."""
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,13 +55,30 @@ class Warehouse:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
     def _create(self, path: str, text: str) -> None:
-        """Create a file that must not exist yet; fails if another writer got there first."""
+        """Publish a complete file under a name that must not exist yet.
+
+        The text is written under another name first, so a reader sees all of
+        it or nothing. Raises `ConcurrentWrite` if another writer got there first.
+        """
         p, fs = self._fs(path)
-        out = fs.create(p, False)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        draft = self._Path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        kind = getattr(hadoop, "Options$Rename")
+        never_overwrite = self.spark.sparkContext._gateway.new_array(kind, 1)
+        never_overwrite[0] = kind.NONE
+        try:
+            hadoop.FileContext.getFileContext(fs.getUri(), self._conf).rename(
+                fs.makeQualified(draft), fs.makeQualified(p), never_overwrite)
+        except Py4JJavaError as e:
+            fs.delete(draft, False)
+            if fs.exists(p):
+                raise ConcurrentWrite(f"{path} was published by another writer") from e
+            raise
 
     def _read_text(self, path: str) -> str:
         p, fs = self._fs(path)
@@ -116,8 +138,9 @@ class Warehouse:
             raise KeyError(f"table {table} has no committed version under {self.root}")
         return self.spark.read.parquet(*paths)
 
-    def _commit(self, table: str, paths: list[str], **meta) -> int:
-        v = self.version(table) + 1
+    def _commit(self, table: str, paths: list[str], after: int | None = None, **meta) -> int:
+        """Publish `paths` as the version that follows `after`, the one they were made from (by default the current one)."""
+        v = (self.version(table) if after is None else after) + 1
         body = json.dumps({"paths": paths, "committed_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(), **meta})
         self._create(f"{self.table_dir(table)}/{COMMITS}/{v:020d}.json", body)
         return v
@@ -137,9 +160,13 @@ class Warehouse:
         """Publish an existing Parquet path as the table's next version, without copying it."""
         return self._commit(table, [path], registered=True)
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write `df` as a new version of `table` and publish it atomically; returns the version."""
-        return self._commit(table, [self._write_dir(table, df, partition_by)])
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None, after: int | None = None) -> int:
+        """Write `df` as a new version of `table` and publish it atomically; returns the version.
+
+        With `after`, the version that `df` was made from, the write fails with
+        `ConcurrentWrite` if another version has followed it.
+        """
+        return self._commit(table, [self._write_dir(table, df, partition_by)], after)
 
     def append(self, table: str, df: DataFrame, replace_column: str | None = None,
                replace_values: list | None = None) -> int:
@@ -147,21 +174,28 @@ class Warehouse:
 
         Only the data paths that hold such rows are rewritten; every other
         path of the current version is carried over as it is, so the cost is
-        that of the batch, not of the table.
+        that of the batch, not of the table. If another writer publishes in the
+        meantime, the batch is added to that writer's version.
         """
-        paths = self.current_paths(table) or []
+        new = self._write_dir(table, df)
+        while True:
+            base = self.version(table)
+            paths = self.current_paths(table) or []
+            if replace_column and replace_values:
+                paths = self._without(table, paths, F.col(replace_column).isin(list(replace_values)))
+            try:
+                return self._commit(table, [*paths, new], base)
+            except ConcurrentWrite:
+                continue
+
+    def _without(self, table: str, paths: list[str], cond) -> list[str]:
+        """`paths` without the rows matching `cond`; only paths that hold any are rewritten."""
+        hit = F.coalesce(cond, F.lit(False))
         keep = []
-        if replace_column and replace_values:
-            hit = F.col(replace_column).isin(list(replace_values))
-            for p in paths:
-                old = self.spark.read.parquet(p)
-                if old.filter(hit).limit(1).count() == 0:
-                    keep.append(p)
-                else:
-                    keep.append(self._write_dir(table, old.filter(~hit | F.col(replace_column).isNull())))
-        else:
-            keep = paths
-        return self._commit(table, keep + [self._write_dir(table, df)])
+        for p in paths:
+            old = self.spark.read.parquet(p)
+            keep.append(p if old.filter(hit).isEmpty() else self._write_dir(table, old.filter(~hit)))
+        return keep
 
     def replace_slice(self, table: str, df: DataFrame, column: str, values_or_range) -> int:
         """Replace every row whose `column` falls in a slice, even where `df` has no rows for it.
@@ -180,6 +214,7 @@ class Warehouse:
             if len(vals) != len(set(vals)) or not _contiguous(vals):
                 return self._replace_values(table, df, column, vals)
         in_slice = F.col(column).between(F.lit(lo), F.lit(hi))
+        base = self.version(table)
         meta = self.meta(table)
         bounds = {p: tuple(b) for p, b in meta.get("bounds", {}).items()}
         keep, keep_bounds = [], {}
@@ -203,13 +238,13 @@ class Warehouse:
         keep_bounds[new] = [str(lo), str(hi)]
         paths = keep + [new]
         if len(paths) > self.COMPACT_AFTER:
-            return self._compact(table, paths, keep_bounds, column)
-        return self._commit(table, paths, bounds=keep_bounds)
+            return self._compact(table, paths, column, base)
+        return self._commit(table, paths, base, bounds=keep_bounds)
 
     # A table whose version spans more data paths than this is rewritten as one.
     COMPACT_AFTER = 32
 
-    def _compact(self, table: str, paths: list[str], bounds: dict, column: str) -> int:
+    def _compact(self, table: str, paths: list[str], column: str, after: int) -> int:
         """Rewrite the version as one data path per calendar month of `column`, each with month bounds.
 
         Month paths keep later slice replacements local: a slice rewrites
@@ -229,44 +264,33 @@ class Warehouse:
             new_bounds[p] = [first.isoformat(), last.isoformat()]
         if None in months:
             new_paths.append(f"{data}/_month=__HIVE_DEFAULT_PARTITION__")
-        return self._commit(table, new_paths, bounds=new_bounds)
+        return self._commit(table, new_paths, after, bounds=new_bounds)
 
     def _replace_values(self, table: str, df: DataFrame, column: str, values: list) -> int:
-        in_slice = F.col(column).isin(values)
-        new = df.filter(in_slice)
-        if self.exists(table):
-            old = self.read(table).filter(~in_slice | F.col(column).isNull())
-            new = old.unionByName(new.select(*old.columns))
-        return self.write(table, new)
+        return self.replace_where(table, df, F.col(column).isin(values))
 
     def replace_where(self, table: str, df: DataFrame, cond) -> int:
         """Replace every stored row matching `cond` (a Column) by the rows of `df` matching it."""
+        base = self.version(table)
         new = df.filter(cond)
-        if self.exists(table):
+        if base:
             old = self.read(table).filter(~F.coalesce(cond, F.lit(False)))
             new = old.unionByName(new.select(*old.columns))
-        return self.write(table, new)
+        return self.write(table, new, after=base)
 
     def update_where(self, table: str, cond, assignments: dict) -> int:
         """Set columns of the rows matching `cond` (a Column) to the given Column expressions."""
+        base = self.version(table)
         old = self.read(table)
         hit = F.coalesce(cond, F.lit(False))
         cols = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
                 for c in old.columns]
-        return self.write(table, old.select(*cols))
+        return self.write(table, old.select(*cols), after=base)
 
     def delete_where(self, table: str, cond) -> int:
         """Remove stored rows matching `cond`, rewriting only the data paths that hold any."""
-        paths = self.current_paths(table) or []
-        keep = []
-        for p in paths:
-            old = self.spark.read.parquet(p)
-            hit = F.coalesce(cond, F.lit(False))
-            if old.filter(hit).limit(1).count() == 0:
-                keep.append(p)
-            else:
-                keep.append(self._write_dir(table, old.filter(~hit)))
-        return self._commit(table, keep)
+        base = self.version(table)
+        return self._commit(table, self._without(table, self.current_paths(table) or [], cond), base)
 
     def seed(self, folder: str, tables: list[str], with_ids: tuple[str, ...] = ("ft_posting_f",)) -> None:
         """Make the extracts `<folder>/<table>.parquet` the tables' first versions.

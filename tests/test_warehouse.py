@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import upsert
-from ledgerflow.sources.warehouse import AuditLog, Warehouse
+from ledgerflow.sources.warehouse import AuditLog, ConcurrentWrite, Warehouse
 
 D = dt.date
 
@@ -45,6 +45,37 @@ def test_append_replaces_rows_of_reloaded_file(spark, scratch):
     assert sorted(tuple(r) for r in wh.read("p").collect()) == [("a", 3), ("b", 2)]
 
 
+class Overtaken(Warehouse):
+    """Lets another writer publish just before this one's next commit."""
+
+    other = None
+
+    def _commit(self, *args, **meta):
+        first, self.other = self.other, None
+        if first:
+            first()
+        return super()._commit(*args, **meta)
+
+
+def test_overlapping_appends_keep_all_rows(spark, scratch):
+    row = lambda x: spark.createDataFrame([(x,)], "x int")
+    wh = Overtaken(spark, scratch)
+    wh.write("t", row(0))
+    wh.other = lambda: Warehouse(spark, scratch).append("t", row(1))
+    wh.append("t", row(2))
+    assert sorted(r.x for r in wh.read("t").collect()) == [0, 1, 2]
+
+
+def test_change_of_an_overtaken_version_fails(spark, scratch):
+    row = lambda x: spark.createDataFrame([(x,)], "x int")
+    wh = Overtaken(spark, scratch)
+    wh.write("t", row(0))
+    wh.other = lambda: Warehouse(spark, scratch).append("t", row(1))
+    with pytest.raises(ConcurrentWrite):
+        wh.update_where("t", F.col("x") == 0, {"x": F.lit(5)})
+    assert sorted(r.x for r in wh.read("t").collect()) == [0, 1]
+
+
 def test_upsert_is_idempotent_and_batch_wins_with_nulls(spark):
     target = spark.createDataFrame([(1, "x", 5), (2, "y", 6)], "k int, a string, b int")
     batch = spark.createDataFrame([(2, None, 7), (3, "z", None)], "k int, a string, b int")
