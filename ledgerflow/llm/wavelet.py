@@ -31,7 +31,7 @@ class WaveletMatrix:
             words = np.zeros((len(left) // 64 // BLOCK + 1) * BLOCK, np.uint64)
             words.view(np.uint8)[:len(packed)] = packed
             before = np.concatenate(([0], np.cumsum(np.bitwise_count(words).reshape(-1, BLOCK).sum(1, dtype=np.int64))))
-            left = np.concatenate((left[~ones], left[ones]))
+            left = left.take(np.concatenate((np.flatnonzero(~ones), np.flatnonzero(ones))))
             planes.append((len(left) - int(before[-1]), words, before))
         return cls(len(values), planes)
 
@@ -85,12 +85,12 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All numbers in their order."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k, (zeros, words, _) in enumerate(reversed(self.planes)):
             ones = np.unpackbits(words.view(np.uint8), count=self.n, bitorder="little").astype(bool)
             back = np.empty_like(out)
-            back[~ones] = out[:zeros]
-            back[ones] = out[zeros:] | np.uint32(1 << k)
+            back[np.flatnonzero(~ones)] = out[:zeros]
+            back[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << k)
             out = back
         return out
 
