@@ -24,6 +24,14 @@ def stored(df: DataFrame, purpose: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_files(files: DataFrame, path: str = "path") -> DataFrame:
+    """`files`, one row per file, dealt over all tasks of a shuffle: the rows are tiny, the files behind them are not.
+
+    A given number of partitions keeps adaptive execution from joining them into one.
+    """
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, component: the smallest node reachable over links (a, b); nodes without a link are absent.
 

@@ -9,6 +9,7 @@ named by the manifest count.
 
 from __future__ import annotations
 
+import itertools
 import os
 import struct
 import sys
@@ -19,18 +20,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.files import reader, writer
-from ledgerflow.llm.shared import shared_folder, stored
+from ledgerflow.llm.shared import dealt_files, shared_folder, stored
 from ledgerflow.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21
 KNOWN_PIECES = 800_000
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 2048
 
 
 # How this kind of byte-level vocabulary splits a text before merging.
@@ -72,33 +74,53 @@ class Encoder:
         for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text.
+    def _by_unit(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts in which blanks stand alone.
 
-        A piece never goes on past a single blank, so a text is cut at its blanks
-        and the ids of what follows each are looked up. Where blanks stand next to
-        other white space, the text is split into pieces instead.
+        A piece never goes on past a single blank, so what follows each blank is a
+        unit with ids of its own. Each distinct unit is looked up once; its ids are
+        then copied to all its places together.
         """
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        at = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        units, which = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        # The first unit of a text follows no blank.
+        firsts = [PIECES.findall(units[i]) for i in which[at[:-1]].tolist()]
+        which[at[:-1]] = np.arange(len(texts)) + len(units)
+        known, after = self.known, self.after
+        new = [u for u in units if u not in after]
+        pieces = [PIECES.findall(" " + u) for u in new]
+        self._learn(list(set().union(*pieces, *firsts) - known.keys()))
+        for unit, own in zip(new, pieces, strict=True):
+            after[unit] = known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own])
+        parts = [*map(after.__getitem__, units), *(b"".join([known[p] for p in own]) for own in firsts)]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        begins, size = np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.cumsum(size)
+        ids = np.frombuffer(b"".join(parts), "<u4").take(np.repeat(begins[which] - ends + size, size) + np.arange(size.sum()))
+        cuts = np.concatenate(([0], ends))[at] * 4
+        data = ids.tobytes()
+        return [data[a:b] for a, b in itertools.pairwise(cuts.tolist())]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Where blanks stand next to other white space, the text is split into pieces first."""
         if len(self.known) + len(self.after) > KNOWN_PIECES:
             self.known, self.after = {"": b""}, {}
-        known, after = self.known, self.after
-        cut: list[tuple[list[str], list[str]] | None] = []
-        for text in texts:
+        out: list[bytes] = [b""] * len(texts)
+        plain = []
+        for i, text in enumerate(texts):
             if not self.by_piece or any(a in text for a in self.added):
-                cut.append(None)
+                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
             elif "  " in text or text.endswith(" ") or any(c in text and (c + " " in text or " " + c in text) for c in OTHER_SPACE):
-                cut.append((PIECES.findall(text), []))
+                pieces = PIECES.findall(text)
+                self._learn(list(set(pieces) - self.known.keys()))
+                out[i] = b"".join(map(self.known.__getitem__, pieces))
             else:
-                first, *rest = text.split(" ")
-                cut.append((PIECES.findall(first), rest))
-        units = [u for u in set().union(*[c[1] for c in cut if c]) if u not in after]
-        pieces = [PIECES.findall(" " + u) for u in units]
-        self._learn(list(set().union(*pieces, *[c[0] for c in cut if c]) - known.keys()))
-        for unit, own in zip(units, pieces, strict=True):
-            after[unit] = known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own])
-        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if c is None
-                else b"".join([*map(known.__getitem__, c[0]), *map(after.__getitem__, c[1])])
-                for text, c in zip(texts, cut, strict=True)]
+                plain.append(i)
+        for i, ids in zip(plain, self._by_unit([texts[i] for i in plain]), strict=True):
+            out[i] = ids
+        return out
 
 
 @lru_cache(1)
@@ -186,7 +208,7 @@ def read_tokens(manifest: DataFrame, key: str = "doc_id") -> DataFrame:
                     "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)], pa.int64()),
                 })
 
-    dealt = stored(manifest.select("path", "start"), "manifest").repartition("path")
+    dealt = dealt_files(stored(manifest.select("path", "start"), "manifest"))
     return dealt.mapInArrow(read, f"{key} bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.files import reader, writer
-from ledgerflow.llm.shared import shared_folder, stored
+from ledgerflow.llm.shared import dealt_files, shared_folder, stored
 
 FILE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
@@ -142,7 +142,7 @@ def read_archives(paths: DataFrame, key: str = "page_id", kind: str = "bigint")
 
     types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
     names = ["page", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    rows = paths.repartition("path").mapInArrow(read, "page string, payload_bytes bigint, payload_digest string, record_type string, refers_to string")
+    rows = dealt_files(paths).mapInArrow(read, "page string, payload_bytes bigint, payload_digest string, record_type string, refers_to string")
     return rows.select(F.col("page").cast(kind).alias(key), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
 
 
