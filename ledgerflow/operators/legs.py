@@ -34,8 +34,8 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     )
 
 
-def money_legs(postings: DataFrame) -> DataFrame:
-    """One row per leg as (on_date, account_rk, debet, credit), exact 2-place amounts, null as 0."""
+def money_legs(postings: DataFrame, *beside: str) -> DataFrame:
+    """One row per leg as (on_date, account_rk, debet, credit), exact 2-place amounts, null as 0; `beside` are columns to keep."""
     z = F.lit(0).cast(AMOUNT)
     legs = F.inline(
         F.array(
@@ -51,19 +51,19 @@ def money_legs(postings: DataFrame) -> DataFrame:
             ),
         )
     )
-    return postings.select(F.col("oper_date").alias("on_date"), legs)
+    return postings.select(F.col("oper_date").alias("on_date"), *beside, legs)
 
 
-def daily_turnover(postings: DataFrame) -> DataFrame:
-    """Debit and credit totals per (on_date, account_rk) over the given postings.
+def daily_turnover(postings: DataFrame, *beside: str) -> DataFrame:
+    """Debit and credit totals per (on_date, account_rk) and the columns `beside` over the given postings.
 
     The aggregate runs partially on the map side, so an account that takes a
     large share of all postings reaches the shuffle as one row per partition
     and day.
     """
     return (
-        money_legs(postings)
-        .groupBy("on_date", "account_rk")
+        money_legs(postings, *beside)
+        .groupBy("on_date", "account_rk", *beside)
         .agg(
             F.sum("debet").cast(MONEY).alias("debet_amount"),
             F.sum("credit").cast(MONEY).alias("credit_amount"),
