@@ -1,6 +1,6 @@
 """Find test items inside documents, allowing for edits.
 
-An item may differ from its place in a document by eight in a hundred of
+An item may differ from its place in a document by ten in a hundred of
 its characters, inserted, deleted or changed. Cut into one piece more than that
 budget, at least one piece must occur unchanged, so one pass with an automaton
 over all pieces finds every possible place. The same holds for blocks of four
@@ -103,7 +103,7 @@ class Items:
 
 
 def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
-                 item_text: str = "text", percent: int = 8) -> DataFrame:
+                 item_text: str = "text", percent: int = 10) -> DataFrame:
     """One row per document and test item that it contains: `key`, `item_key`, edits, start and end.
 
     A match has at most `percent` edits per hundred characters of the item, in lower

@@ -109,6 +109,15 @@ def test_items_are_found_with_edits():
     assert found.matches(item[:60]) == {} == found.matches("")
 
 
+def test_an_item_may_have_a_tenth_of_its_characters_changed(spark):
+    item = "".join(random.Random(2).choice("abcdefgh ") for _ in range(98)).join("xy")
+    changed = lambda n: "".join("#" if i % 9 == 4 and i // 9 < n else c for i, c in enumerate(item))
+    docs = spark.createDataFrame([(n, f"-- {changed(n)} --") for n in (8, 9, 10, 11)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(tuple(r)[:3] for r in decontaminate.contaminated(docs, items).collect()) == [(8, 1, 8), (9, 1, 9), (10, 1, 10)]
+    assert [r.doc_id for r in decontaminate.without_items(docs, items).collect()] == [11]
+
+
 def test_licence_notice_in_a_text(spark):
     df = spark.createDataFrame([(1, "é Released under the MIT License. More"), (2, "the license"), (3, None)], "doc_id long, text string")
     assert [tuple(r) for r in licence_scan.licences(df).collect()] == [(1, "MIT", 1.0, 3, 34)]
