@@ -8,12 +8,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import decontaminate, jaccard, licence_scan, mixing, quality_rules, repeats, token_shards, warc
+from ledgerflow.llm.licence_notices import NOTICES
 from ledgerflow.llm.quality_net import QualityNet
 from ledgerflow.llm.wavelet import WaveletMatrix
 
@@ -123,6 +125,25 @@ def test_licence_notice_in_a_text(spark):
     assert [tuple(r) for r in licence_scan.licences(df).collect()] == [(1, "MIT", 1.0, 3, 34)]
 
 
+def test_siblings_of_a_licence_are_told_apart():
+    templates = licence_scan.Templates(NOTICES)
+    named = lambda text: [m[0] for m in templates.matches(licence_scan.hashed(text), 80)]
+    plain = lambda text: text.replace("[[", "").replace("]]", "")
+    assert named("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    assert named("Released under the Other License.") == []
+    assert named("Licensed under CC BY-NC-SA 4.0.") == ["CC-BY-NC-SA-4.0"]
+    for name, texts in NOTICES.items():
+        for text in texts:
+            assert named(f"Some words before. {plain(text)} And some after.") == [name], text[:200]
+
+
+def test_a_whole_licence_text_is_one_notice():
+    templates = licence_scan.Templates(NOTICES)
+    for name in ("MIT", "ISC", "Unlicense", "BSD-2-Clause", "GPL-3.0"):
+        words = licence_scan.hashed((files("ledgerflow.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8"))
+        assert templates.matches(words, 80) == [(name, 1.0, 0, len(words))]
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>a</p>", 2: None, 3: "<p>a</p>", 4: "", 5: "é\r\n\r\n"}
     pages = spark.createDataFrame([(k, None if k == 1 else "http://a/\n b", v) for k, v in html.items()], "page_id long, url string, html string")
