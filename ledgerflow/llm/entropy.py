@@ -5,104 +5,133 @@ target documents and one over all of them. Their tokens are bytes, so both share
 one vocabulary that no text leaves. The loss of every token under each model gives
 a difference; its mean is the document's score, lower for texts like the target.
 
-N-grams are counted per partition, summed over the corpus and kept as a table in
-the shared folder, hashed into a fixed number of cells, so a task holds the same
-amount of memory whatever the corpus.
+Every n-gram has its own exact counts in a stored table that grows with the corpus.
+No task holds that table: documents are scored in chunks, and a join brings each
+chunk the counts of the n-grams that occur in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.files import reader, writer
-from ledgerflow.llm.shared import shared_folder
+from ledgerflow.llm.shared import shared_folder, stored
 from ledgerflow.llm.words import text_groups
 
-LENGTHS = (1, 2, 4, 5)  # each n-gram follows the context that it extends
-CELL_BITS = 20
-CELLS = 1 << CELL_BITS
+LENGTHS = (1, 2, 4, 5, 6, 7)
+STEPS = ((1, 2), (4, 5), (6, 7))  # lengths of a context and of the n-gram that extends it
+LONGEST = 7
+DIGIT = 9  # bits of a byte in an n-gram's number; 0 is a place before the text
+CHUNK_BYTES = 16 << 20
 TRUST = 4.0  # how many observations of a context weigh as much as the shorter context's estimate
 
 
-def cells(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """For every byte the cell of the last `length` bytes of its text up to it; text i is data[at[i]:at[i + 1]]."""
-    wide = data.astype(np.uint64) + np.uint64(1)
-    if length > 1:
-        into = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
-        for k in range(1, min(length, len(data))):
-            wide[k:] += np.where(into[k:] >= k, data[:-k].astype(np.uint64) + np.uint64(1), np.uint64(0)) << np.uint64(9 * k)
-    return (wide * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def longest_grams(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For every byte the last LONGEST bytes of its text up to it, as a number; text i is data[at[i]:at[i + 1]]."""
+    digits = data.astype(np.int64) + 1
+    grams = digits.copy()
+    into = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
+    for k in range(1, min(LONGEST, len(data))):
+        grams[k:] += np.where(into[k:] >= k, digits[:-k], 0) << DIGIT * k
+    return grams
+
+
+def shortened(grams: np.ndarray, length: int) -> np.ndarray:
+    """The last `length` bytes of each n-gram; the top digit, larger than any byte's, tells lengths apart."""
+    if length == LONGEST:
+        return grams
+    return grams & (1 << DIGIT * length) - 1 | 300 + length << DIGIT * (LONGEST - 1)
+
+
+def summed(grams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams in order, with the sums of their counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))[:len(grams)])
+    return grams[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)
+
+
+def of_all_lengths(parts: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Distinct n-grams and counts of every length, from parts with those of the longest."""
+    longest, *counts = summed(*map(np.concatenate, zip(*parts, strict=True)))
+    for length in LENGTHS:
+        yield summed(shortened(longest, length), *counts)
 
 
 def count(docs: DataFrame, text: str, target: str) -> DataFrame:
-    """(cell, n_all, n_target): occurrences of each n-gram; `target` is a boolean column. Cells of LENGTHS[k] start at k * CELLS."""
+    """(gram, n_all, n_target): occurrences of each n-gram; `target` is a boolean column."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros((2, len(LENGTHS) * CELLS), np.int64)
+        parts, size = [], 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for columns in of_all_lengths(parts) if parts else ():
+                yield from pa.table(dict(zip(("gram", "a", "t"), columns, strict=True))).to_batches(100_000)
+
         for batch in batches:
             chosen = np.array(batch.column(1).fill_null(False).to_pylist(), bool)
             for row, data, at in text_groups(batch.column(0)):
-                inside = np.repeat(chosen[row:row + len(at) - 1], np.diff(at))
-                for k, length in enumerate(LENGTHS):
-                    own = cells(data, at, length)
-                    part = slice(k * CELLS, (k + 1) * CELLS)
-                    n[0, part] += np.bincount(own, minlength=CELLS)
-                    n[1, part] += np.bincount(own[inside], minlength=CELLS)
-        seen = np.flatnonzero(n[0])
-        for part in np.array_split(seen, len(seen) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n[0, part]), pa.array(n[1, part])], ["cell", "a", "t"])
-
-    rows = docs.select(text, target).mapInArrow(partial, "cell bigint, a bigint, t bigint")
-    return rows.groupBy("cell").agg(F.sum("a").alias("n_all"), F.sum("t").alias("n_target"))
+                # The last bit says whether the text is a target.
+                marked = np.sort(longest_grams(data, at).view(np.uint64) << np.uint64(1)
+                                 | np.repeat(chosen[row:row + len(at) - 1], np.diff(at)).astype(np.uint64))
+                first = np.flatnonzero(np.concatenate(([True], marked[1:] != marked[:-1]))[:len(marked)])
+                n = np.diff(np.append(first, len(marked)))
+                parts.append(((marked[first] >> np.uint64(1)).astype(np.int64), n, n * (marked[first] & np.uint64(1)).astype(np.int64)))
+                size += len(data)
+                if size >= CHUNK_BYTES:
+                    yield from rows()
+                    parts, size = [], 0
+        yield from rows()
+
+    rows = docs.select(text, target).mapInArrow(partial, "gram bigint, a bigint, t bigint")
+    return rows.groupBy("gram").agg(F.sum("a").alias("n_all"), F.sum("t").alias("n_target"))
 
 
 def fit(docs: DataFrame, text: str = "text", target: str = "target") -> str:
-    """Count both models over all of `docs` and store them as one file; returns its path."""
-    folder = shared_folder(docs.sparkSession, "ngrams")
+    """Count both models over all of `docs` and store them as a table; returns its path."""
+    path = shared_folder(docs.sparkSession, "ngrams")
+    count(docs, text, target).write.option("compression", "zstd").parquet(path)
+    return path
+
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # At most len(LENGTHS) * CELLS rows reach this task.
-        n = np.zeros((2, len(LENGTHS) * CELLS), np.int64)
+def losses(grams: np.ndarray, known: np.ndarray, counts: np.ndarray, totals: tuple[int, int]) -> np.ndarray:
+    """Bits of the last byte of each longest n-gram, by model and n-gram; counts[model] belong to the sorted n-grams `known`."""
+
+    def times(wanted: np.ndarray) -> np.ndarray:
+        if not len(known):
+            return np.zeros((2, len(wanted)))
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        return np.where(known[at] == wanted, counts[:, at], 0).astype(float)
+
+    every = np.array(totals, float)[:, None]
+    p = (times(shortened(grams, 1)) + TRUST / 256) / (every + TRUST)
+    before = grams >> DIGIT
+    for context, gram in STEPS:
+        seen = np.where(before > 0, times(shortened(before, context)), 0)
+        p = (np.minimum(times(shortened(grams, gram)), seen) + TRUST * p) / (seen + TRUST)
+    return -np.log2(p)
+
+
+def in_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(chunk, key, text), stored: neighbouring documents of about CHUNK_BYTES share a chunk."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.random.default_rng()
+        chunk, size = names.integers(1 << 62), 0
         for batch in batches:
-            n[:, batch.column(0).to_numpy()] = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-        path = f"{folder}/{np.random.default_rng().integers(1 << 62):x}.parquet"
-        with writer(path) as f:
-            pq.write_table(pa.table({"all": n[0], "target": n[1]}), f)
-        yield pa.RecordBatch.from_pydict({"path": [path]})
-
-    return count(docs, text, target).repartition(1).mapInArrow(gather, "path string").first()[0]
-
-
-@lru_cache(1)
-def models(path: str) -> np.ndarray:
-    """Counts as float32: model (all, target) by length by cell."""
-    with reader(path) as f:
-        table = pq.read_table(pa.BufferReader(f.read()))
-    return np.stack([table[c].to_numpy() for c in ("all", "target")]).astype(np.float32).reshape(2, len(LENGTHS), CELLS)
-
-
-def losses(data: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits per byte under the background and the target model, by model and byte."""
-    out = np.empty((2, len(data)), np.float32)
-    grams = [cells(data, at, length) for length in LENGTHS]
-    begins = at[:-1][np.diff(at) > 0]
-    for model in range(2):
-        every = counts[model, 0].sum()
-        p = (counts[model, 0][grams[0]] + TRUST / 256) / (every + TRUST)
-        for context, gram in ((0, 1), (2, 3)):
-            seen = np.empty(len(data), np.float32)
-            seen[1:] = counts[model, context][grams[context][:-1]]
-            seen[begins] = 0
-            p = (np.minimum(counts[model, gram][grams[gram]], seen) + TRUST * p) / (seen + TRUST)
-        out[model] = -np.log2(p)
-    return out
+            for row, data, at in text_groups(batch.column(1)):
+                part = batch.slice(row, len(at) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), chunk)), *part.columns], ["chunk", "key", "text"])
+                size += len(data)
+                if size >= CHUNK_BYTES:
+                    chunk, size = names.integers(1 << 62), 0
+
+    kinds = [docs.schema[c].dataType.simpleString() for c in (key, text)]
+    return stored(docs.select(key, text).mapInArrow(deal, "chunk bigint, key {}, text {}".format(*kinds)), "chunks")
 
 
 def entropy_difference(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -110,19 +139,47 @@ def entropy_difference(docs: DataFrame, path: str, key: str = "doc_id", text: st
 
     `path` is a fitted pair of models. A text without bytes has null bits and score.
     """
+    table = docs.sparkSession.read.parquet(path)
+    single = F.shiftright("gram", DIGIT * (LONGEST - 1)) == 301
+    totals = tuple(n or 0 for n in table.filter(single).agg(F.sum("n_all"), F.sum("n_target")).first())
+    chunks = in_chunks(docs, key, text)
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts = None, []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (grams,) in of_all_lengths(parts) if parts else ():
+                yield from pa.table({"chunk": np.full(len(grams), now), "gram": grams}).to_batches(100_000)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = models(path)
         for batch in batches:
+            names = batch.column(0).to_pylist()
+            cuts = [i for i in range(len(names)) if not i or names[i] != names[i - 1]]
+            for a, b in zip(cuts, [*cuts[1:], len(names)], strict=True):
+                if names[a] != now:
+                    yield from rows()
+                    now, parts = names[a], []
+                parts += [(np.unique(longest_grams(data, at)),) for _, data, at in text_groups(batch.column(1).slice(a, b - a))]
+        yield from rows()
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        grams = found["gram"].to_numpy()
+        order = np.argsort(grams)
+        known, counts = grams[order], np.stack([found[c].to_numpy()[order] for c in ("n_all", "n_target")])
+        out = []
+        for batch in texts.select(["key", "text"]).to_batches():
             for row, data, at in text_groups(batch.column(1)):
                 n = np.diff(at)
+                distinct, place = np.unique(longest_grams(data, at), return_inverse=True)
                 sums = np.zeros((2, len(data) + 1))
-                np.cumsum(losses(data, at, counts), axis=1, dtype=float, out=sums[:, 1:])
+                np.cumsum(losses(distinct, known, counts, totals)[:, place], axis=1, out=sums[:, 1:])
                 background, target = ((s[at[1:]] - s[at[:-1]]) / np.maximum(n, 1) for s in sums)
                 bits = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), pa.array(n), *bits],
-                                                 [key, "n_tokens", "target_bits", "background_bits", "score"])
+                out.append(pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), pa.array(n), *bits],
+                                                      [key, "n_tokens", "target_bits", "background_bits", "score"]))
+        return pa.Table.from_batches(out)
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(
+    # Two tasks may read parts of one chunk and want an n-gram twice; score takes either row.
+    found = chunks.select("chunk", "text").mapInArrow(wanted, "chunk bigint, gram bigint").join(table, "gram")
+    return chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         score, f"`{key}` {kind}, n_tokens bigint, target_bits double, background_bits double, score double")

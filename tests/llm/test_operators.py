@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerflow.llm import decontaminate, jaccard, licence_scan, mixing, quality_rules, repeats, token_shards, warc
+from ledgerflow.llm import decontaminate, entropy, jaccard, licence_scan, mixing, quality_rules, repeats, token_shards, warc
 from ledgerflow.llm.licence_notices import NOTICES
 from ledgerflow.llm.quality_net import QualityNet
 from ledgerflow.llm.wavelet import WaveletMatrix
@@ -144,6 +144,35 @@ def test_a_whole_licence_text_is_one_notice():
         assert templates.matches(words, 80) == [(name, 1.0, 0, len(words))]
 
 
+def test_losses_follow_from_exact_counts(spark):
+    r = random.Random(6)
+    texts = [bytes(r.choices(range(33, 127), k=n)).decode() + "the same end" for n in (3000, 900, 40)] + ["", None, "a", "é the same"]
+    docs = spark.createDataFrame([(i, t, i % 2 == 0) for i, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    last = lambda data, end, n: data[max(0, end - n):end].rjust(n, b"\0")
+    models = []
+    for step in (1, 2):
+        known = [t.encode() for t in texts[::step] if t]
+        models.append(Counter((n, last(t, i + 1, n)) for t in known for i in range(len(t)) for n in entropy.LENGTHS))
+    path = entropy.fit(docs)
+    assert spark.read.parquet(path).count() == len(models[0])
+
+    def bits(data, model):
+        total = 0
+        for i in range(len(data)):
+            p = (model[1, last(data, i + 1, 1)] + 4 / 256) / (sum(v for (n, _), v in model.items() if n == 1) + 4)
+            for context, gram in entropy.STEPS:
+                seen = model[context, last(data, i, context)] if i else 0
+                p = (min(model[gram, last(data, i + 1, gram)], seen) + 4 * p) / (seen + 4)
+            total -= np.log2(p)
+        return total / len(data)
+
+    got = {row.doc_id: row for row in entropy.entropy_difference(docs, path).collect()}
+    assert len(got) == len(texts) and got[3].score is None and got[4].score is None
+    for i in (2, 5, 6):
+        want = [bits(texts[i].encode(), m) for m in models]
+        assert [got[i].background_bits, got[i].target_bits] == pytest.approx(want)
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>a</p>", 2: None, 3: "<p>a</p>", 4: "", 5: "é\r\n\r\n"}
     pages = spark.createDataFrame([(k, None if k == 1 else "http://a/\n b", v) for k, v in html.items()], "page_id long, url string, html string")
