@@ -209,6 +209,11 @@ def _near(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with only the smallest key of each group of similar documents."""
-    groups = similar_groups(docs, key, text, size, percent)
-    return docs.join(groups.filter(F.col("component_id") == F.col(key)).select(key), key, "left_semi").select(*docs.columns)
+    """`docs` with only the smallest key of each group of similar documents, and each of its texts once.
+
+    Rows without a key are all kept: nothing tells which of them to prefer.
+    """
+    named = docs.filter(F.col(key).isNotNull())
+    groups = similar_groups(named, key, text, size, percent)
+    first = named.join(groups.filter(F.col("component_id") == F.col(key)).select(key), key, "left_semi").select(*docs.columns)
+    return first.dropDuplicates([key, text]).union(docs.filter(F.col(key).isNull()))

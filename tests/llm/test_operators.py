@@ -64,6 +64,12 @@ def test_groups_equal_all_pairs(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_first_of_each_group_keeps_rows_without_key_and_repeated_rows_once(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (None, "m n o p q r"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(tuple(r) for r in jaccard.first_of_each_group(docs).collect()) == Counter([rows[0], *rows[3:]])
+
+
 def test_repeats_equal_a_search_for_every_string(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
