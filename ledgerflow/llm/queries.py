@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
+    byte_pairs,
     decontaminate,
     entropy,
     jaccard,
@@ -78,3 +79,13 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its 200-byte strings that occur more than once."""
     return repeats.without_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by byte pairs, decode the ids again, and give the digests of both."""
+    definition = byte_pairs.rank_file()
+    tokens = byte_pairs.encoded(read_table(spark, folder, "documents"), definition)
+    return byte_pairs.decoded(tokens, definition).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("content", 256).alias("decoded_sha256"))
