@@ -14,7 +14,9 @@ from ledgerflow.llm import (
     mixing,
     quality_net,
     quality_rules,
+    ranked_search,
     repeats,
+    target_resampling,
     token_shards,
     warc,
 )
@@ -89,3 +91,14 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents with 20 words or more, drawn by their likeness to the benchmark texts."""
+    found = target_resampling.resampled(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
