@@ -117,6 +117,25 @@ def f101_report(marts: Marts, accounts: DataFrame, ledger: DataFrame, periods: l
     return f101_detail(marts, accounts, ledger, periods).select(*F101_COLUMNS)
 
 
+def turnover_by_day(turnover: DataFrame, accounts: DataFrame, ledger: DataFrame, periods: list[Period]) -> DataFrame:
+    """Rouble turnover per day, chapter and ledger account, with accounts placed as in the report of each period."""
+    scope = reduce(DataFrame.unionByName, [_tag(latest_version_in(accounts, p), p) for p in periods]).select(
+        "from_date", "to_date", "account_rk", ledger_prefix(F.col("account_number")).alias("ledger_account"),
+        is_rub(F.col("currency_code")).alias("is_rub"))
+    placed = scope.join(period_chapters(ledger, periods).select("from_date", "to_date", "ledger_account", "chapter"),
+                        ["from_date", "to_date", "ledger_account"])
+    # The period is part of the key, so that an account's days meet its one row of that period.
+    period = F.coalesce(*[F.when(F.col("on_date").between(lit_date(p.start), lit_date(p.end)), lit_date(p.start)) for p in periods])
+    rows = turnover.withColumn("from_date", period).join(placed, ["from_date", "account_rk"])
+    part = lambda value, rub: F.coalesce(F.sum(F.when(F.col("is_rub") == rub, F.col(value))), zero()).cast(MONEY)
+    sums = rows.groupBy("on_date", "chapter", "ledger_account").agg(*[
+        part(value, rub).alias(f"{name}_{kind}") for name, value in (("turn_deb", "debet_amount_rub"), ("turn_cre", "credit_amount_rub"))
+        for kind, rub in (("rub", True), ("val", False))])
+    total = lambda name: (F.col(f"{name}_rub") + F.col(f"{name}_val")).cast(MONEY).alias(f"{name}_total")
+    return sums.select("on_date", "chapter", "ledger_account", "turn_deb_rub", "turn_deb_val", total("turn_deb"),
+                       "turn_cre_rub", "turn_cre_val", total("turn_cre"))
+
+
 def ledger_rollup(detail: DataFrame) -> DataFrame:
     """Totals rolled up the chart: ledger account, first-order account, section, chapter, grand total."""
     measures = ["balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total"]

@@ -42,6 +42,12 @@ def materialized(spark: SparkSession, marts: M.Marts) -> M.Marts:
     return M.marts_from_days(settled(marts.days), marts.period)
 
 
+def turnover_by_ledger_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rouble turnover per ledger account and chapter over the quarter, as the monthly reports place accounts."""
+    return F101.turnover_by_day(quarter_marts(spark, folder).turnover, current_table(spark, folder, "md_account_d"),
+                                current_table(spark, folder, "md_ledger_account_s"), QUARTER.months())
+
+
 def f101_report(spark: SparkSession, folder: str) -> DataFrame:
     """Form 101 for January 2018."""
     return form101(spark, folder, [JANUARY])

@@ -9,6 +9,7 @@ from ledgerflow.functions.dates import lit_date
 from ledgerflow.functions.text import ledger_prefix
 from ledgerflow.operators import legs as L
 from ledgerflow.operators import marts as M
+from ledgerflow.operators import statements as S
 from ledgerflow.operators import versions as V
 from ledgerflow.params import QUARTER, Period
 from ledgerflow.sources.tables import current_table, read_table
@@ -44,6 +45,12 @@ def account_balance_mart(spark: SparkSession, folder: str) -> DataFrame:
     return quarter_marts(spark, folder).balance
 
 
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's postings of the quarter in order, each with its counterparty and the balance after it."""
+    opening = M.opening_positions(current_table(spark, folder, "ft_balance_f"), QUARTER).select("account_rk", "open_amt")
+    return S.account_statements(read_table(spark, folder, "ft_posting_f"), current_table(spark, folder, "md_account_d"), opening, QUARTER)
+
+
 def opening_balance_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded 2017-12-31 balances with rouble values: the first day of the balance mart."""
     return M.opening_balance_seed(
