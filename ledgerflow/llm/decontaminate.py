@@ -16,16 +16,16 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 ITEM_BLOCK = 20_000
 PIECES_IN_BLOCK = 4
-UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 
 
 def lower(text: str) -> str:
-    """`text` in lower case, with every character in its place."""
+    """`text` in lower case, with every character in its place; one that would become several stays."""
     low = text.lower()
-    return low if len(low) == len(text) else text.translate(UPPER_TO_LOWER)
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
 class Pattern:
@@ -102,6 +102,14 @@ class Items:
         return best
 
 
+def item_blocks(items: DataFrame, item_key: str, item_text: str) -> Iterator[list[tuple]]:
+    """The items that have a text, in blocks of about ITEM_BLOCK; at least one block."""
+    items = items.select(item_key, item_text).filter(F.length(item_text) > 0)
+    blocks = -(-items.count() // ITEM_BLOCK) or 1
+    for b in range(blocks):
+        yield [tuple(r) for r in items.filter(F.pmod(F.xxhash64(item_key, item_text), F.lit(blocks)) == b).collect()]
+
+
 def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                  item_text: str = "text", percent: int = 10) -> DataFrame:
     """One row per document and test item that it contains: `key`, `item_key`, edits, start and end.
@@ -112,12 +120,9 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     each in one pass over the documents, so their number has no bound.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, key), (items, item_key)))
-    items = items.select(item_key, item_text).filter(F.length(item_text) > 0)
-    blocks = -(-items.count() // ITEM_BLOCK) or 1
     schema = f"`{key}` {kind}, `{item_key}` {item_kind}, edits bigint, start bigint, end bigint"
-    out = None
-    for b in range(blocks):
-        block = [tuple(r) for r in items.filter(F.pmod(F.xxhash64(item_key, item_text), F.lit(blocks)) == b).collect()]
+    item_type, out = to_arrow_type(items.schema[item_key].dataType), None
+    for block in item_blocks(items, item_key, item_text):
 
         def search(batches: Iterator[pa.RecordBatch], block: list[tuple] = block) -> Iterator[pa.RecordBatch]:
             known = Items(block, percent)
@@ -128,7 +133,7 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
                         rows += [(i, number, *found) for number, found in known.matches(t.as_py()).items()]
                 if rows:
                     at, numbers, *rest = zip(*rows, strict=True)
-                    names = pa.array([block[n][0] for n in numbers])
+                    names = pa.array([block[n][0] for n in numbers], item_type)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), names, *map(pa.array, rest)],
                                                      [key, item_key, "edits", "start", "end"])
 
@@ -137,6 +142,16 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     return out
 
 
-def without_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that contain no test item."""
-    return docs.join(contaminated(docs, items, key, **options).select(key).distinct(), key, "left_anti").select(*docs.columns)
+def without_items(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
+                  percent: int = 10) -> DataFrame:
+    """The rows of `docs` whose text contains no test item, each judged by its own text, whatever its key."""
+    for block in item_blocks(items, item_key, item_text):
+
+        def clean(batches: Iterator[pa.RecordBatch], block: list[tuple] = block) -> Iterator[pa.RecordBatch]:
+            known = Items(block, percent)
+            for batch in batches:
+                texts = batch.column(batch.schema.get_field_index(text))
+                yield batch.filter(pa.array([not (block and t.is_valid and known.matches(t.as_py())) for t in texts], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs

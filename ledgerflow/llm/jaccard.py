@@ -43,7 +43,8 @@ def bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     for band in (own, own + 1):
         largest = math.floor(ratio ** (band + 1) + 1e-6)
         differ = 2 * largest * (100 - percent) // (100 + percent)
-        found.append((band, differ, differ + 3 + differ // 16))
+        # So many chunks that more than may differ are filled: empty ones would bring unrelated long texts together.
+        found.append((band, differ, differ + 3 + differ // 8))
     return found
 
 

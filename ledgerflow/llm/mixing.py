@@ -56,13 +56,14 @@ def targets(sources: DataFrame, most: int = MOST_COPIES) -> DataFrame:
 
 
 def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), key: str = "doc_id", text: str = "text",
-            source: str = "source") -> DataFrame:
+            source: str = "source", beside: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: `key`, size, source_size, target and taken, and `copies`, how often it is taken whole.
 
     taken is copies times size. Documents without words are never taken. Each
-    source's words come within half a document of its target.
+    source's words come within half a document of its target. Rows with equal or
+    null keys share their random rank. `beside` are columns to keep.
     """
-    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), n_words(F.col(text)).alias("size")))
+    sized = stored(docs.select(*beside, F.col(key).alias("key"), F.col(source).alias("source"), n_words(F.col(text)).alias("size")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("size").alias("largest"))
     goals = stored(targets(cyclic_weights(totals, weights)))
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
@@ -79,7 +80,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), key: str = "d
     drawn = F.coalesce(F.col("rank") < F.col("cut"), F.lit(False)).cast("long")
     rows = rows.withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + drawn).otherwise(0))
     return rows.select(F.col("key").alias(key), "size", "source_size", "target",
-                       (F.col("copies") * F.col("size")).alias("taken"), "copies")
+                       (F.col("copies") * F.col("size")).alias("taken"), "copies", *beside)
 
 
 def _cuts(rows: DataFrame) -> DataFrame:
@@ -115,7 +116,11 @@ def _cuts(rows: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), key: str = "doc_id", text: str = "text",
           source: str = "source") -> DataFrame:
-    """`docs` with every document as often as the mixture takes it."""
-    copies = mixture(docs, weights, key, text, source).filter("copies > 0").select(F.col(key).alias("_key"), F.col("copies").alias("_copies"))
-    out = docs.join(copies, F.col(key).eqNullSafe(F.col("_key")))
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+    """`docs` with every row as often as the mixture takes it.
+
+    Rows are told apart by a number of their own, so keys may repeat or be missing.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    copies = mixture(numbered, weights, key, text, source, ("_row",)).filter("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return numbered.join(copies, "_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)

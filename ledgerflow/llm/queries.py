@@ -73,8 +73,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-entropy difference of every document, with the documents labelled good as the target."""
-    docs = read_table(spark, folder, "documents")
-    good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
     return entropy.entropy_difference(docs, entropy.fit(docs.join(good, "doc_id", "left")))
 
 

@@ -103,10 +103,14 @@ class Encoder:
         data = ids.tobytes()
         return [data[a:b] for a, b in itertools.pairwise(cuts.tolist())]
 
+    def forget(self) -> None:
+        """Free the memory of the pieces known so far."""
+        self.known, self.after = {"": b""}, {}
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Where blanks stand next to other white space, the text is split into pieces first."""
         if len(self.known) + len(self.after) > KNOWN_PIECES:
-            self.known, self.after = {"": b""}, {}
+            self.forget()
         out: list[bytes] = [b""] * len(texts)
         plain = []
         for i, text in enumerate(texts):
@@ -125,7 +129,7 @@ class Encoder:
 
 @lru_cache(1)
 def encoder(definition: str) -> Encoder:
-    """The encoder of a worker, which keeps the pieces it knows from task to task."""
+    """The encoder of a worker, which keeps the vocabulary from task to task."""
     return Encoder(definition)
 
 
@@ -185,6 +189,8 @@ def write_tokens(docs: DataFrame, definition: str, folder: str, key: str = "doc_
                     keys, parts, ends, size = [], [], [], 0
         if keys:
             yield flush()
+        # The worker goes on with other tasks, which need the memory.
+        encode.forget()
 
     schema = pa.schema([("path", pa.string()), ("first", pa.int64()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
     rows = docs.select(F.col(key).cast("long"), F.col(text)).repartitionByRange(key).sortWithinPartitions(key)

@@ -92,7 +92,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Write one record per page below `folder`; returns the paths of the files.
 
     Of pages with equal payloads of at least `least` bytes, that with the smallest
-    `key` is stored and the others revisit it. A null html has an empty payload.
+    `key` is stored and the others revisit it. A null html has an empty payload. Repeated
+    rows are records of their own, stored in full; a page without a key is named by nothing.
     A task that runs again writes new files; only returned paths count.
     """
 
@@ -103,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 if file is None:
                     path, size = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
                     file = writer(path)
-                data = record(page, address, payload, None if first == page else first, date)
+                data = record("" if page is None else page, address, payload, None if first == page else first, date)
                 file.write(data)
                 size += len(data)
                 if size >= FILE_BYTES:
@@ -126,7 +127,7 @@ def read_archives(paths: DataFrame, key: str = "page_id", kind: str = "bigint")
     """One row per record: `key`, payload_bytes, payload_digest, record_type and refers_to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = lambda field: field and field[len("<urn:page:"):-1]
+        name = lambda field: field and (field[len("<urn:page:"):-1] or None)
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 with reader(path) as stream:
