@@ -55,7 +55,7 @@ def money_legs(postings: DataFrame, *beside: str) -> DataFrame:
 
 
 def daily_turnover(postings: DataFrame, *beside: str) -> DataFrame:
-    """Debit and credit totals per (on_date, account_rk) and the columns `beside` over the given postings.
+    """Debit and credit totals and the number of legs per (on_date, account_rk) and the columns `beside`.
 
     The aggregate runs partially on the map side, so an account that takes a
     large share of all postings reaches the shuffle as one row per partition
@@ -67,5 +67,6 @@ def daily_turnover(postings: DataFrame, *beside: str) -> DataFrame:
         .agg(
             F.sum("debet").cast(MONEY).alias("debet_amount"),
             F.sum("credit").cast(MONEY).alias("credit_amount"),
+            F.count(F.lit(1)).alias("n_legs"),
         )
     )

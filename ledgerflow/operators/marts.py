@@ -107,7 +107,7 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
         F.lit(None).cast("struct<data_actual_date:date,account_number:string,char_type:string,"
                          "currency_rk:bigint,currency_code:string>").alias("v"),
         "debet_amount", "credit_amount",
-        F.lit(1).alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"), F.lit(None).cast(MONEY).alias("open_rub"),
+        F.col("n_legs").alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"), F.lit(None).cast(MONEY).alias("open_rub"),
     )
     cal = account_day_calendar(accounts, period).select(
         "account_rk", "on_date",
@@ -185,6 +185,12 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     return marts_from_days(d, period)
 
 
+def stored_columns(days: DataFrame) -> DataFrame:
+    """What `marts_from_days` needs of a per-(account, day) frame, small enough to store."""
+    mark = lambda name: F.when(F.col(name).isNotNull(), True).alias(name)
+    return days.select(*dict.fromkeys([*TURNOVER_COLUMNS, *BALANCE_COLUMNS]), mark("v"), mark("v0"), "n_turn", "open_total", "open_rub")
+
+
 def marts_from_days(d: DataFrame, period: Period) -> Marts:
     """The marts of `period` from a per-(account, day) frame built by `build_marts`."""
     p0, p1 = lit_date(period.start), lit_date(period.end)

@@ -49,3 +49,4 @@ def _as_date(v: str | dt.date) -> dt.date:
 QUARTER = Period.of("2018-01-01", "2018-03-31")
 JANUARY = Period.of("2018-01-01", "2018-01-31")
 FEBRUARY = Period.of("2018-02-01", "2018-02-28")
+MARCH = Period.of("2018-03-01", "2018-03-31")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import validate as VAL
+from ledgerflow.plans.load_jobs import load_files
 from ledgerflow.plans.workspace import new_warehouse
 from ledgerflow.sources import landing as LND
 from ledgerflow.sources.tables import read_table
@@ -19,9 +20,10 @@ def route_files(spark: SparkSession, folder: str) -> DataFrame:
     """Target table of each landing file from its name; files naming no table get null and are logged."""
     info = LND.file_info(_landing(spark, folder))
     _, log = new_warehouse(spark, "route")
-    for r in info.filter(F.col("target_table").isNull()).select("file_name").collect():
-        log.warning(f"skipped file {r[0]}: its name matches no table")
-    log.flush()
+    none = F.lit(None).cast("long")
+    log.close_files(info.filter(F.col("target_table").isNull()).select(
+        "file_name", F.lit("skipped").alias("status"), "target_table", "encoding", "fingerprint",
+        none.alias("rows_read"), none.alias("rows_loaded"), none.alias("rows_rejected")))
     return info.select("file_name", "target_table", "n_lines", "arrived_at")
 
 
@@ -29,8 +31,8 @@ def detect_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Each landing file's encoding (UTF-8 or the ISO-8859-1 fallback), BOM and CRLF flags; fallbacks are logged."""
     info = LND.file_info(_landing(spark, folder))
     _, log = new_warehouse(spark, "encoding")
-    for r in info.filter(F.col("encoding") != LND.UTF8).select("file_name", "n_invalid_lines").collect():
-        log.warning(f"file {r[0]}: {r[1]} line(s) not valid UTF-8, read as ISO-8859-1")
+    n = info.filter(F.col("encoding") != LND.UTF8).count()
+    log.warning(f"{n} file(s) are not valid UTF-8 and are read as ISO-8859-1")
     log.flush()
     return info.select("file_name", "encoding", "has_bom", "crlf", "n_invalid_lines")
 
@@ -71,10 +73,11 @@ def width_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad line of every routed file with each reason it fails, stored in the quarantine table."""
-    wh, log = new_warehouse(spark, "quarantine")
-    wh.write("quarantine", VAL.quarantine_rows(_landing(spark, folder)))
-    out = wh.read("quarantine")
-    log.info(f"quarantine: {out.select('file_name', 'line_no').distinct().count()} line(s) set aside")
-    log.flush()
-    return out
+    """Load the landing files; returns every line set aside with each reason it fails."""
+    wh, log = new_warehouse(spark, "quarantine", folder)
+    load_files(wh, log, _landing(spark, folder))
+    with log.step("set aside report lines"):
+        reports = _landing(spark, folder).filter(LND.route(F.col("file_name")) == "dm_f101_round_f")
+        rows = VAL.quarantine_rows(reports)
+        wh.replace_files("quarantine", rows.withColumn("target_table", F.lit("dm_f101_round_f")), reports.select("file_name").distinct(), "file_name")
+    return wh.read("quarantine").select("file_name", "line_no", "column_name", "reason").distinct()

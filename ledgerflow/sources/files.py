@@ -14,6 +14,8 @@ file's BOM flag cannot be reported from them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,3 +43,25 @@ def landing_from_files(spark: SparkSession, path: str, glob: str | None = None)
     j = lines.join(b, ["file_name", "block"])
     line_no = (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).cast("int")
     return j.select("file_name", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"), line_no.alias("line_no"), "raw")
+
+
+def write_one_file(lines: DataFrame, path: str, header: str) -> None:
+    """Write a frame of one text column as a single file at `path`, after a header line.
+
+    Tasks write their parts side by side; the parts are then joined as bytes.
+    """
+    spark = lines.sparkSession
+    parts = f"{path}.parts-{uuid.uuid4().hex}"
+    lines.write.text(parts)
+    hadoop = spark._jvm.org.apache.hadoop
+    place = hadoop.fs.Path(parts)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = files.create(hadoop.fs.Path(path), True)
+    try:
+        out.write(bytearray(f"{header}\n".encode()))
+        for part in sorted(str(f.getPath()) for f in files.listStatus(place) if f.getPath().getName().startswith("part-")):
+            source = files.open(hadoop.fs.Path(part))
+            hadoop.io.IOUtils.copyBytes(source, out, 1 << 16, False)
+            source.close()
+    finally:
+        out.close()

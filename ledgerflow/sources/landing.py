@@ -53,13 +53,15 @@ def file_info(lines: DataFrame, tables=ROUTABLE_TABLES) -> DataFrame:
         F.count_if(~_valid_utf8(F.col("raw"))).alias("n_invalid_lines"),
         F.bool_or((F.col("line_no") == 1) & bom).alias("has_bom"),
         F.bool_or(cr).alias("crlf"),
+        # The same for the same content, whatever the file's time.
+        F.bit_xor(F.xxhash64("line_no", "raw")).alias("fingerprint"),
     )
     enc = F.when(F.col("n_invalid_lines") == 0, F.lit(UTF8)).otherwise(F.lit(LATIN1))
     # One small row per file, read by several steps (size check, join, summary).
     return settled(g.select(
         "file_name", route(F.col("file_name"), tables).alias("target_table"), "n_lines", "arrived_at",
         enc.alias("encoding"), F.coalesce(F.col("has_bom"), F.lit(False)).alias("has_bom"),
-        F.coalesce(F.col("crlf"), F.lit(False)).alias("crlf"), "n_invalid_lines",
+        F.coalesce(F.col("crlf"), F.lit(False)).alias("crlf"), "n_invalid_lines", "fingerprint",
     ))
 
 

@@ -1,354 +1,256 @@
-"""A folder of versioned Parquet tables with atomic publication, and the audit log.
-
-Each write of a table goes to a new version folder under `<root>/<table>/`;
-the version becomes visible only when a numbered commit file naming it is
-moved to `<root>/<table>/_commits/`. Moving that file is the single
-atomic step, so readers never see a half-written table, a failed write
-leaves the previous version in place, and a table can be rewritten from a
-DataFrame that reads its current version. Old versions are kept: nothing is
-deleted. A table's first version may name an existing Parquet path, which is
-how detail extracts are registered without copying them.
-
-File-system calls go through Hadoop's FileSystem API, so the same code runs
-on local disks, HDFS or object stores.
+"""Stored tables as partitioned Parquet folders, and the audit log.
+
+Marts are partitioned by day, reports by period, and keyed tables by a hash bucket
+of their key. Tables that grow by loads get new partitions with each load, so loads
+that overlap don't meet. Every write is a dynamic partition overwrite: all files
+are complete before the first one replaces an old partition, only partitions with
+new rows are touched, and a job may read what it replaces. A partition that loses
+all its rows gets one marked as a gap, which reading skips.
+
+Loads that merge rows into the same bucket of a keyed table must not overlap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import time
-import uuid
+import itertools
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-COMMITS = "_commits"
+from ledgerflow.contracts import DETAIL_TABLES, DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, DM_F101_ROUND_F
+from ledgerflow.functions.text import posting_file_date
+from ledgerflow.operators.merge import merged
+from ledgerflow.sources.tables import bounded_broadcast, current_rows, table_path
 
+BUCKETS = 32
+GAP = "_gap"
+FILE_ROWS = 200_000
 
-class ConcurrentWrite(RuntimeError):
-    """Another writer published a version after the one that a change was based on."""
+# An id is the number of a reserved range, a task's place in it and the row's place in the task.
+RANGE_TASKS, TASK_ROWS = 1 << 10, 1 << 28
 
 
-class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark._jsc.hadoopConfiguration()
-
-    # -- file system -----------------------------------------------------
-    def _fs(self, path: str):
-        p = self._Path(path)
-        return p, p.getFileSystem(self._conf)
-
-    def _exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
-        return bool(fs.exists(p))
-
-    def _list(self, path: str) -> list[str]:
-        p, fs = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-    def _create(self, path: str, text: str) -> None:
-        """Publish a complete file under a name that must not exist yet.
-
-        The text is written under another name first, so a reader sees all of
-        it or nothing. Raises `ConcurrentWrite` if another writer got there first.
-        """
-        p, fs = self._fs(path)
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        draft = self._Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        out = fs.create(draft, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        kind = getattr(hadoop, "Options$Rename")
-        never_overwrite = self.spark.sparkContext._gateway.new_array(kind, 1)
-        never_overwrite[0] = kind.NONE
-        try:
-            hadoop.FileContext.getFileContext(fs.getUri(), self._conf).rename(
-                fs.makeQualified(draft), fs.makeQualified(p), never_overwrite)
-        except Py4JJavaError as e:
-            fs.delete(draft, False)
-            if fs.exists(p):
-                raise ConcurrentWrite(f"{path} was published by another writer") from e
-            raise
+def _bucket(*key: str) -> Callable[[], Column]:
+    return lambda: F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
 
-    def _read_text(self, path: str) -> str:
-        p, fs = self._fs(path)
-        stream = fs.open(p)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
 
-    # -- versions --------------------------------------------------------
-    def table_dir(self, table: str) -> str:
-        return f"{self.root}/{table}"
+def _period() -> Column:
+    return F.concat_ws("_", "from_date", "to_date")
+
+
+# The partition column of each table, and how it is derived where it isn't one of the table's own.
+PARTITIONS: dict[str, tuple[str, Callable[[], Column] | None]] = {
+    "md_account_d": ("bucket", _bucket("account_rk")),
+    "ft_balance_f": ("bucket", _bucket("account_rk")),
+    "stream_latest_balance": ("bucket", _bucket("account_rk")),
+    "dm_account_turnover_f": ("on_date", None),
+    "dm_account_balance_f": ("on_date", None),
+    "dm_account_balance_daily": ("on_date", None),
+    "dm_f101_round_f": ("period", _period),
+    "f101_snapshot": ("period", _period),
+    "posting_totals": ("batch", None),
+    "posting_files": ("batch", None),
+}
+ONE_PARTITION = ("bucket", lambda: F.lit(0))
+# Tables that grow: what the name of a load's partitions begins with.
+GROWING: dict[str, Callable[[], Column]] = {
+    "ft_posting_f": lambda: F.coalesce(posting_file_date(F.col("src_file")).cast("string"), F.lit("undated")),
+    "quarantine": lambda: F.lit("load"),
+    "changed_accounts": lambda: F.lit("load"),
+    "etl_log": lambda: F.lit("load"),
+}
+DECLARED = {**DETAIL_TABLES, **{t.name: t for t in (DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, DM_F101_ROUND_F)}}
+LINEAGE_COLUMNS = ", src_file string, src_line int, loaded_at timestamp_ntz"
+
+
+def _among(name: str, values: Collection) -> Column:
+    """Whether column `name` has one of `values`, null included."""
+    found = F.coalesce(F.col(name).isin([v for v in values if v is not None]), F.lit(False))
+    return found | F.col(name).isNull() if None in values else found
+
+
+class Warehouse:
+    """The tables below `root`.
 
-    def _commit_names(self, table: str) -> list[str]:
-        return [n for n in self._list(f"{self.table_dir(table)}/{COMMITS}") if n.endswith(".json")]
+    One that was never changed here is read from `given`, a folder of Parquet
+    tables. Without such a folder the detail tables begin empty.
+    """
 
-    def version(self, table: str) -> int:
-        names = self._commit_names(table)
-        return int(names[-1].split(".")[0]) if names else 0
+    def __init__(self, spark: SparkSession, root: str, given: str | None = None):
+        self.spark, self.root, self.given = spark, root.rstrip("/"), given
 
-    def current_paths(self, table: str) -> list[str] | None:
-        names = self._commit_names(table)
-        if not names:
-            return None
-        meta = json.loads(self._read_text(f"{self.table_dir(table)}/{COMMITS}/{names[-1]}"))
-        return list(meta["paths"])
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
-        return bool(self._commit_names(table))
+    def _file_system(self, path: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def meta(self, table: str) -> dict:
-        """The metadata of the table's current commit ({} when it has none)."""
-        names = self._commit_names(table)
-        if not names:
-            return {}
-        return json.loads(self._read_text(f"{self.table_dir(table)}/{COMMITS}/{names[-1]}"))
+    def stored(self, table: str) -> bool:
+        """Whether anything was written to `table` here."""
+        path, files = self._file_system(self.path(table))
+        return bool(files.exists(path)) and any(f.getPath().getName()[0] not in "._" for f in files.listStatus(path))
 
-    def write_dir(self, table: str, df: DataFrame, prefix: str = "v") -> str:
-        """Write `df` to a new data folder of `table` without publishing it."""
-        data = f"{self.table_dir(table)}/{prefix}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(data)
-        return data
+    def _layout(self, table: str) -> tuple[str, Callable[[], Column] | None]:
+        if table in GROWING:
+            return "part", lambda: F.concat_ws("_", GROWING[table](), F.lit(self.reserve(f"{table}_parts")))
+        return PARTITIONS.get(table, ONE_PARTITION)
 
-    def commit(self, table: str, paths: list[str], **meta) -> int:
-        """Publish `paths` (folders written by `write_dir`) as the next version, with metadata."""
-        return self._commit(table, paths, **meta)
+    def partitions(self, table: str) -> DataFrame:
+        """The stored rows with their partition column."""
+        return self.spark.read.parquet(self.path(table)).filter(F.col(GAP).isNull()).drop(GAP)
 
     def read(self, table: str) -> DataFrame:
-        paths = self.current_paths(table)
-        if paths is None:
-            raise KeyError(f"table {table} has no committed version under {self.root}")
-        return self.spark.read.parquet(*paths)
-
-    def _commit(self, table: str, paths: list[str], after: int | None = None, **meta) -> int:
-        """Publish `paths` as the version that follows `after`, the one they were made from (by default the current one)."""
-        v = (self.version(table) if after is None else after) + 1
-        body = json.dumps({"paths": paths, "committed_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(), **meta})
-        self._create(f"{self.table_dir(table)}/{COMMITS}/{v:020d}.json", body)
-        return v
-
-    def _new_dir(self, table: str) -> str:
-        return f"{self.table_dir(table)}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-
-    def _write_dir(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        data = self._new_dir(table)
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(data)
-        return data
-
-    def register(self, table: str, path: str) -> int:
-        """Publish an existing Parquet path as the table's next version, without copying it."""
-        return self._commit(table, [path], registered=True)
-
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None, after: int | None = None) -> int:
-        """Write `df` as a new version of `table` and publish it atomically; returns the version.
-
-        With `after`, the version that `df` was made from, the write fails with
-        `ConcurrentWrite` if another version has followed it.
+        """The rows of `table`, declared columns first."""
+        if self.stored(table):
+            name, derived = self._layout(table)
+            rows = self.partitions(table).drop(name) if derived else self.partitions(table)
+            first = [c for c in DECLARED[table].names if c in rows.columns] if table in DECLARED else []
+            return rows.select(*first, *[c for c in rows.columns if c not in first])
+        if self.given is not None:
+            return self.spark.read.parquet(table_path(self.given, table))
+        if table in DETAIL_TABLES:
+            return self.spark.createDataFrame([], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DETAIL_TABLES[table].schema) + LINEAGE_COLUMNS)
+        raise KeyError(f"nothing is stored as {table} below {self.root}")
+
+    def save(self, table: str, rows: DataFrame, balanced: bool = True) -> None:
+        """Write the partitions that `rows` fall into: new ones for a table that grows, else in place of the old."""
+        name, derived = self._layout(table)
+        if derived and name not in rows.columns:
+            rows = rows.withColumn(name, derived())
+        if GAP not in rows.columns:
+            rows = rows.withColumn(GAP, F.lit(None).cast("boolean"))
+        if not self.stored(table):
+            # A table that never had a row can be read, too.
+            rows = rows.unionByName(self.spark.createDataFrame([(True,)], f"{GAP} boolean"), allowMissingColumns=True)
+        # Few files a partition, and large partitions over many tasks.
+        rows = rows.hint("rebalance", name) if balanced else rows
+        rows.write.partitionBy(name).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+
+    def replace(self, table: str, rows: DataFrame, partitions: Collection = ()) -> None:
+        """Put `rows` in place of all partitions that they fall into, and of `partitions`, with or without rows."""
+        name, derived = self._layout(table)
+        if partitions:
+            kept = rows if derived is None or name in rows.columns else rows.withColumn(name, derived())
+            kind = kept.schema[name].dataType
+            gaps = self.spark.createDataFrame([(p, True) for p in partitions], f"`{name}` {kind.simpleString()}, {GAP} boolean")
+            rows = kept.withColumn(GAP, F.lit(None).cast("boolean")).unionByName(gaps, allowMissingColumns=True)
+        self.save(table, rows)
+
+    def replace_all(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table; they may be read from it."""
+        name, _ = self._layout(table)
+        old = [r[0] for r in self.partitions(table).select(name).distinct().collect()] if self.stored(table) else []
+        self.replace(table, rows, old)
+
+    def merge(self, table: str, batch: DataFrame, key: list[str]) -> dict[str, int]:
+        """Insert or update rows by `key`, writing only the partitions that hold a row of `batch`.
+
+        `batch` has one row per key and all stored columns, and a key always falls
+        into the same partition. Returns how many rows were inserted and updated,
+        counted while they are written.
         """
-        return self._commit(table, [self._write_dir(table, df, partition_by)], after)
+        name, derived = self._layout(table)
+        batch = batch.withColumn(name, derived()) if derived else batch
+        if self.stored(table):
+            old = self.partitions(table).filter(_among(name, [r[0] for r in batch.select(name).distinct().collect()]))
+        elif table in DETAIL_TABLES:
+            old = current_rows(self.read(table), key, keep_lineage=True).withColumn(name, derived())
+        else:
+            old = batch.limit(0)
+        counts = Observation()
+        rows = merged(old, batch.select(*old.columns), key).observe(
+            counts, F.count_if(F.expr("in_batch and not in_target")).alias("inserted"), F.count_if(F.expr("in_batch and in_target")).alias("updated"))
+        self.save(table, rows.drop("in_batch", "in_target"))
+        return counts.get
 
-    def append(self, table: str, df: DataFrame, replace_column: str | None = None,
-               replace_values: list | None = None) -> int:
-        """Add `df` to `table`, first dropping rows whose `replace_column` is in `replace_values`.
+    def change(self, table: str, hit: Column, to: dict[str, Column] | None = None) -> int:
+        """Set columns of the rows that match `hit`, or delete these rows; returns how many there were.
 
-        Only the data paths that hold such rows are rewritten; every other
-        path of the current version is carried over as it is, so the cost is
-        that of the batch, not of the table. If another writer publishes in the
-        meantime, the batch is added to that writer's version.
+        Only partitions that hold a match are written.
         """
-        new = self._write_dir(table, df)
-        while True:
-            base = self.version(table)
-            paths = self.current_paths(table) or []
-            if replace_column and replace_values:
-                paths = self._without(table, paths, F.col(replace_column).isin(list(replace_values)))
-            try:
-                return self._commit(table, [*paths, new], base)
-            except ConcurrentWrite:
-                continue
-
-    def _without(self, table: str, paths: list[str], cond) -> list[str]:
-        """`paths` without the rows matching `cond`; only paths that hold any are rewritten."""
-        hit = F.coalesce(cond, F.lit(False))
-        keep = []
-        for p in paths:
-            old = self.spark.read.parquet(p)
-            keep.append(p if old.filter(hit).isEmpty() else self._write_dir(table, old.filter(~hit)))
-        return keep
-
-    def replace_slice(self, table: str, df: DataFrame, column: str, values_or_range) -> int:
-        """Replace every row whose `column` falls in a slice, even where `df` has no rows for it.
-
-        `values_or_range` is a (first, last) pair for an inclusive range or a
-        list of values. Each data path records the range of `column` it can
-        hold, so a path wholly inside the slice is dropped, a path outside it
-        is kept as it is, and only paths that straddle the slice are rewritten
-        without its rows. The cost is that of the slice, not of the table.
-        """
-        if isinstance(values_or_range, tuple):
-            lo, hi = values_or_range
-        else:
-            vals = sorted(values_or_range)
-            lo, hi = vals[0], vals[-1]
-            if len(vals) != len(set(vals)) or not _contiguous(vals):
-                return self._replace_values(table, df, column, vals)
-        in_slice = F.col(column).between(F.lit(lo), F.lit(hi))
-        base = self.version(table)
-        meta = self.meta(table)
-        bounds = {p: tuple(b) for p, b in meta.get("bounds", {}).items()}
-        keep, keep_bounds = [], {}
-        for p in meta.get("paths", []):
-            b = bounds.get(p)
-            if b is not None and str(lo) <= b[0] and b[1] <= str(hi):
-                continue
-            if b is not None and (b[1] < str(lo) or b[0] > str(hi)):
-                keep.append(p)
-                keep_bounds[p] = list(b)
-                continue
-            old = self.spark.read.parquet(p)
-            if b is None and old.filter(in_slice).limit(1).count() == 0:
-                keep.append(p)
-                continue
-            p = self._write_dir(table, old.filter(~in_slice | F.col(column).isNull()))
-            keep.append(p)
-            if b is not None:
-                keep_bounds[p] = list(b)
-        new = self._write_dir(table, df.filter(in_slice))
-        keep_bounds[new] = [str(lo), str(hi)]
-        paths = keep + [new]
-        if len(paths) > self.COMPACT_AFTER:
-            return self._compact(table, paths, column, base)
-        return self._commit(table, paths, base, bounds=keep_bounds)
-
-    # A table whose version spans more data paths than this is rewritten as one.
-    COMPACT_AFTER = 32
-
-    def _compact(self, table: str, paths: list[str], column: str, after: int) -> int:
-        """Rewrite the version as one data path per calendar month of `column`, each with month bounds.
-
-        Month paths keep later slice replacements local: a slice rewrites
-        only the months it straddles.
+        name, derived = self._layout(table)
+        self.keep(table)
+        hit = F.coalesce(hit, F.lit(False))
+        matching = {r[0]: r[1] for r in self.partitions(table).filter(hit).groupBy(name).count().collect()}
+        if matching:
+            rows = self.partitions(table).filter(_among(name, matching))
+            rows = rows.filter(~hit) if to is None else rows.withColumns({c: F.when(hit, value).otherwise(F.col(c)) for c, value in to.items()})
+            self.replace(table, rows, matching)
+        return sum(matching.values())
+
+    def keep(self, table: str) -> None:
+        """Store `table` here, if it is still read from the given folder."""
+        if not self.stored(table) and self.given is not None:
+            self.save(table, self.read(table))
+
+    def keep_numbered(self, table: str, *spread: Column) -> None:
+        """As `keep`, with an `id` for every row."""
+        if not self.stored(table) and self.given is not None:
+            self.save(table, self.numbered(table, self.read(table), *spread), balanced=False)
+
+    def replace_files(self, table: str, rows: DataFrame, files: DataFrame, column: str) -> None:
+        """Add `rows`, in place of all stored rows whose `column` names one of `files`, a frame of that column.
+
+        When it ends between the two steps, doing it again repairs the table.
         """
-        data = self._new_dir(table)
-        month = F.date_format(F.col(column), "yyyy-MM")
-        df = self.spark.read.parquet(*paths)
-        df.withColumn("_month", month).write.mode("errorifexists").partitionBy("_month").parquet(data)
-        months = [r[0] for r in self.spark.read.parquet(data).select("_month").distinct().collect()]
-        new_paths, new_bounds = [], {}
-        for m in sorted(x for x in months if x is not None):
-            p = f"{data}/_month={m}"
-            first = dt.date.fromisoformat(f"{m}-01")
-            last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
-            new_paths.append(p)
-            new_bounds[p] = [first.isoformat(), last.isoformat()]
-        if None in months:
-            new_paths.append(f"{data}/_month=__HIVE_DEFAULT_PARTITION__")
-        return self._commit(table, new_paths, after, bounds=new_bounds)
-
-    def _replace_values(self, table: str, df: DataFrame, column: str, values: list) -> int:
-        return self.replace_where(table, df, F.col(column).isin(values))
-
-    def replace_where(self, table: str, df: DataFrame, cond) -> int:
-        """Replace every stored row matching `cond` (a Column) by the rows of `df` matching it."""
-        base = self.version(table)
-        new = df.filter(cond)
-        if base:
-            old = self.read(table).filter(~F.coalesce(cond, F.lit(False)))
-            new = old.unionByName(new.select(*old.columns))
-        return self.write(table, new, after=base)
-
-    def update_where(self, table: str, cond, assignments: dict) -> int:
-        """Set columns of the rows matching `cond` (a Column) to the given Column expressions."""
-        base = self.version(table)
-        old = self.read(table)
-        hit = F.coalesce(cond, F.lit(False))
-        cols = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
-                for c in old.columns]
-        return self.write(table, old.select(*cols), after=base)
-
-    def delete_where(self, table: str, cond) -> int:
-        """Remove stored rows matching `cond`, rewriting only the data paths that hold any."""
-        base = self.version(table)
-        return self._commit(table, self._without(table, self.current_paths(table) or [], cond), base)
-
-    def seed(self, folder: str, tables: list[str], with_ids: tuple[str, ...] = ("ft_posting_f",)) -> None:
-        """Make the extracts `<folder>/<table>.parquet` the tables' first versions.
-
-        Keyed tables are registered in place. Tables in `with_ids` (postings,
-        which have no natural key) are imported once with a generated id.
+        if self.stored(table):
+            name, _ = self._layout(table)
+            files = bounded_broadcast(files.select(column), FILE_ROWS)
+            old = self.partitions(table)
+            stale = [r[0] for r in old.join(files, column, "left_semi").select(name).distinct().collect()]
+            if stale:
+                self.replace(table, old.filter(_among(name, stale)).join(files, column, "left_anti").select(*old.columns), stale)
+        self.save(table, rows, balanced="id" not in rows.columns)
+
+    def numbered(self, table: str, rows: DataFrame, *spread: Column) -> DataFrame:
+        """`rows` dealt over all tasks by `spread`, with an `id` that no other load of `table` gives, also when loads overlap.
+
+        Ids belong to the task that writes them: store the result as it is, without another shuffle.
         """
-        for t in tables:
-            if self.exists(t):
-                continue
-            src = f"{folder.rstrip('/')}/{t}.parquet"
-            if t in with_ids:
-                self.write(t, assign_ids(self.spark.read.parquet(src), 0))
-            else:
-                self.register(t, src)
-
-    def next_id(self, table: str, column: str = "id") -> int:
-        """One more than the greatest id stored in `table` (0 when empty or absent)."""
-        if not self.exists(table):
-            return 0
-        m = self.read(table).agg(F.max(column)).collect()[0][0]
-        return 0 if m is None else int(m) + 1
-
-
-def assign_ids(df: DataFrame, base: int) -> DataFrame:
-    """Prefix `df` with a bigint `id`, unique within it and at least `base`.
-
-    monotonically_increasing_id is unique per row (partition index in the
-    upper bits) and needs no single-partition numbering; adding the previous
-    maximum keeps new ids clear of stored ones.
-    """
-    return df.select((F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("id"), *df.columns)
-
-
-def _contiguous(vals: list) -> bool:
-    """True when sorted dates (or integers) form one run without gaps."""
-    try:
-        return all((b - a).days == 1 if hasattr(b - a, "days") else b - a == 1 for a, b in zip(vals, vals[1:]))
-    except TypeError:
-        return False
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = [self.reserve(table) for _ in range(0, tasks, RANGE_TASKS)]
+        task, row = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        first = F.element_at(F.array(*[F.lit(r).cast("long") for r in ranges]), (F.floor(task / RANGE_TASKS) + 1).cast("int"))
+        number = (first * RANGE_TASKS + task % RANGE_TASKS) * TASK_ROWS + row
+        fits = F.when(row < TASK_ROWS, number).otherwise(F.raise_error(F.lit("too many rows in one task: raise spark.sql.shuffle.partitions")).cast("long"))
+        return rows.repartition(tasks, *spread).select(fits.alias("id"), *rows.columns)
+
+    def reserve(self, table: str) -> int:
+        """The number of a range of ids. Only one writer can create the file that is named for it."""
+        folder, files = self._file_system(f"{self.root}/_ids/{table}")
+        number = max((int(f.getPath().getName()) for f in files.listStatus(folder)), default=-1) + 1 if files.exists(folder) else 0
+        while True:
+            path, _ = self._file_system(f"{self.root}/_ids/{table}/{number}")
+            try:
+                files.create(path, False).close()
+                return number
+            except Py4JJavaError:
+                if not files.exists(path):
+                    raise
+                number += 1
 
 
 class AuditLog:
-    """Log rows (id, log_time, severity, message) appended to `<root>/etl_log/`.
+    """One entry per step of a job, and one that closes each loaded file, in the table etl_log."""
 
-    Events are buffered and written as one small Parquet batch per flush;
-    every batch is its own folder, so an append never rewrites earlier rows.
-    """
+    TABLE = "etl_log"
+    FILE = ("file_name string, status string, target_table string, encoding string, fingerprint bigint, "
+            "rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
-    def __init__(self, warehouse: Warehouse, table: str = "etl_log"):
-        self.wh = warehouse
-        self.dir = f"{warehouse.root}/{table}"
-        self.events: list[tuple] = []
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.entries: list[tuple] = []
+        self.ids: Iterator[int] | None = None
 
     def log(self, severity: str, message: str) -> None:
-        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        base = time.time_ns() // 1000
-        self.events.append((base * 1000 + len(self.events) % 1000, now, severity, message))
+        if self.ids is None:
+            self.ids = itertools.count(self.warehouse.reserve(self.TABLE) * RANGE_TASKS * TASK_ROWS)
+        self.entries.append((next(self.ids), dt.datetime.now(dt.UTC).replace(tzinfo=None), severity, message))
 
     def info(self, message: str) -> None:
         self.log("INFO", message)
@@ -360,12 +262,50 @@ class AuditLog:
         self.log("ERROR", message)
 
     def flush(self) -> None:
-        if not self.events:
-            return
-        df = self.wh.spark.createDataFrame(
-            self.events, "id bigint, log_time timestamp_ntz, severity string, message string")
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.dir}/batch-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
-        self.events = []
+        """Store the entries gathered so far."""
+        if self.entries:
+            rows = self.warehouse.spark.createDataFrame(self.entries, "id bigint, log_time timestamp_ntz, severity string, message string")
+            self.warehouse.save(self.TABLE, rows.coalesce(1), balanced=False)
+            self.entries = []
+
+    @contextmanager
+    def step(self, name: str) -> Iterator[None]:
+        """Log the start and the end of a step, or its failure; all entries are stored when it ends either way."""
+        self.info(f"{name}: start")
+        try:
+            yield
+            self.info(f"{name}: end")
+        except Exception as e:
+            self.error(f"{name}: failed: {type(e).__name__}: {e}")
+            raise
+        finally:
+            self.flush()
+
+    def close_files(self, files: DataFrame) -> None:
+        """Add the closing entry of each file; `files` has the columns of FILE."""
+        counts = F.format_string("%s: %d lines read, %d loaded, %d rejected", "target_table", "rows_read", "rows_loaded", "rows_rejected")
+        text = (F.when(F.col("status") == "loaded", counts).when(F.col("status") == "skipped", "its name matches no table")
+                .otherwise(F.concat(F.lit("the load into "), "target_table", F.lit(" broke off"))))
+        severity = F.when(F.col("status") == "loaded", F.when(F.col("encoding") == "UTF-8", "INFO").otherwise("WARNING")).when(
+            F.col("status") == "skipped", "WARNING").otherwise("ERROR")
+        read_as = F.when(F.col("encoding") != "UTF-8", F.concat(F.lit(", read as "), "encoding")).otherwise("")
+        rows = files.select(
+            F.localtimestamp().alias("log_time"), severity.alias("severity"),
+            F.concat(F.lit("file "), "file_name", F.lit(" "), "status", F.lit(": "), text, read_as).alias("message"), *files.columns)
+        self.warehouse.save(self.TABLE, self.warehouse.numbered(self.TABLE, rows, F.col("file_name")), balanced=False)
 
     def read(self) -> DataFrame:
-        return self.wh.spark.read.parquet(f"{self.dir}/batch-*")
+        """All entries; the columns about files are null in entries about other steps."""
+        names = ["id", "log_time", "severity", "message"]
+        spark = self.warehouse.spark
+        whole = spark.createDataFrame([], f"id bigint, log_time timestamp_ntz, severity string, message string, {self.FILE}")
+        if not self.warehouse.stored(self.TABLE):
+            return whole
+        rows = spark.read.schema(whole.schema).parquet(self.warehouse.path(self.TABLE)).filter("id is not null")
+        return rows.select(*names, *whole.columns[len(names):])
+
+    def closed_files(self) -> DataFrame:
+        """The last closing entry of every file."""
+        rows = self.read().filter("file_name is not null")
+        last = F.max_by(F.struct(*[c for c in rows.columns if c != "file_name"]), F.struct("log_time", "id"))
+        return rows.groupBy("file_name").agg(last.alias("entry")).select("file_name", "entry.*").select(*rows.columns)

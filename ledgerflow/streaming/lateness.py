@@ -1,24 +1,15 @@
 """Daily turnover from a posting stream with a lateness limit; rows beyond it are set aside.
 
-The watermark a row is judged by is the greatest file date among files
-loaded up to and including its own, minus the allowed lateness. Spark's
-event-time watermark only moves between micro-batches and lags the rows
-that move it, so this job keeps its own: each micro-batch reads the state
-of the last committed batch, orders the batch's files by arrival, and takes
-a running maximum of their dates.
-
-State is three kinds of data folders in one table: `open` (totals of days
-still at or after the watermark, which late-enough rows may change),
-`final` (days behind the watermark, never touched again, so their state is
-dropped from the open part) and `late` (quarantined rows, unchanged). Every
-batch publishes all three with one commit that records the batch id, so a
-batch replayed after a failure is recognised and skipped.
+A row is late when its date lies more than the allowed days before the greatest
+file date among all files that were loaded no later than its own. So whether it is
+late depends on its date and its file's load time only. Each micro-batch stores its
+totals by these two, and the dates of its files; what is late is told when the
+totals are read, so files loaded at the same time count together, also when they
+come in different batches. A batch that is replayed replaces what it stored before.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,71 +17,41 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.money import MONEY
 from ledgerflow.functions.text import posting_file_date
 from ledgerflow.operators.legs import daily_turnover
+from ledgerflow.sources.tables import bounded_broadcast
 from ledgerflow.sources.warehouse import Warehouse
 
-STATE = "stream_late_state"
-COLUMNS = ["on_date", "account_rk", "debet_amount", "credit_amount"]
+TOTALS, FILES = "posting_totals", "posting_files"
+LOAD_ROWS = 200_000
 
 
-def _part(wh: Warehouse, meta: dict, kind: str) -> DataFrame | None:
-    paths = [p for p in meta.get("paths", []) if p.rsplit("/", 1)[-1].startswith(kind + "-")]
-    return wh.spark.read.parquet(*paths) if paths else None
+def apply_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    number = F.lit(batch_id).alias("batch")
+    wh.replace(FILES, batch.groupBy("loaded_at").agg(F.max(posting_file_date(F.col("src_file"))).alias("file_date")).select("*", number), [batch_id])
+    wh.replace(TOTALS, daily_turnover(batch, "loaded_at").select("*", number), [batch_id])
 
 
-def apply_batch(wh: Warehouse, batch: DataFrame, batch_id: int, lateness_days: int = 10) -> None:
-    meta = wh.meta(STATE)
-    if meta.get("batch_id", -1) >= batch_id:
-        return
-    prev_max = meta.get("max_file_date")
-    prev_max = dt.date.fromisoformat(prev_max) if prev_max else None
-    rows = batch.withColumn("_file_date", posting_file_date(F.col("src_file")))
-    files = rows.groupBy("src_file").agg(F.min("loaded_at").alias("_loaded"), F.max("_file_date").alias("_fd"))
-    w = Window.orderBy("_loaded", "src_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = F.max("_fd").over(w)
-    if prev_max is not None:
-        seen = F.greatest(seen, F.lit(prev_max))
-    # One row per file of the micro-batch: a handful, so the unpartitioned window is tiny.
-    marks = files.select("src_file", F.date_sub(seen, lateness_days).alias("_wm"), seen.alias("_seen"))
-    j = rows.join(F.broadcast(marks), "src_file", "left")
-    late_cond = F.coalesce(F.col("oper_date") < F.col("_wm"), F.lit(False))
-    new_max = marks.agg(F.max("_seen")).collect()[0][0]
-    late = j.filter(late_cond).select(*batch.columns)
-    sums = daily_turnover(j.filter(~late_cond).select(*batch.columns))
-    old_open = _part(wh, meta, "open")
-    merged = sums if old_open is None else old_open.unionByName(sums).groupBy("on_date", "account_rk").agg(
-        F.sum("debet_amount").cast(MONEY).alias("debet_amount"), F.sum("credit_amount").cast(MONEY).alias("credit_amount"))
-    merged = merged.select(*COLUMNS).cache()
-    keep = [p for p in meta.get("paths", []) if p.rsplit("/", 1)[-1].split("-")[0] in ("final", "late")]
-    new_paths = list(keep)
-    if new_max is not None:
-        wm_after = new_max - dt.timedelta(days=lateness_days)
-        behind = F.col("on_date") < F.lit(wm_after)
-        new_paths.append(wh.write_dir(STATE, merged.filter(behind), "final"))
-        new_paths.append(wh.write_dir(STATE, merged.filter(~behind), "open"))
-    else:
-        new_paths.append(wh.write_dir(STATE, merged, "open"))
-    new_paths.append(wh.write_dir(STATE, late, "late"))
-    wh.commit(STATE, new_paths, batch_id=batch_id,
-              max_file_date=(new_max.isoformat() if new_max else meta.get("max_file_date")))
-    merged.unpersist()
+def start_late_quarantine_stream(postings_stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
+    return (postings_stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, i: apply_batch(wh, df, i)).trigger(availableNow=True).start())
 
 
-def start_late_quarantine_stream(postings_stream: DataFrame, wh: Warehouse, checkpoint: str,
-                                 lateness_days: int = 10) -> StreamingQuery:
-    return (postings_stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, i: apply_batch(wh, df, i, lateness_days))
-            .trigger(availableNow=True).start())
+def watermarks(wh: Warehouse, lateness_days: int = 10) -> DataFrame:
+    """(loaded_at, watermark) for every load: one row per time at which files were loaded."""
+    loads = wh.read(FILES).groupBy("loaded_at").agg(F.max("file_date").alias("file_date"))
+    so_far = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return bounded_broadcast(loads.select("loaded_at", F.date_sub(F.max("file_date").over(so_far), lateness_days).alias("watermark")), LOAD_ROWS)
 
 
-def turnover_result(wh: Warehouse) -> DataFrame:
-    """Final and open totals: daily turnover over the rows that were not late."""
-    meta = wh.meta(STATE)
-    parts = [x for x in (_part(wh, meta, "final"), _part(wh, meta, "open")) if x is not None]
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out.select(*COLUMNS)
+def turnover_result(wh: Warehouse, lateness_days: int = 10) -> DataFrame:
+    """Daily turnover over the rows that were not late."""
+    totals = wh.read(TOTALS).join(watermarks(wh, lateness_days), "loaded_at", "left")
+    on_time = F.coalesce(F.col("on_date") >= F.col("watermark"), F.lit(True))
+    return totals.filter(on_time).groupBy("on_date", "account_rk").agg(
+        F.sum("debet_amount").cast(MONEY).alias("debet_amount"), F.sum("credit_amount").cast(MONEY).alias("credit_amount"))
 
 
-def quarantined(wh: Warehouse) -> DataFrame | None:
-    return _part(wh, wh.meta(STATE), "late")
+def set_aside(wh: Warehouse, postings: DataFrame, lateness_days: int = 10) -> DataFrame:
+    """Store the late ones of the given arrived postings, unchanged, in the table late_postings, which is returned."""
+    late = postings.join(watermarks(wh, lateness_days), "loaded_at").filter(F.col("oper_date") < F.col("watermark"))
+    wh.replace_all("late_postings", late.select(*postings.columns))
+    return wh.read("late_postings")
