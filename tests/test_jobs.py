@@ -1,44 +1,83 @@
-"""Warehouse jobs store what the reports compute, survive reruns and restarts."""
+"""Load and mart jobs store what the reports compute, survive failures and restarts, and do nothing twice."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.params import FEBRUARY, QUARTER
-from ledgerflow.plans import form101, jobs, marts
+from ledgerflow.params import QUARTER, Period
+from ledgerflow.plans import load_jobs, mart_jobs, marts
 from ledgerflow.plans.workspace import new_warehouse
+from ledgerflow.sources.tables import read_table
 from tests.compare import rows_of_spark
 
 
 def rows(df):
-    return sorted(rows_of_spark(df))
+    return sorted(rows_of_spark(df.select(*sorted(df.columns))))
 
 
-def test_build_marts_twice_stores_the_same(spark, sf001):
-    wh, log = new_warehouse(spark, "t-marts")
-    from ledgerflow.contracts import DETAIL_TABLES
+def test_late_first_build_counts_earlier_postings(spark, sf0001):
+    wh, log = new_warehouse(spark, "t-marts", sf0001)
+    late = Period.of("2018-03-01", "2018-03-31")
+    got = rows(mart_jobs.build_marts_into(wh, log, late))
+    assert got == rows(marts.account_balance_mart(spark, sf0001).filter("on_date >= date'2018-03-01'"))
+    assert rows(wh.read("dm_account_turnover_f")) == rows(marts.account_turnover_mart(spark, sf0001))
+    assert log.read().filter(F.col("message").contains("posting leg")).count() == 1
 
-    wh.seed(sf001, list(DETAIL_TABLES), with_ids=())
-    first = rows(jobs.build_marts_into(wh, log, QUARTER))
-    second = rows(jobs.build_marts_into(wh, log, QUARTER))
-    assert first == second == rows(marts.account_balance_mart(spark, sf001))
-    assert rows(wh.read("dm_account_turnover_f")) == rows(marts.account_turnover_mart(spark, sf001))
-    assert log.read().filter(F.col("message").contains("posting leg")).count() >= 1
 
+def test_delivery_updates_only_what_changed(spark, sf0001):
+    landing = read_table(spark, sf0001, "landing_lines")
+    wh, log = new_warehouse(spark, "t-update", sf0001)
+    mart_jobs.build_marts_into(wh, log, QUARTER)
+    report = rows(mart_jobs.process_delivery(wh, log, landing))
+    whole, log2 = new_warehouse(spark, "t-whole", sf0001)
+    assert report == rows(mart_jobs.process_delivery(whole, log2, landing))
+    for table in ("dm_account_turnover_f", "dm_account_balance_f", "dm_account_opening"):
+        assert rows(wh.read(table)) == rows(whole.read(table))
+    n = log.read().count()
+    assert rows(mart_jobs.process_delivery(wh, log, landing)) == report
+    said = [r.message for r in log.read().orderBy("log_time", "id").collect()][n:]
+    assert "marts: nothing changed" in said and "Form 101: nothing changed" in said
 
-def test_replace_turnover_dates_clears_withdrawn_days(spark, sf001):
-    got = rows(jobs.replace_turnover_dates(spark, sf001))
-    want = rows(marts.account_turnover_mart(spark, sf001).filter(~F.col("on_date").isin("2018-02-15", "2018-02-16")))
-    assert got == want
 
+def test_resumed_load_equals_one_load(spark, sf0001):
+    one = {r.file_name: r for r in load_jobs.load_directory(spark, sf0001).collect()}
+    assert one == {r.file_name: r for r in load_jobs.resume_load_after_stop(spark, sf0001).collect()}
+    assert one["readme.txt"].status == "skipped"
+    assert all(r.rows_loaded == r.rows_read - r.rows_rejected for r in one.values() if r.status == "loaded")
 
-def test_build_f101_stores_the_period(spark, sf001):
-    got = rows(jobs.build_f101(spark, sf001))
-    assert got == rows(form101.form101(spark, sf001, [FEBRUARY]))
 
+def test_broken_load_is_logged_and_repaired(spark, sf0001, monkeypatch):
+    landing = read_table(spark, sf0001, "landing_lines")
+    wh, log = new_warehouse(spark, "t-broken", sf0001)
+    store = load_jobs.store_rows
 
-def test_resumed_load_equals_one_load(spark, sf001):
-    one = rows(jobs.load_directory(spark, sf001))
-    resumed = rows(jobs.resume_load_after_stop(spark, sf001))
-    assert one == resumed
-    summary = {r.file_name: r for r in jobs.load_directory(spark, sf001).collect()}
-    assert summary["readme.txt"].status == "skipped"
-    assert all(r.rows_loaded == r.rows_read - r.rows_rejected for r in summary.values() if r.status == "loaded")
+    def broken(wh, table, *args):
+        if table == "ft_balance_f":
+            raise OSError("disk lost")
+        return store(wh, table, *args)
+
+    monkeypatch.setattr(load_jobs, "store_rows", broken)
+    with pytest.raises(OSError):
+        load_jobs.load_files(wh, log, landing)
+    status = {r.target_table: r.status for r in log.closed_files().collect()}
+    assert status["ft_balance_f"] == "failed" and status["md_account_d"] == "loaded"
+    monkeypatch.setattr(load_jobs, "store_rows", store)
+    assert {r.status for r in load_jobs.load_files(wh, log, landing).collect()} == {"loaded", "skipped"}
+
+
+def test_loading_a_folder_twice_changes_nothing(spark, scratch):
+    """The files are made up for the test."""
+    for name, text in {"ft_balance_f_1.csv": "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n31.12.2017;1;34;5\n2017-12-31;2;34;x\n\n31.12.2017;1;34;7",
+                       "ft_posting_f_20180105_1.csv": "oper_date;credit_account_rk;debet_account_rk\n2018-01-05;1;2\n2018-01-05;1;2\n", "notes.txt": "-"}.items():
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+    wh, log = new_warehouse(spark, "t-folder")
+    found = lambda: sorted((r.table_name, r.line_no, r.key_id) for r in load_jobs.load_folder(wh, log, scratch).collect())
+    assert found() == found() == [("ft_balance_f", 5, 1), ("ft_posting_f", 2, 2), ("ft_posting_f", 3, 2)]
+    assert {(r.file_name, r.status, r.rows_rejected) for r in log.closed_files().collect()} == {
+        ("ft_balance_f_1.csv", "loaded", 2), ("ft_posting_f_20180105_1.csv", "loaded", 0), ("notes.txt", "skipped", None)}
+
+
+def test_exported_report_loads_back(spark, sf0001):
+    lines = {r.line for r in mart_jobs.f101_export_file(spark, sf0001).collect()}
+    header = next(x for x in lines if x.startswith("FROM_DATE;TO_DATE;CHAPTER;LEDGER_ACCOUNT;CHARACTERISTIC;BALANCE_IN_RUB;"))
+    assert all(len(x.split(";")) == 17 for x in lines) and len(lines - {header}) > 0

@@ -1,4 +1,4 @@
-"""The versioned warehouse: atomic publication, slice replacement and idempotent merges."""
+"""Stored tables: partitions replaced whole, merges by bucket, ids that never repeat, and the log. All rows are made up for the test."""
 
 import datetime as dt
 
@@ -6,130 +6,80 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import upsert
-from ledgerflow.sources.warehouse import AuditLog, ConcurrentWrite, Warehouse
+from ledgerflow.sources.warehouse import AuditLog, Warehouse
 
 D = dt.date
+BALANCES = "on_date date, account_rk long, currency_rk long, balance_out double, src_file string, src_line int, loaded_at timestamp_ntz"
 
 
-def test_failed_write_keeps_previous_version(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.write("t", spark.createDataFrame([(1, "a")], "k int, v string"))
-    bad = spark.createDataFrame([(1, "0")], "k int, v string").select("k", F.col("v").cast("int").alias("v"))
-    with pytest.raises(Exception):
-        wh.write("t", bad.select("k", (F.lit(1) / F.col("v")).cast("int").alias("v")))
-    assert [tuple(r) for r in wh.read("t").collect()] == [(1, "a")]
-    assert wh.version("t") == 1
+def balances(spark, rows):
+    return spark.createDataFrame([(D(2017, 12, 31), k, 34, v, "f", k, None) for k, v in rows], BALANCES)
 
 
-def test_rewrite_from_own_current_version(spark, scratch):
+def test_failed_write_keeps_the_old_rows(spark, scratch):
     wh = Warehouse(spark, scratch)
-    wh.write("t", spark.createDataFrame([(1, 10)], "k int, v int"))
-    wh.write("t", wh.read("t").withColumn("v", F.col("v") + 1))
-    assert wh.read("t").collect()[0].v == 11
-
-
-def test_replace_slice_clears_dates_without_rows(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    rows = [(D(2018, 2, d), 1, d) for d in (14, 15, 16, 17)]
-    wh.write("m", spark.createDataFrame(rows, "on_date date, account_rk int, x int"))
-    empty = spark.createDataFrame([], "on_date date, account_rk int, x int")
-    wh.replace_slice("m", empty, "on_date", (D(2018, 2, 15), D(2018, 2, 16)))
-    assert sorted(r.on_date.day for r in wh.read("m").collect()) == [14, 17]
+    wh.replace_all("t", spark.createDataFrame([(1, "a")], "k int, v string"))
+    with pytest.raises(Exception):
+        wh.replace_all("t", wh.read("t").withColumn("v", F.raise_error(F.lit("broken")).cast("string")))
+    assert [tuple(r) for r in wh.read("t").collect()] == [(1, "a")]
 
 
-def test_append_replaces_rows_of_reloaded_file(spark, scratch):
+def test_replaced_days_may_end_up_empty(spark, scratch):
+    wh, schema = Warehouse(spark, scratch), "on_date date, account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)"
+    wh.replace("dm_account_balance_f", spark.createDataFrame([(D(2018, 2, d), 1, d, d) for d in (14, 15, 16, 17)], "on_date date, account_rk long, a int, b int").selectExpr(
+        "on_date", "account_rk", "cast(a as decimal(23,8)) balance_out", "cast(b as decimal(23,8)) balance_out_rub"))
+    wh.replace("dm_account_balance_f", spark.createDataFrame([], schema), [D(2018, 2, 15), D(2018, 2, 16)])
+    assert sorted(r.on_date.day for r in wh.read("dm_account_balance_f").collect()) == [14, 17]
+    assert wh.read("dm_account_balance_f").columns == ["on_date", "account_rk", "balance_out", "balance_out_rub"]
+
+
+def test_merge_counts_and_writes_only_touched_buckets(spark, scratch):
+    wh, key = Warehouse(spark, scratch), ["on_date", "account_rk"]
+    assert wh.merge("ft_balance_f", balances(spark, [(k, 1.0) for k in range(200)]), key) == {"inserted": 200, "updated": 0}
+    files = lambda: {r[0] for r in wh.partitions("ft_balance_f").select("_metadata.file_path").distinct().collect()}
+    before = files()
+    assert wh.merge("ft_balance_f", balances(spark, [(5, None), (1000, 3.0)]), key) == {"inserted": 1, "updated": 1}
+    assert len(before - files()) <= 2
+    stored = {r.account_rk: r.balance_out for r in wh.read("ft_balance_f").collect()}
+    assert len(stored) == 201 and stored[5] is None and stored[6] == 1.0
+
+
+def test_reloaded_files_replace_their_rows_and_ids_never_repeat(spark, scratch):
+    wh, schema = Warehouse(spark, scratch), "src_file string, src_line int"
+    a, b = (f"ft_posting_f_2018010{i}_1.csv" for i in (1, 2))
+    load = lambda names: spark.createDataFrame([(n, i) for n in names for i in range(3)], schema)
+    # Both loads take their ids before either one is stored.
+    first, second = wh.numbered("ft_posting_f", load([a, b])), Warehouse(spark, scratch).numbered("ft_posting_f", load([a]))
+    wh.replace_files("ft_posting_f", first, load([a, b]), "src_file")
+    wh.replace_files("ft_posting_f", second, load([a]), "src_file")
+    rows = wh.read("ft_posting_f").collect()
+    assert sorted((r.src_file, r.src_line) for r in rows) == [(n, i) for n in (a, b) for i in range(3)]
+    ids = {r.id for r in first.collect()} | {r.id for r in second.collect()}
+    assert len(ids) == 9 and {r.id for r in rows} <= ids
+
+
+def test_update_and_delete(spark, scratch):
     wh = Warehouse(spark, scratch)
-    wh.write("p", spark.createDataFrame([("a", 1), ("b", 2)], "src_file string, x int"))
-    wh.append("p", spark.createDataFrame([("a", 3)], "src_file string, x int"), "src_file", ["a"])
-    wh.append("p", spark.createDataFrame([("a", 3)], "src_file string, x int"), "src_file", ["a"])
-    assert sorted(tuple(r) for r in wh.read("p").collect()) == [("a", 3), ("b", 2)]
-
-
-class Overtaken(Warehouse):
-    """Lets another writer publish just before this one's next commit."""
-
-    other = None
-
-    def _commit(self, *args, **meta):
-        first, self.other = self.other, None
-        if first:
-            first()
-        return super()._commit(*args, **meta)
-
-
-def test_overlapping_appends_keep_all_rows(spark, scratch):
-    row = lambda x: spark.createDataFrame([(x,)], "x int")
-    wh = Overtaken(spark, scratch)
-    wh.write("t", row(0))
-    wh.other = lambda: Warehouse(spark, scratch).append("t", row(1))
-    wh.append("t", row(2))
-    assert sorted(r.x for r in wh.read("t").collect()) == [0, 1, 2]
-
-
-def test_change_of_an_overtaken_version_fails(spark, scratch):
-    row = lambda x: spark.createDataFrame([(x,)], "x int")
-    wh = Overtaken(spark, scratch)
-    wh.write("t", row(0))
-    wh.other = lambda: Warehouse(spark, scratch).append("t", row(1))
-    with pytest.raises(ConcurrentWrite):
-        wh.update_where("t", F.col("x") == 0, {"x": F.lit(5)})
-    assert sorted(r.x for r in wh.read("t").collect()) == [0, 1]
+    wh.replace_all("t", spark.createDataFrame([(1, 10), (2, 20), (3, None)], "k int, v int"))
+    assert wh.change("t", F.col("v") > 15, {"v": F.col("v") * 2}) == 1
+    assert wh.change("t", F.col("k") == 1) == 1
+    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(2, 40), (3, None)]
 
 
-def test_upsert_is_idempotent_and_batch_wins_with_nulls(spark):
+def test_upsert_takes_nulls_of_the_batch(spark):
     target = spark.createDataFrame([(1, "x", 5), (2, "y", 6)], "k int, a string, b int")
     batch = spark.createDataFrame([(2, None, 7), (3, "z", None)], "k int, a string, b int")
     once = upsert(target, batch, ["k"])
-    twice = upsert(once, batch, ["k"])
     want = [(1, "x", 5), (2, None, 7), (3, "z", None)]
-    assert sorted(tuple(r) for r in once.collect()) == want
-    assert sorted(tuple(r) for r in twice.collect()) == want
+    assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in upsert(once, batch, ["k"]).collect()) == want
 
 
-def test_audit_log_appends(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    log = AuditLog(wh)
-    log.info("one")
-    log.flush()
-    log.error("two")
-    log.flush()
+def test_log_keeps_entries_of_failed_steps(spark, scratch):
+    log = AuditLog(Warehouse(spark, scratch))
+    with log.step("good"):
+        pass
+    with pytest.raises(ValueError), log.step("bad"):
+        raise ValueError("no")
     rows = log.read().collect()
-    assert sorted(r.message for r in rows) == ["one", "two"]
-    assert len({r.id for r in rows}) == 2
-
-
-def test_update_and_delete_where(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.write("t", spark.createDataFrame([(1, 10), (2, 20), (3, None)], "k int, v int"))
-    wh.update_where("t", F.col("v") > 15, {"v": F.col("v") * 2})
-    wh.delete_where("t", F.col("k") == 1)
-    assert sorted((r.k, r.v) for r in wh.read("t").collect()) == [(2, 40), (3, None)]
-
-
-def test_overlapping_slice_replacements(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    schema = "on_date date, x int"
-    wh.write("m", spark.createDataFrame([(D(2018, 1, d), 0) for d in range(1, 11)], schema))
-    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, d), 1) for d in range(3, 6)], schema),
-                     "on_date", (D(2018, 1, 3), D(2018, 1, 5)))
-    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, d), 2) for d in range(5, 8)], schema),
-                     "on_date", (D(2018, 1, 5), D(2018, 1, 7)))
-    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, 8), 3)], schema), "on_date", (D(2018, 1, 8), D(2018, 1, 9)))
-    got = sorted((r.on_date.day, r.x) for r in wh.read("m").collect())
-    assert got == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2), (6, 2), (7, 2), (8, 3), (10, 0)]
-    paths_before = set(wh.current_paths("m"))
-    wh.replace_slice("m", spark.createDataFrame([(D(2018, 1, 10), 4)], schema), "on_date", (D(2018, 1, 10), D(2018, 1, 10)))
-    assert len(set(wh.current_paths("m")) & paths_before) >= 2
-
-
-def test_compaction_keeps_rows_and_splits_by_month(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.COMPACT_AFTER = 3
-    schema = "on_date date, x int"
-    for m, d in ((1, 5), (1, 20), (2, 3), (3, 9)):
-        wh.replace_slice("m", spark.createDataFrame([(D(2018, m, d), m * 100 + d)], schema), "on_date",
-                         (D(2018, m, d), D(2018, m, d)))
-    assert sorted(r.x for r in wh.read("m").collect()) == [105, 120, 203, 309]
-    assert len(wh.current_paths("m")) == 3
-    wh.replace_slice("m", spark.createDataFrame([], schema), "on_date", (D(2018, 2, 1), D(2018, 2, 28)))
-    assert sorted(r.x for r in wh.read("m").collect()) == [105, 120, 309]
+    assert sorted(r.message for r in rows) == ["bad: failed: ValueError: no", "bad: start", "good: end", "good: start"]
+    assert len({r.id for r in rows}) == 4
