@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import form101 as F101
 from ledgerflow.operators import marts as M
@@ -84,9 +85,15 @@ def _delivered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def f101_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered Form 101 files against the report computed from detail data, measure by measure."""
+    """Delivered Form 101 files against the report computed from detail data, measure by measure.
+
+    No report can be computed for a period that begins before the loaded opening
+    balances or ends before it begins; its rows have only delivered values.
+    """
     delivered = _delivered(spark, folder)
-    periods = [Period(r[0], r[1]) for r in delivered.select("from_date", "to_date").distinct().collect()]
+    found = delivered.select("from_date", "to_date").distinct().filter(
+        (F.col("from_date") >= F.lit(QUARTER.start)) & (F.col("to_date") >= F.col("from_date"))).collect()
+    periods = [Period(r[0], r[1]) for r in found]
     if not periods:
         return reconcile(delivered, delivered.limit(0))
     return reconcile(delivered, form101(spark, folder, sorted(periods, key=lambda p: p.start)))
