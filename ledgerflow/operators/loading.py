@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.contracts import DM_F101_ROUND_F, F101_MEASURES, ROUTABLE_TABLES, TableContract
+from ledgerflow.contracts import DM_F101_ROUND_F, F101_MEASURES, ROUTABLE_TABLES
 from ledgerflow.functions.money import MONEY
 from ledgerflow.operators.merge import latest_per_key
-from ledgerflow.operators.validate import check_fields, routed_lines, typed, typed_rows
+from ledgerflow.operators.validate import check_fields, routed_lines, typed
 from ledgerflow.sources.landing import data_lines, decode_lines, file_info, headers
 
 BATCH_ORDER = ["loaded_at", "src_file", "src_line"]
@@ -21,19 +21,6 @@ def checked_lines(landing: DataFrame, table: str) -> DataFrame:
     return check_fields(lines, contract)
 
 
-def table_batch(landing: DataFrame, table: str, dedupe: bool = True) -> DataFrame:
-    """Accepted lines of `table`'s files as typed rows with lineage (src_file, src_line, loaded_at).
-
-    Keyed tables keep one row per key: the line with the greatest (arrival,
-    file name, line number), as successive loads in arrival order would.
-    """
-    contract = ROUTABLE_TABLES[table]
-    rows = typed_rows(checked_lines(landing, table), contract)
-    if dedupe and contract.key:
-        rows = latest_per_key(rows, list(contract.key), BATCH_ORDER)
-    return rows
-
-
 def failures_of(checked: DataFrame) -> DataFrame:
     """(file_name, line_no, column_name, reason) of each failed check."""
     return checked.select("file_name", "line_no", F.explode("failures").alias("f")).select(
