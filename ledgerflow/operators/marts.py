@@ -1,18 +1,18 @@
 """The turnover and balance marts.
 
-Both marts come from one frame with a row per account and day. It is built as
-a union of three small inputs that all shuffle once, by account:
+Both marts come from one frame with a row per account and day. What changes an
+account is a union of three small inputs that all shuffle once, by account:
 
-* the day calendar of valid account versions (accounts x days),
+* its versions, each on the first day that it is in force,
 * posting legs already totalled per (day, account) with a map-side combine,
   so a settlement account that takes a tenth of all postings arrives as one
   row per day,
 * the opening balances, as a row on the day before the period.
 
-After that single exchange the per-(account, day) aggregate and the running
-balance window both reuse the account partitioning, and the rate lookup is a
-broadcast join of a size-checked calendar. No step sorts or groups raw
-postings by account.
+Versions are looked up and balances summed over these rows in order. Between two of
+them nothing changes, so only then is each one repeated for the days it stands for.
+The rate lookup is a broadcast join of a size-checked calendar. No step sorts or
+groups raw postings by account.
 """
 
 from __future__ import annotations
@@ -22,12 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import lit_date, valid_on
+from ledgerflow.functions.dates import days_between, lit_date, valid_on
 from ledgerflow.functions.money import MONEY, RATE, amount, amount0, balance_sign, is_rub, to_rub, zero
 from ledgerflow.operators.legs import daily_turnover
-from ledgerflow.operators.versions import (
-    SMALL_DIMENSION_ROWS, account_day_calendar, rate_calendar, rate_lookup,
-)
+from ledgerflow.operators.versions import ACCOUNT_ATTRS, SMALL_DIMENSION_ROWS, rate_calendar, rate_lookup, versions_within
 from ledgerflow.params import Period
 from ledgerflow.sources.tables import bounded_broadcast
 
@@ -102,77 +100,52 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     open_day = lit_date(period.opening_date)
     rate_day = opening_rate_date or period.opening_date
 
+    no_money = lambda *names: [F.lit(None).cast(MONEY).alias(n) for n in names]
+    versions = versions_within(accounts, period).select(
+        "account_rk", F.col("first_day").alias("on_date"), F.lit(0).alias("after"),
+        F.struct(F.struct(*ACCOUNT_ATTRS).alias("v"), "last_day").alias("version"),
+        *no_money("debet_amount", "credit_amount"), F.lit(0).cast("long").alias("n_turn"), *no_money("open_amt", "open_rub_given"))
+    no_version = F.lit(None).cast(versions.schema["version"].dataType).alias("version")
     turn = daily_turnover(postings.filter(F.col("oper_date").between(p0, p1))).select(
-        "account_rk", "on_date",
-        F.lit(None).cast("struct<data_actual_date:date,account_number:string,char_type:string,"
-                         "currency_rk:bigint,currency_code:string>").alias("v"),
-        "debet_amount", "credit_amount",
-        F.col("n_legs").alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"), F.lit(None).cast(MONEY).alias("open_rub"),
-    )
-    cal = account_day_calendar(accounts, period).select(
-        "account_rk", "on_date",
-        F.struct("data_actual_date", "account_number", "char_type", "currency_rk", "currency_code").alias("v"),
-        F.lit(None).cast(MONEY).alias("debet_amount"), F.lit(None).cast(MONEY).alias("credit_amount"),
-        F.lit(0).alias("n_turn"), F.lit(None).cast(MONEY).alias("open_amt"), F.lit(None).cast(MONEY).alias("open_rub"),
-    )
+        "account_rk", "on_date", F.lit(1).alias("after"), no_version, "debet_amount", "credit_amount",
+        F.col("n_legs").alias("n_turn"), *no_money("open_amt", "open_rub_given"))
     opn = opening.select(
-        "account_rk", open_day.alias("on_date"), F.lit(None).cast(cal.schema["v"].dataType).alias("v"),
-        F.lit(None).cast(MONEY).alias("debet_amount"), F.lit(None).cast(MONEY).alias("credit_amount"),
-        F.lit(0).alias("n_turn"), F.col("open_amt").cast(MONEY).alias("open_amt"),
-        F.col("open_rub").cast(MONEY).alias("open_rub"),
-    )
-
-    per_day = (
-        cal.unionByName(turn).unionByName(opn)
-        .repartition("account_rk")
-        .groupBy("account_rk", "on_date")
-        .agg(
-            F.max("v").alias("v"),
-            F.sum("debet_amount").cast(MONEY).alias("debet_amount"),
-            F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
-            F.sum("n_turn").alias("n_turn"),
-            F.sum("open_amt").cast(MONEY).alias("open_amt"),
-            F.sum("open_rub").cast(MONEY).alias("open_rub_given"),
-        )
-    )
+        "account_rk", open_day.alias("on_date"), F.lit(0).alias("after"), no_version, *no_money("debet_amount", "credit_amount"),
+        F.lit(0).cast("long").alias("n_turn"), F.col("open_amt").cast(MONEY).alias("open_amt"), F.col("open_rub").cast(MONEY).alias("open_rub_given"))
+
+    # The opening comes first, and a version before the turnover of its first day.
+    in_order = Window.partitionBy("account_rk").orderBy("on_date", "after")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = versions.unionByName(turn).unionByName(opn).repartition("account_rk").select(
+        "account_rk", "on_date", "after", "debet_amount", "credit_amount", "n_turn",
+        F.last("version", ignorenulls=True).over(so_far).alias("version"),
+        F.first("version", ignorenulls=True).over(every).getField("v").alias("v0"),
+        F.lead("on_date").over(in_order).alias("next_date"),
+        F.coalesce(F.sum("open_amt").over(so_far), zero()).cast(MONEY).alias("open_total"),
+        F.sum("open_rub_given").over(so_far).alias("open_rub_total"))
+    d = d.withColumn("v", F.when(F.col("on_date") <= F.col("version.last_day"), F.col("version.v")))
 
     rates_cal = rate_lookup(rates, Period(period.opening_date, period.end)).select(
         F.col("on_date").alias("_rate_day"), F.col("currency_rk").alias("_cur"), "rate")
-    with_rate = per_day.join(
-        rates_cal,
-        (F.col("v.currency_rk") == F.col("_cur")) & (F.col("on_date") == F.col("_rate_day")),
-        "left",
-    ).drop("_rate_day", "_cur")
 
-    day_rate = F.when(is_rub(F.col("v.currency_code")), F.lit(1).cast(RATE)).otherwise(F.col("rate"))
-    sign = balance_sign(F.col("v.char_type"))
-    d = (
-        with_rate
-        .withColumn("day_rate", day_rate)
-        .withColumn("debet_amount_rub", F.when(F.col("n_turn") > 0, to_rub(F.col("debet_amount"), F.col("day_rate"))))
-        .withColumn("credit_amount_rub", F.when(F.col("n_turn") > 0, to_rub(F.col("credit_amount"), F.col("day_rate"))))
-        .withColumn("delta", F.when(F.col("n_turn") > 0, sign * (F.col("debet_amount") - F.col("credit_amount"))))
-        .withColumn("delta_rub", F.when(F.col("n_turn") > 0, sign * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))))
-    )
+    def with_day_rate(rows: DataFrame) -> DataFrame:
+        rate = F.when(is_rub(F.col("v.currency_code")), F.lit(1).cast(RATE)).otherwise(F.col("rate"))
+        same = (F.col("v.currency_rk") == F.col("_cur")) & (F.col("on_date") == F.col("_rate_day"))
+        return rows.join(rates_cal, same, "left").withColumn("day_rate", rate).drop("_rate_day", "_cur", "rate")
 
-    whole = Window.partitionBy("account_rk")
-    running = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_v = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    d = (
-        d.withColumn("open_total", F.coalesce(F.sum("open_amt").over(whole), zero()).cast(MONEY))
-        .withColumn("open_rub_total", F.sum("open_rub_given").over(whole))
-        .withColumn("v0", F.first("v", ignorenulls=True).over(first_v))
-        .withColumn("run", F.coalesce(F.sum("delta").over(running), zero()))
-        .withColumn("run_rub", F.coalesce(F.sum("delta_rub").over(running), zero()))
-    )
+    sign = balance_sign(F.col("v.char_type"))
+    moved = lambda x: F.when(F.col("n_turn") > 0, sign * (F.col(f"debet_amount{x}") - F.col(f"credit_amount{x}")))
+    d = with_day_rate(d).withColumns({
+        f"{side}_amount_rub": F.when(F.col("n_turn") > 0, to_rub(F.col(f"{side}_amount"), F.col("day_rate"))) for side in ("debet", "credit")})
+    d = d.withColumns({f"run{x}": F.coalesce(F.sum(moved(x)).over(so_far), zero()) for x in ("", "_rub")})
 
     open_rates = bounded_broadcast(
         rate_calendar(rates, Period(rate_day, rate_day)).select(
             F.col("currency_rk").alias("_cur0"), F.col("reduced_cource").cast(RATE).alias("rate0")),
         SMALL_DIMENSION_ROWS,
     )
-    d = d.join(open_rates, F.col("v0.currency_rk") == F.col("_cur0"), "left").drop("_cur0")
+    d = d.join(open_rates, F.col("v0.currency_rk") == F.col("_cur0"), "left")
     rate0 = F.when(is_rub(F.col("v0.currency_code")), F.lit(1).cast(RATE)).otherwise(F.col("rate0"))
     d = (
         d.withColumn("open_rub", F.coalesce(
@@ -182,7 +155,15 @@ def build_marts(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
         .withColumn("balance_out_rub", (F.col("open_rub") + F.col("run_rub")).cast(MONEY))
     )
 
-    return marts_from_days(d, period)
+    # A row stands for the days until the next one, as long as its version is in force; without one, for its own day only.
+    until = F.least(F.col("version.last_day"), F.date_sub("next_date", 1))
+    until = F.when(F.col("v").isNull(), F.col("on_date")).otherwise(until)
+    own_day = F.col("day") == F.col("on_date")
+    d = d.withColumn("day", F.explode(days_between(F.col("on_date"), until))).select(
+        "account_rk", F.col("day").alias("on_date"), "v", "v0", F.when(own_day, F.col("n_turn")).otherwise(0).alias("n_turn"),
+        *[F.when(own_day, F.col(c)).alias(c) for c in ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")],
+        "open_total", "open_rub", "balance_out", "balance_out_rub")
+    return marts_from_days(with_day_rate(d), period)
 
 
 def stored_columns(days: DataFrame) -> DataFrame:
