@@ -128,11 +128,14 @@ def account_activity_summary(postings: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def approx_distinct_counterparties(postings: DataFrame, period: Period, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct counterparties per account."""
+def approx_distinct_counterparties(postings: DataFrame, period: Period, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct counterparties per account, from sketches of up to 2^`precision` registers.
+
+    A sketch grows with what it counts, so the many accounts with few counterparties take little memory.
+    """
     p = postings.filter(F.col("oper_date").between(lit_date(period.start), lit_date(period.end)))
     return _sides(p).groupBy("account_rk").agg(
-        F.approx_count_distinct("other_rk", rsd).cast("double").alias("n_counterparties_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("other_rk", precision)).cast("double").alias("n_counterparties_est"))
 
 
 def approx_daily_active_accounts(postings: DataFrame, rsd: float = 0.01) -> DataFrame:

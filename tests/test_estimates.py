@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import analysis as A
+from ledgerflow.params import QUARTER
 from ledgerflow.plans import reports
 
 
@@ -35,3 +37,11 @@ def test_quantile_ranks(spark, sf001):
         hi = n - vals[::-1].index(r.amount)
         target = r.q * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_few_counterparties_are_counted_exactly(spark):
+    """Small sets are kept as they are: account n posts with n others, n up to 150."""
+    postings = spark.range(1, 151).selectExpr(
+        "date'2018-01-05' oper_date", "id debet_account_rk", "explode(sequence(id * 100000, id * 100000 + id - 1)) credit_account_rk")
+    found = A.approx_distinct_counterparties(postings, QUARTER).filter("account_rk <= 150").collect()
+    assert {r.account_rk: r.n_counterparties_est for r in found} == {n: float(n) for n in range(1, 151)}
