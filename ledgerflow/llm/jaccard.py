@@ -14,8 +14,10 @@ it has more than d others, and by the bound none of its partners is missed.
 Equal sets are reduced to one representative first. Each document is
 compared with the first one that it meets in any chunk, which settles groups of
 near copies of any size. Where a chunk still joins several groups, members of
-different groups are compared by short dense sketches, in blocks, and those that
-the sketches can't tell apart on their sets.
+different groups are compared, in blocks.
+
+Every comparison begins with dense sketches, which grow with the sets. Only for
+documents that they can't tell apart are the sets themselves made and shuffled.
 """
 
 from __future__ import annotations
@@ -30,9 +32,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.shared import components, stored
 from ledgerflow.llm.words import mix, shingle_hashes, text_groups, word_hashes, word_spans
+from ledgerflow.sources.tables import bounded_broadcast
 
 BLOCK = 4096
-SKETCH_BITS = 1024
+SKETCH_BITS, MOST_SKETCH_BITS = 1 << 10, 1 << 16
+# So many keys are sent to every task rather than shuffling all texts to meet them.
+KEY_ROWS = 1_000_000
+# Chunk keys keep their upper 48 bits: the rest would only add to what is shuffled.
+CHUNK_BITS = np.uint64((1 << 64) - (1 << 16))
 
 
 def bands(size: int, percent: int) -> list[tuple[int, int, int]]:
@@ -64,17 +71,26 @@ def chunk_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         use = np.flatnonzero(filled >= least)
         value = folded[cuts[use + 1]] ^ folded[cuts[use]]
         keys.append(mix(value + mix(np.uint64(band << 32) + use.astype(np.uint64))))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    return np.concatenate(keys) & CHUNK_BITS if keys else np.zeros(0, np.uint64)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Parity bits: every shingle flips one."""
-    return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    """Parity bits: every shingle flips one. There are at least twice as many bits as shingles, up to MOST_SKETCH_BITS."""
+    bits = min(max(SKETCH_BITS, 1 << (2 * len(shingles)).bit_length()), MOST_SKETCH_BITS)
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of one width: a longer one becomes what it would be with the bits of the shortest."""
+    width = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), 0) for s in sketches])
 
 
-def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: str, beside: tuple[str, ...] = ()) -> DataFrame:
-    """Per document its `n` shingles and either a signature of the set with its chunk keys, or the set; `beside` are columns to keep."""
+def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: str) -> DataFrame:
+    """Per document its `n` shingles and a signature of their set with a sketch or the chunk keys, or the set itself."""
     kind = docs.schema[key].dataType.simpleString()
+    fields = {"sketch": "signature bigint, sketch binary", "keys": "signature bigint, keys array<bigint>", "set": "shingles array<bigint>"}[what]
+    names = ["id", "n", *[f.split()[0] for f in fields.split(", ")]]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,32 +99,46 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, percent: int, what: s
                 words = word_hashes(data, starts, ends)
                 sets = [shingle_hashes(words[a:b], size) for a, b in zip(first[:-1], first[1:], strict=True)]
                 out = [batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64())]
-                if what == "set":
-                    lists, names = sets, ["id", "n", "sketch", "shingles"]
+                if what != "set":
+                    out.append(pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)))
+                if what == "sketch":
                     out.append(pa.array([sketch(s) for s in sets], pa.binary()))
                 else:
-                    out.append(pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)))
-                    lists = [chunk_keys(s, percent) if len(s) else s for s in sets]
-                    names = ["id", "n", "signature", "keys"]
-                ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
-                flat = np.concatenate(lists) if lists else np.zeros(0, np.uint64)
-                out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))))
-                kept = [batch.column(2 + i).slice(row, len(sets)) for i in range(len(beside))]
-                yield pa.RecordBatch.from_arrays([*out, *kept], [*names, *beside])
+                    lists = [chunk_keys(s, percent) if len(s) else s for s in sets] if what == "keys" else sets
+                    ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+                    flat = np.concatenate(lists) if lists else np.zeros(0, np.uint64)
+                    out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))))
+                yield pa.RecordBatch.from_arrays(out, names)
 
-    fields = "sketch binary, shingles array<bigint>" if what == "set" else "signature bigint, keys array<bigint>"
-    more = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in beside)
-    return docs.select(key, text, *beside).mapInArrow(rows, f"id {kind}, n bigint, {fields}{more}")
+    return docs.select(key, text).mapInArrow(rows, f"id {kind}, n bigint, {fields}")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
-    return _similar(pairs.join(of("a"), "a").join(of("b"), "b"), percent)
-
+def _alike(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't rule out that their sets are similar enough."""
+    of = lambda side: members.select(F.col("id").alias(side), F.col("n").alias(f"{side}_n"), F.col("sketch").alias(f"{side}_sketch"))
 
-def _similar(both: DataFrame, percent: int) -> DataFrame:
-    """The rows (a, b, a_set, b_set) whose sets are similar enough, as (a, b)."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch["a_sketch"].to_pylist(), batch["b_sketch"].to_pylist(), strict=True)
+            differ = np.array([np.bitwise_count(np.bitwise_xor(*folded([*x]))).sum(dtype=np.int64) for x in both], np.int64)
+            n = batch["a_n"].to_numpy() + batch["b_n"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(differ * (100 + percent) <= (100 - percent) * n))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    both = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "a_n", "b_n", "a_sketch", "b_sketch")
+    return both.mapInArrow(near, f"a {kind}, b {kind}").distinct()
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. Sets are made of these documents only."""
+    pairs = stored(pairs)
+    few = lambda rows: bounded_broadcast(rows, KEY_ROWS)
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts = texts.join(few(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
+    sets = stored(_sets(texts, "id", "text", size, percent, "set"))
+    of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
+    # The second documents go to the first ones, of which a group of near copies has only one.
+    both = of("b").join(few(pairs), "b").join(of("a").join(few(pairs.select("a").distinct()), "a", "left_semi"), "a")
     both = both.withColumn("common", F.size(F.array_intersect("a_set", "b_set")))
     return both.filter(F.col("common") * (100 + percent) >= percent * (F.size("a_set") + F.size("b_set"))).select("a", "b")
 
@@ -122,33 +152,25 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     words is one shingle; null and empty texts have none and link with nothing.
     `key` must be unique and not null.
     """
-    sketched = _sets(docs, key, text, size, percent, "sketch")
-    members = stored(sketched.select("id", "n", "signature"))
+    members = stored(_sets(docs, key, text, size, percent, "sketch"))
     firsts = members.filter("n > 0").groupBy("signature", "n").agg(F.min("id").alias("first"))
 
-    one = sketched.filter("n > 0").groupBy("signature", "n").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
+    # Only the first document of equal sets gives its chunks.
+    copies = stored(members.join(firsts, ["signature", "n"]).filter("id <> first").select("id", "signature").distinct())
+    one = _sets(docs, key, text, size, percent, "keys").join(bounded_broadcast(copies, KEY_ROWS), ["id", "signature"], "left_anti")
     met = one.select("id", F.explode("keys").alias("chunk"))
     in_chunk = Window.partitionBy("chunk").orderBy("id")
-    met = stored(met.select("chunk", "id", F.first("id").over(in_chunk).alias("a")).filter("id <> a"))
-
-    pairs = stored(met.select("a", F.col("id").alias("b")).distinct())
+    met = met.select("chunk", "id", F.first("id").over(in_chunk).alias("a"), F.lag("id").over(in_chunk).alias("before"))
+    met = stored(met.filter("id <> a and id <> before").drop("before"))
 
     # Most documents of a group are similar to its first one; what that settles needs no other comparison.
-    # A document's set is made with that one's id beside it, so it is shuffled once, straight to its partner.
-    closest = stored(pairs.groupBy("b").agg(F.min("a").alias("near")))
-    wanted = closest.select(F.col("b").alias("id"), "near", F.lit(False).alias("leads"))
-    wanted = wanted.union(closest.select("near", F.lit(None), F.lit(True))).union(pairs.select("a", F.lit(None), F.lit(False)))
-    wanted = wanted.groupBy("id").agg(F.max("near").alias("near"), F.max("leads").alias("leads"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id")
-    sets = stored(_sets(texts, "id", "text", size, percent, "set", ("near", "leads")))
-    followers = sets.filter("near is not null").select(F.col("near").alias("a"), F.col("id").alias("b"), F.col("shingles").alias("b_set"))
-    leaders = sets.filter("leads").select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
-    links = stored(_similar(followers.join(leaders, "a"), percent))
+    closest = met.groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a"))
+    links = stored(_verified(_alike(closest, members, percent), docs, key, text, size, percent))
     chunks = met.select("chunk", "id").union(met.select("chunk", "a").distinct())
     groups = components(links)
     placed = chunks.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    groups = components(links.union(_verified(_near(placed, sets, percent), sets, percent)))
+    groups = components(links.union(_verified(_near(placed, members, percent), docs, key, text, size, percent)))
 
     of_first = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left")
     of_first = of_first.select("signature", "n", F.coalesce("component", "first").alias("component_id"))
@@ -156,7 +178,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _near(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _near(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that share a chunk, lie in different components and have sketches near enough.
 
     Of chunks with the same documents one is enough. A chunk's documents are dealt
@@ -168,7 +190,7 @@ def _near(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.bit_xor(F.xxhash64("id")).alias("s"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("t")).filter("x <> y")
     chunks = chunks.groupBy("m", "s", "t").agg(F.min("chunk").alias("chunk"))
     blocks = F.ceil(F.col("m") / BLOCK)
-    rows = placed.join(chunks.select("chunk", blocks.alias("blocks")), "chunk").join(sets.select("id", "n", "sketch"), "id")
+    rows = placed.join(chunks.select("chunk", blocks.alias("blocks")), "chunk").join(members.select("id", "n", "sketch"), "id")
     own = F.pmod(F.xxhash64(F.lit(2), "id"), F.col("blocks"))
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     rows = rows.select("chunk", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
@@ -178,7 +200,7 @@ def _near(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         own, ids = group["own"].to_numpy(), group["id"].combine_chunks()
         inside, n = group["component"].to_numpy(), group["n"].to_numpy()
-        bits = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(own), -1)
+        bits = folded(group["sketch"].to_pylist())
         cross = group["low"][0].as_py() != group["high"][0].as_py()
         found = []
         for i in range(len(own)):
@@ -206,7 +228,7 @@ def _near(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     dealt = rows.repartition("chunk", "low", "high").sortWithinPartitions("chunk", "low", "high")
     near = dealt.mapInArrow(tasks, f"a {kind}, b {kind}")
-    return stored(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -215,6 +237,9 @@ def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
     Rows without a key are all kept: nothing tells which of them to prefer.
     """
     named = docs.filter(F.col(key).isNotNull())
-    groups = similar_groups(named, key, text, size, percent)
-    first = named.join(groups.filter(F.col("component_id") == F.col(key)).select(key), key, "left_semi").select(*docs.columns)
-    return first.dropDuplicates([key, text]).union(docs.filter(F.col(key).isNull()))
+    groups = similar_groups(named, key, text, size, percent).groupBy(key).agg(F.max(F.col("component_id") == F.col(key)).alias("first"))
+    few = lambda rows: bounded_broadcast(stored(rows.select(key)), KEY_ROWS)
+    kept = docs.join(few(groups.filter("not first")), key, "left_anti").select(*docs.columns)
+    repeated = few(named.groupBy(key).count().filter("count > 1"))
+    return kept.join(repeated, key, "left_anti").select(*docs.columns).union(
+        kept.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key, text]))

@@ -70,6 +70,16 @@ def test_first_of_each_group_keeps_rows_without_key_and_repeated_rows_once(spark
     assert Counter(tuple(r) for r in jaccard.first_of_each_group(docs).collect()) == Counter([rows[0], *rows[3:]])
 
 
+def test_sketches_tell_long_unrelated_sets_apart():
+    r = np.random.default_rng(1)
+    a, b = (np.unique(r.integers(0, 1 << 64, n, np.uint64)) for n in (5000, 7000))
+    assert len(jaccard.sketch(a)) < len(jaccard.sketch(np.concatenate((a, b))))
+    both = jaccard.folded([jaccard.sketch(a), jaccard.sketch(np.concatenate((a, b)))])
+    # 80% of the union: no more than a ninth of both sizes may differ.
+    assert np.bitwise_count(both[0] ^ both[1]).sum() * 9 > len(a) + len(a) + len(b)
+    assert (both[0] ^ both[1] == jaccard.folded([jaccard.sketch(b), jaccard.sketch(a)])[0]).all()
+
+
 def test_repeats_equal_a_search_for_every_string(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
