@@ -10,6 +10,7 @@ from ledgerflow.functions.money import MONEY
 from ledgerflow.functions.text import posting_file_date
 from ledgerflow.operators.legs import money_legs
 from ledgerflow.operators.versions import ACCOUNT_BROADCAST_ROWS, effective_versions
+from ledgerflow.session import written
 from ledgerflow.sources.tables import bounded_broadcast
 
 
@@ -49,38 +50,25 @@ def posting_anomaly_score(postings: DataFrame, accounts: DataFrame) -> DataFrame
     legs = money_legs(postings)
     lx = F.log1p(F.abs((F.col("debet") + F.col("credit")).cast("double")))
     stats = legs.groupBy("account_rk").agg(F.avg(lx).alias("mu"), F.stddev_samp(lx).alias("sd"))
-    stats = bounded_broadcast(stats, ACCOUNT_BROADCAST_ROWS)
+    spans = effective_versions(accounts).groupBy("account_rk").agg(F.collect_list(F.struct("eff_start", "eff_end")).alias("spans"))
+    # All that is known of an account meets a posting in one join a side. It is stored, so that a hot account's postings can be split.
+    known = bounded_broadcast(written(stats.join(spans, "account_rk", "left"), "accounts"), ACCOUNT_BROADCAST_ROWS)
     pairs = postings.groupBy("debet_account_rk", "credit_account_rk").agg(F.count(F.lit(1)).alias("pair_postings"))
-    v = bounded_broadcast(effective_versions(accounts).select(
-        F.col("account_rk").alias("_a"), F.col("eff_start").alias("_s"), F.col("eff_end").alias("_e")),
-        ACCOUNT_BROADCAST_ROWS)
-    days = legs.select("on_date", "account_rk").distinct()
-    valid = days.join(v, (F.col("account_rk") == F.col("_a")) & valid_on(F.col("_s"), F.col("_e"), F.col("on_date")),
-                      "left_semi").withColumn("ok", F.lit(1))
 
-    def side(prefix: str) -> DataFrame:
-        return valid.select(F.col("on_date").alias("oper_date"), F.col("account_rk").alias(f"{prefix}_account_rk"),
-                            F.col("ok").alias(f"{prefix}_ok"))
+    def scored(rows: DataFrame, side: str) -> DataFrame:
+        """`rows` with the z-score of one side's amount, and whether its account has a version valid on the date."""
+        x = F.log1p(F.abs(F.coalesce(F.col(f"{side}_amount"), F.lit(0.0))))
+        z = F.when(F.col("sd").isNull() | (F.col("sd") == 0), F.lit(0.0)).otherwise((x - F.col("mu")) / F.col("sd"))
+        valid = F.exists("spans", lambda v: valid_on(v["eff_start"], v["eff_end"], F.col("oper_date")))
+        return rows.join(known.withColumnRenamed("account_rk", f"{side}_account_rk"), f"{side}_account_rk", "left").select(
+            *rows.columns, z.alias(f"z_{side}"), F.coalesce(valid, F.lit(False)).alias(f"{side}_ok"))
 
-    def moments(prefix: str) -> DataFrame:
-        return stats.select(F.col("account_rk").alias(f"{prefix}_account_rk"), F.col("mu").alias(f"mu_{prefix}"),
-                            F.col("sd").alias(f"sd_{prefix}"))
-
-    p = (postings
-         .join(moments("debet"), "debet_account_rk", "left")
-         .join(moments("credit"), "credit_account_rk", "left")
-         .join(pairs, ["debet_account_rk", "credit_account_rk"], "left")
-         .join(side("debet"), ["oper_date", "debet_account_rk"], "left")
-         .join(side("credit"), ["oper_date", "credit_account_rk"], "left"))
-
-    def zscore(amount: str, prefix: str):
-        x = F.log1p(F.abs(F.coalesce(F.col(amount), F.lit(0.0))))
-        sd = F.col(f"sd_{prefix}")
-        return F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((x - F.col(f"mu_{prefix}")) / sd)
+    p = postings.select("src_file", "src_line", "oper_date", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount")
+    p = scored(scored(p.join(pairs, ["debet_account_rk", "credit_account_rk"], "left"), "debet"), "credit")
 
     lag = F.coalesce(F.greatest(F.datediff(posting_file_date(F.col("src_file")), F.col("oper_date")), F.lit(0)), F.lit(0))
-    zd, zc = zscore("debet_amount", "debet"), zscore("credit_amount", "credit")
-    no_acc = (F.col("debet_ok").isNull() | F.col("credit_ok").isNull()).cast("int")
+    zd, zc = F.col("z_debet"), F.col("z_credit")
+    no_acc = (~(F.col("debet_ok") & F.col("credit_ok"))).cast("int")
     score = F.greatest(F.abs(zd), F.abs(zc)) + F.lit(2.0) / F.col("pair_postings") + lag / F.lit(10.0) + F.lit(2.0) * no_acc
     return p.select(
         "src_file", "src_line", "oper_date", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount",
