@@ -3,6 +3,7 @@
 import datetime as dt
 
 from ledgerflow.operators.forecast import posting_anomaly_score
+from ledgerflow.operators.versions import legs_with_account
 
 DAY = dt.date(2018, 1, 10)
 
@@ -27,3 +28,10 @@ def test_anomaly_score_joins_postings_once_a_side_and_once_for_the_pair(spark):
     found = posting_anomaly_score(postings(spark), accounts(spark).filter("account_rk = 1"))
     assert optimized(found).count("Join LeftOuter") == 3
     assert {(r.pair_postings, r.no_account, r.z_debit) for r in found.collect()} == {(3, 1, 0.0)}
+
+
+def test_account_versions_are_shuffled_for_the_join_itself(spark):
+    legs = postings(spark).selectExpr("oper_date", "credit_account_rk as account_rk")
+    found = legs_with_account(legs, accounts(spark))
+    assert "Aggregate" not in optimized(found)
+    assert found.count() == 3
