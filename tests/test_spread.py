@@ -3,6 +3,7 @@
 import datetime as dt
 
 from ledgerflow.operators.forecast import posting_anomaly_score
+from ledgerflow.operators.quality import repeated_posting_lines
 from ledgerflow.operators.versions import legs_with_account
 
 DAY = dt.date(2018, 1, 10)
@@ -24,6 +25,12 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repeated_lines_are_counted_after_the_shuffle_only(spark):
+    found = repeated_posting_lines(postings(spark))
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert [(r.src_line, r.n_copies) for r in found.collect()] == [(2, 2)]
+
+
 def test_anomaly_score_joins_postings_once_a_side_and_once_for_the_pair(spark):
     found = posting_anomaly_score(postings(spark), accounts(spark).filter("account_rk = 1"))
     assert optimized(found).count("Join LeftOuter") == 3
