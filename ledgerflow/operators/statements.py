@@ -23,16 +23,21 @@ PIECE = ["account_rk", "on_date", "src_file", "lines"]
 
 
 def entries(postings: DataFrame) -> DataFrame:
-    """Two rows per posting: each account's side with its counterparty, exact amount and effect on debits less credits."""
-    side = lambda name, own, other, amount, sign: F.struct(
-        F.lit(name).alias("side"), F.col(own).alias("account_rk"), F.col(other).alias("counterparty_rk"),
-        amount0(amount).cast(MONEY).alias("amount"), (sign * amount0(amount)).cast(MONEY).alias("moved"))
-    both = F.inline(F.array(side("debit", "debet_account_rk", "credit_account_rk", "debet_amount", 1),
-                            side("credit", "credit_account_rk", "debet_account_rk", "credit_amount", -1)))
+    """Two rows per posting: each account's side with its counterparty and the amount as stored."""
+    side = lambda debit, own, other, amount: F.struct(
+        F.lit(debit).alias("debit"), F.col(own).alias("account_rk"), F.col(other).alias("counterparty_rk"), F.col(amount).alias("stored"))
+    both = F.inline(F.array(side(True, "debet_account_rk", "credit_account_rk", "debet_amount"),
+                            side(False, "credit_account_rk", "debet_account_rk", "credit_amount")))
     return postings.select(F.col("oper_date").alias("on_date"), "src_file", "src_line",
                            F.floor(F.col("src_line") / PIECE_LINES).alias("lines"), both)
 
 
+def exact(legs: DataFrame) -> DataFrame:
+    """`legs` with exact amounts and their effect on debits less credits."""
+    amount = amount0("stored")
+    return legs.withColumns({"amount": amount.cast(MONEY), "moved": F.when(F.col("debit"), amount).otherwise(-amount).cast(MONEY)})
+
+
 def account_statements(postings: DataFrame, accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
     """Every entry of `period` whose account has a valid version that day, numbered per account, with the balance after it.
 
@@ -40,15 +45,17 @@ def account_statements(postings: DataFrame, accounts: DataFrame, opening: DataFr
     line, debit before credit; repeated postings are entries of their own.
     """
     legs = entries(postings.filter(F.col("oper_date").between(lit_date(period.start), lit_date(period.end))))
-    totals = legs.groupBy(*PIECE).agg(F.count(F.lit(1)).alias("n"), F.sum("moved").alias("moved"))
+    totals = exact(legs).groupBy(*PIECE).agg(F.count(F.lit(1)).alias("n"), F.sum("moved").alias("moved"))
     before = Window.partitionBy("account_rk").orderBy("on_date", "src_file", "lines").rowsBetween(Window.unboundedPreceding, -1)
     sign = balance_sign(F.col("char_type"))
     pieces = legs_with_account(totals, accounts, "on_date").join(opening, "account_rk", "left").select(
         *PIECE, sign.alias("sign"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("entries_before"),
         (F.coalesce("open_amt", zero()) + F.coalesce(F.sum(sign * F.col("moved")).over(before), zero())).alias("balance_before"))
-    order = ["src_line", F.desc("side"), "counterparty_rk", "amount"]
+    order = ["src_line", F.desc("debit"), "counterparty_rk", "amount"]
     so_far = Window.partitionBy(*PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = legs.withColumns({"entry": F.row_number().over(so_far), "moved": F.sum("moved").over(so_far)})
+    # Amounts become exact after the shuffle: as decimals they are three times as wide.
+    numbered = exact(legs.repartition(*PIECE)).withColumns({"entry": F.row_number().over(so_far), "moved": F.sum("moved").over(so_far)})
     return numbered.join(pieces, PIECE).select(
-        "account_rk", (F.col("entries_before") + F.col("entry")).alias("entry_no"), "on_date", "side", "counterparty_rk", "amount",
+        "account_rk", (F.col("entries_before") + F.col("entry")).alias("entry_no"), "on_date",
+        F.when(F.col("debit"), "debit").otherwise("credit").alias("side"), "counterparty_rk", "amount",
         (F.col("balance_before") + F.col("sign") * F.col("moved")).cast(MONEY).alias("balance_after"))

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import types as T
+
 from ledgerflow.operators.forecast import posting_anomaly_score
 from ledgerflow.operators.quality import repeated_posting_lines
+from ledgerflow.operators.statements import entries
 from ledgerflow.operators.versions import legs_with_account
 
 DAY = dt.date(2018, 1, 10)
@@ -42,3 +45,7 @@ def test_account_versions_are_shuffled_for_the_join_itself(spark):
     found = legs_with_account(legs, accounts(spark))
     assert "Aggregate" not in optimized(found)
     assert found.count() == 3
+
+
+def test_statement_entries_are_shuffled_without_decimals(spark):
+    assert not [f.name for f in entries(postings(spark)).schema if isinstance(f.dataType, T.DecimalType)]
