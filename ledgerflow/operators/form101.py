@@ -65,13 +65,11 @@ def account_measures(marts: Marts, accounts: DataFrame, periods: list[Period]) -
         if p.start == marts.period.start:
             opening = marts.opening.select("account_rk", F.col("balance_out_rub").alias("v"))
         else:
-            opening = marts.balance.filter(F.col("on_date") == lit_date(p.opening_date)).select(
-                "account_rk", F.col("balance_out_rub").alias("v"))
+            opening = marts.closing(p.opening_date).select("account_rk", F.col("balance_out_rub").alias("v"))
         parts.append(_values(opening, p, bin=F.col("v")))
         t = marts.turnover.filter(F.col("on_date").between(lit_date(p.start), lit_date(p.end)))
         parts.append(_values(t, p, tdeb=F.col("debet_amount_rub"), tcre=F.col("credit_amount_rub")))
-        closing = marts.balance.filter(F.col("on_date") == lit_date(p.end))
-        parts.append(_values(closing, p, bout=F.col("balance_out_rub")))
+        parts.append(_values(marts.closing(p.end), p, bout=F.col("balance_out_rub")))
     allp = reduce(lambda a, b: a.unionByName(b), parts)
     return (
         allp.groupBy("from_date", "to_date", "account_rk")

@@ -12,7 +12,7 @@ from ledgerflow.operators.loading import f101_lines, f101_rows
 from ledgerflow.operators.reconcile import reconcile, upload_consistency
 from ledgerflow.params import JANUARY, QUARTER, Period
 from ledgerflow.plans.marts import quarter_marts
-from ledgerflow.session import settled
+from ledgerflow.session import settled, written
 from ledgerflow.sources.tables import current_table, read_table
 
 OPENING = ["balance_in_rub", "balance_in_val", "balance_in_total"]
@@ -34,13 +34,13 @@ def form101(spark: SparkSession, folder: str, periods: list[Period], detail: boo
 
 
 def materialized(spark: SparkSession, marts: M.Marts) -> M.Marts:
-    """The marts re-derived from a checkpoint of their per-(account, day) frame.
+    """The marts re-derived from their spans in the checkpoint folder.
 
-    Form 101 reads the marts in several places per period; writing the shared
-    frame once to the checkpoint folder (and cutting its lineage) is cheaper
-    than recomputing it for every consumer.
+    Form 101 reads the marts in several places per period; writing the spans
+    once, without a row for every day, is cheaper than recomputing them for
+    every consumer.
     """
-    return M.marts_from_days(settled(marts.days), marts.period)
+    return M.marts_from_spans(written(M.stored_columns(marts.spans), "spans"), marts.period)
 
 
 def turnover_by_ledger_day(spark: SparkSession, folder: str) -> DataFrame:

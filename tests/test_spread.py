@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from ledgerflow.operators import marts as M
 from ledgerflow.operators.forecast import posting_anomaly_score
 from ledgerflow.operators.quality import repeated_posting_lines
 from ledgerflow.operators.statements import entries
 from ledgerflow.operators.versions import legs_with_account
+from ledgerflow.params import QUARTER
 
 DAY = dt.date(2018, 1, 10)
 
@@ -49,3 +51,14 @@ def test_account_versions_are_shuffled_for_the_join_itself(spark):
 
 def test_statement_entries_are_shuffled_without_decimals(spark):
     assert not [f.name for f in entries(postings(spark)).schema if isinstance(f.dataType, T.DecimalType)]
+
+
+def test_single_days_are_read_from_spans(spark):
+    rates = spark.createDataFrame([], "currency_rk long, data_actual_date date, data_actual_end_date date, reduced_cource double")
+    opening = spark.createDataFrame([(1, 100)], "account_rk long, open_amt int").selectExpr("*", "cast(null as int) as open_rub")
+    marts = M.build_marts(postings(spark), accounts(spark), rates, opening, QUARTER)
+    assert marts.spans.count() < 6
+    assert marts.balance.count() == 2 * QUARTER.n_days
+    for day, balances in ((dt.date(2018, 1, 9), {(1, 100), (2, 0)}), (DAY, {(1, 130), (2, -30)}), (QUARTER.end, {(1, 130), (2, -30)})):
+        of = lambda rows: {(r.account_rk, int(r.balance_out)) for r in rows.collect()}
+        assert of(marts.closing(day)) == of(marts.balance.filter(marts.balance.on_date == day)) == balances
