@@ -6,8 +6,10 @@ one vocabulary that no text leaves. The loss of every token under each model giv
 a difference; its mean is the document's score, lower for texts like the target.
 
 Every n-gram has its own exact counts in a stored table that grows with the corpus.
-No task holds that table: documents are scored in chunks, and a join brings each
-chunk the counts of the n-grams that occur in it.
+No task holds that table. It is dealt in parts by the four bytes before the last one, so
+that a part has all counts from which the losses of its longest n-grams follow. Documents
+are scored in chunks: a chunk sends each part its distinct n-grams and gets their counts.
+Only the longest n-grams are shuffled, in order and packed, not a row for each.
 """
 
 from __future__ import annotations
@@ -16,17 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.shared import shared_folder, stored
-from ledgerflow.llm.words import text_groups
+from ledgerflow.llm.words import mix, text_groups
 
 LENGTHS = (1, 2, 4, 5, 6, 7)
 STEPS = ((1, 2), (4, 5), (6, 7))  # lengths of a context and of the n-gram that extends it
 LONGEST = 7
 DIGIT = 9  # bits of a byte in an n-gram's number; 0 is a place before the text
+END = 257  # stands for the place after a text's last byte, so that each context is counted with what follows it
 CHUNK_BYTES = 16 << 20
+PARTS = 128  # of the table at least; larger collections have one for each CHUNK_BYTES
 TRUST = 4.0  # how many observations of a context weigh as much as the shorter context's estimate
 
 
@@ -55,64 +59,134 @@ def summed(grams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)
 
 
-def of_all_lengths(parts: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Distinct n-grams and counts of every length, from parts with those of the longest."""
-    longest, *counts = summed(*map(np.concatenate, zip(*parts, strict=True)))
-    for length in LENGTHS:
-        yield summed(shortened(longest, length), *counts)
+def turned(grams: np.ndarray) -> np.ndarray:
+    """Longest n-grams with the four bytes before the last one in front, which brings those of one part together."""
+    return (grams >> DIGIT & (1 << 4 * DIGIT) - 1) << 3 * DIGIT | grams >> 5 * DIGIT << DIGIT | grams & (1 << DIGIT) - 1
 
 
-def count(docs: DataFrame, text: str, target: str) -> DataFrame:
-    """(gram, n_all, n_target): occurrences of each n-gram; `target` is a boolean column."""
+def turned_back(keys: np.ndarray) -> np.ndarray:
+    return (keys >> DIGIT & (1 << 2 * DIGIT) - 1) << 5 * DIGIT | keys >> 3 * DIGIT << DIGIT | keys & (1 << DIGIT) - 1
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed by place of their bytes, since most of the upper ones are equal."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def dealt(parts: int, grams: np.ndarray, *counts: np.ndarray) -> Iterator[dict]:
+    """Distinct longest n-grams with their counts as one packed row for each part of the table."""
+    keys = turned(grams)
+    order = np.argsort(keys)
+    part = (mix((keys[order] >> 3 * DIGIT).astype(np.uint64)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    again = np.argsort(part, kind="stable")
+    order, part = order[again], part[again].astype(np.int64)
+    keys, counts = keys[order], [c[order] for c in counts]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        yield {"part": int(part[a]), "n": b - a, "grams": packed(np.diff(keys[a:b], prepend=0)),
+               **{f"count{i}": packed(c[a:b]) for i, c in enumerate(counts)}}
+
+
+def grams_of(row: dict) -> np.ndarray:
+    return turned_back(np.cumsum(unpacked(row["grams"], row["n"])))
+
+
+def count(docs: DataFrame, text: str, target: str, parts: int) -> DataFrame:
+    """(part, gram, n_all, n_target): occurrences of each n-gram of four and more bytes; `target` is a boolean column."""
+    fields = pa.schema([("part", pa.int64()), ("n", pa.int64()), ("grams", pa.binary()), ("count0", pa.binary()), ("count1", pa.binary())])
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        found, size = [], 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for columns in of_all_lengths(parts) if parts else ():
-                yield from pa.table(dict(zip(("gram", "a", "t"), columns, strict=True))).to_batches(100_000)
+            if found:
+                yield pa.RecordBatch.from_pylist([*dealt(parts, *summed(*map(np.concatenate, zip(*found, strict=True))))], fields)
 
         for batch in batches:
             chosen = np.array(batch.column(1).fill_null(False).to_pylist(), bool)
             for row, data, at in text_groups(batch.column(0)):
+                grams, n = longest_grams(data, at), np.diff(at)
+                ends = (grams[at[1:][n > 0] - 1] & (1 << DIGIT * (LONGEST - 1)) - 1) << DIGIT | END
+                own = chosen[row:row + len(n)]
                 # The last bit says whether the text is a target.
-                marked = np.sort(longest_grams(data, at).view(np.uint64) << np.uint64(1)
-                                 | np.repeat(chosen[row:row + len(at) - 1], np.diff(at)).astype(np.uint64))
+                marked = np.sort(np.concatenate((grams, ends)).view(np.uint64) << np.uint64(1)
+                                 | np.concatenate((np.repeat(own, n), own[n > 0])).astype(np.uint64))
                 first = np.flatnonzero(np.concatenate(([True], marked[1:] != marked[:-1]))[:len(marked)])
-                n = np.diff(np.append(first, len(marked)))
-                parts.append(((marked[first] >> np.uint64(1)).astype(np.int64), n, n * (marked[first] & np.uint64(1)).astype(np.int64)))
+                times = np.diff(np.append(first, len(marked)))
+                found.append(((marked[first] >> np.uint64(1)).astype(np.int64), times, times * (marked[first] & np.uint64(1)).astype(np.int64)))
                 size += len(data)
                 if size >= CHUNK_BYTES:
                     yield from rows()
-                    parts, size = [], 0
+                    found, size = [], 0
         yield from rows()
 
-    rows = docs.select(text, target).mapInArrow(partial, "gram bigint, a bigint, t bigint")
-    return rows.groupBy("gram").agg(F.sum("a").alias("n_all"), F.sum("t").alias("n_target"))
+    def whole(rows: pa.Table) -> pa.Table:
+        part = rows["part"][0].as_py()
+        grams, *counts = summed(*map(np.concatenate, zip(*[
+            (grams_of(r), unpacked(r["count0"], r["n"]), unpacked(r["count1"], r["n"])) for r in rows.to_pylist()], strict=True)))
+        before, inside = grams >> DIGIT, grams & (1 << DIGIT) - 1 != END
+        out = []
+        for length in LENGTHS[2:]:
+            # Contexts are counted by all that follows them.
+            of, which = (grams, inside) if length in (5, LONGEST) else (before, before > 0)
+            out.append(summed(shortened(of[which], length), *(c[which] for c in counts)))
+        grams, n_all, n_target = map(np.concatenate, zip(*out, strict=True))
+        return pa.table({"part": np.full(len(grams), part), "gram": grams, "n_all": n_all, "n_target": n_target})
+
+    rows = docs.select(text, target).mapInArrow(partial, "part bigint, n bigint, grams binary, count0 binary, count1 binary")
+    return rows.groupBy("part").applyInArrow(whole, "part bigint, gram bigint, n_all bigint, n_target bigint")
+
+
+def of_length(length: int) -> Column:
+    return F.shiftright("gram", DIGIT * (LONGEST - 1)) == 300 + length
 
 
 def fit(docs: DataFrame, text: str = "text", target: str = "target") -> str:
-    """Count both models over all of `docs` and store them as a table; returns its path."""
+    """Count both models over all of `docs` and store them as a table, one row an n-gram; returns its path."""
     path = shared_folder(docs.sparkSession, "ngrams")
-    count(docs, text, target).write.option("compression", "zstd").parquet(path)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = max(PARTS, size // CHUNK_BYTES)
+    store = lambda rows: rows.withColumn("parts", F.lit(parts).cast("long")).write.mode("append").option("compression", "zstd").parquet(path)
+    store(count(docs, text, target, parts))
+    # N-grams of one and two bytes are few and belong to no part.
+    ending = [F.col("gram").bitwiseAND((1 << DIGIT * n) - 1).bitwiseOR(F.lit(300 + n << DIGIT * (LONGEST - 1))) for n in LENGTHS[:2]]
+    short = docs.sparkSession.read.parquet(path).filter(of_length(5)).select(F.explode(F.array(*ending)).alias("gram"), "n_all", "n_target")
+    store(short.groupBy("gram").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).select(
+        F.lit(None).cast("long").alias("part"), "gram", "n_all", "n_target"))
     return path
 
 
-def losses(grams: np.ndarray, known: np.ndarray, counts: np.ndarray, totals: tuple[int, int]) -> np.ndarray:
-    """Bits of the last byte of each longest n-gram, by model and n-gram; counts[model] belong to the sorted n-grams `known`."""
+def distinct(grams: np.ndarray) -> np.ndarray:
+    """The distinct n-grams in order."""
+    grams = np.sort(grams)
+    return grams[np.concatenate(([True], grams[1:] != grams[:-1]))[:len(grams)]]
+
 
-    def times(wanted: np.ndarray) -> np.ndarray:
+def times(grams: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """By step, context or extended n-gram, model and longest n-gram: the counts from four bytes on; counts[model] belong to the sorted n-grams `known`."""
+
+    def of(wanted: np.ndarray) -> np.ndarray:
         if not len(known):
-            return np.zeros((2, len(wanted)))
+            return np.zeros((2, len(wanted)), np.int64)
         at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        return np.where(known[at] == wanted, counts[:, at], 0).astype(float)
+        return np.where(known[at] == wanted, counts[:, at], 0)
 
-    every = np.array(totals, float)[:, None]
-    p = (times(shortened(grams, 1)) + TRUST / 256) / (every + TRUST)
     before = grams >> DIGIT
-    for context, gram in STEPS:
-        seen = np.where(before > 0, times(shortened(before, context)), 0)
-        p = (np.minimum(times(shortened(grams, gram)), seen) + TRUST * p) / (seen + TRUST)
+    return np.stack([np.stack((np.where(before > 0, of(shortened(before, context)), 0), of(shortened(grams, gram)))) for context, gram in STEPS[1:]])
+
+
+def losses(grams: np.ndarray, longer: np.ndarray, singles: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Bits of the last byte of each longest n-gram, by model and n-gram, from its `times` and the counts of all single bytes and pairs."""
+    every = singles.sum(axis=1, keepdims=True)
+    last, before = grams & (1 << DIGIT) - 1, grams >> DIGIT & (1 << DIGIT) - 1
+    p = (singles[:, last] + TRUST / 256) / (every + TRUST)
+    for seen, both in ((np.where(before > 0, singles[:, before], 0), pairs[:, grams & (1 << 2 * DIGIT) - 1]), *longer):
+        p = (np.minimum(both, seen) + TRUST * p) / (seen + TRUST)
     return -np.log2(p)
 
 
@@ -140,16 +214,22 @@ def entropy_difference(docs: DataFrame, path: str, key: str = "doc_id", text: st
     `path` is a fitted pair of models. A text without bytes has null bits and score.
     """
     table = docs.sparkSession.read.parquet(path)
-    single = F.shiftright("gram", DIGIT * (LONGEST - 1)) == 301
-    totals = tuple(n or 0 for n in table.filter(single).agg(F.sum("n_all"), F.sum("n_target")).first())
+    parts = table.agg(F.max("parts")).first()[0] or PARTS
+    short = table.filter("part is null").select("gram", "n_all", "n_target").toArrow()
+    singles, pairs = np.zeros((2, 1 << DIGIT)), np.zeros((2, 1 << 2 * DIGIT))
+    gram, *counts = (short[c].to_numpy() for c in short.column_names)
+    for into, length in ((singles, 1), (pairs, 2)):
+        own = gram >> DIGIT * (LONGEST - 1) == 300 + length
+        into[:, gram[own] & into.shape[1] - 1] = [n[own] for n in counts]
     chunks = in_chunks(docs, key, text)
+    wanted_fields = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("n", pa.int64()), ("grams", pa.binary())])
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, parts = None, []
+        now, found = None, []
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for (grams,) in of_all_lengths(parts) if parts else ():
-                yield from pa.table({"chunk": np.full(len(grams), now), "gram": grams}).to_batches(100_000)
+            if found:
+                yield pa.RecordBatch.from_pylist([{"chunk": now, **row} for row in dealt(parts, distinct(np.concatenate(found)))], wanted_fields)
 
         for batch in batches:
             names = batch.column(0).to_pylist()
@@ -157,29 +237,41 @@ def entropy_difference(docs: DataFrame, path: str, key: str = "doc_id", text: st
             for a, b in zip(cuts, [*cuts[1:], len(names)], strict=True):
                 if names[a] != now:
                     yield from rows()
-                    now, parts = names[a], []
-                parts += [(np.unique(longest_grams(data, at)),) for _, data, at in text_groups(batch.column(1).slice(a, b - a))]
+                    now, found = names[a], []
+                found += [distinct(longest_grams(data, at)) for _, data, at in text_groups(batch.column(1).slice(a, b - a))]
         yield from rows()
 
+    def answered(model: pa.Table, asked: pa.Table) -> pa.Table:
+        known, *counts = (model[c].to_numpy() for c in ("gram", "n_all", "n_target"))
+        order = np.argsort(known)
+        known, counts = known[order], np.stack(counts)[:, order]
+        return asked.select(["chunk", "n", "grams"]).append_column(
+            "times", pa.array([packed(times(grams_of(row), known, counts).ravel()) for row in asked.to_pylist()], pa.binary()))
+
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        grams = found["gram"].to_numpy()
-        order = np.argsort(grams)
-        known, counts = grams[order], np.stack([found[c].to_numpy()[order] for c in ("n_all", "n_target")])
+        found = found.to_pylist()
+        known = np.concatenate([np.zeros(0, np.int64), *map(grams_of, found)])
+        bits = np.concatenate([np.zeros((2, 0)), *(
+            losses(grams_of(r), unpacked(r["times"], 8 * r["n"]).reshape(2, 2, 2, -1), singles, pairs) for r in found)], axis=1)
+        order = np.argsort(known)
+        known, bits = known[order], bits[:, order]
         out = []
         for batch in texts.select(["key", "text"]).to_batches():
             for row, data, at in text_groups(batch.column(1)):
                 n = np.diff(at)
-                distinct, place = np.unique(longest_grams(data, at), return_inverse=True)
+                own, place = np.unique(longest_grams(data, at), return_inverse=True)
                 sums = np.zeros((2, len(data) + 1))
-                np.cumsum(losses(distinct, known, counts, totals)[:, place], axis=1, out=sums[:, 1:])
+                np.cumsum(bits[:, np.searchsorted(known, own)][:, place], axis=1, out=sums[:, 1:])
                 background, target = ((s[at[1:]] - s[at[:-1]]) / np.maximum(n, 1) for s in sums)
-                bits = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
-                out.append(pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), pa.array(n), *bits],
+                means = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
+                out.append(pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), pa.array(n), *means],
                                                       [key, "n_tokens", "target_bits", "background_bits", "score"]))
         return pa.Table.from_batches(out)
 
     kind = docs.schema[key].dataType.simpleString()
-    # Two tasks may read parts of one chunk and want an n-gram twice; score takes either row.
-    found = chunks.select("chunk", "text").mapInArrow(wanted, "chunk bigint, gram bigint").join(table, "gram")
+    # Two tasks may read parts of one chunk and want an n-gram twice; score takes either answer.
+    asked = chunks.select("chunk", "text").mapInArrow(wanted, "chunk bigint, part bigint, n bigint, grams binary")
+    model = table.filter("part is not null").select("part", "gram", "n_all", "n_target")
+    found = model.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answered, "chunk bigint, n bigint, grams binary, times binary")
     return chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         score, f"`{key}` {kind}, n_tokens bigint, target_bits double, background_bits double, score double")

@@ -189,6 +189,17 @@ def test_losses_follow_from_exact_counts(spark):
         assert [got[i].background_bits, got[i].target_bits] == pytest.approx(want)
 
 
+def test_ngrams_travel_packed():
+    words = random.Random(7).choices(["rain", "sea", "light", "and", "the", "over"], k=20_000)
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    grams = entropy.distinct(entropy.longest_grams(data, np.array([0, len(data)])))
+    rows = list(entropy.dealt(16, grams, grams))
+    assert len(rows) <= 16 and sum(len(r["grams"]) for r in rows) < 6 * len(grams)
+    found = np.concatenate([entropy.grams_of(r) for r in rows])
+    assert np.array_equal(np.sort(found), grams)
+    assert np.array_equal(found, np.concatenate([entropy.unpacked(r["count0"], r["n"]) for r in rows]))
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>a</p>", 2: None, 3: "<p>a</p>", 4: "", 5: "é\r\n\r\n"}
     pages = spark.createDataFrame([(k, None if k == 1 else "http://a/\n b", v) for k, v in html.items()], "page_id long, url string, html string")
