@@ -25,9 +25,10 @@ LOAD_ROWS = 200_000
 
 
 def apply_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    # A batch is one partition, and both are written as their aggregate dealt them.
     number = F.lit(batch_id).alias("batch")
-    wh.replace(FILES, batch.groupBy("loaded_at").agg(F.max(posting_file_date(F.col("src_file"))).alias("file_date")).select("*", number), [batch_id])
-    wh.replace(TOTALS, daily_turnover(batch, "loaded_at").select("*", number), [batch_id])
+    wh.replace(FILES, batch.groupBy("loaded_at").agg(F.max(posting_file_date(F.col("src_file"))).alias("file_date")).select("*", number), [batch_id], balanced=False)
+    wh.replace(TOTALS, daily_turnover(batch, "loaded_at").select("*", number), [batch_id], balanced=False)
 
 
 def start_late_quarantine_stream(postings_stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
