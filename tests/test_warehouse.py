@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import upsert
+from ledgerflow.params import QUARTER
+from ledgerflow.plans.mart_jobs import BALANCE, TURNOVER, build_marts_into
 from ledgerflow.sources.warehouse import AuditLog, Warehouse
+from ledgerflow.streaming import lateness
 
 D = dt.date
 BALANCES = "on_date date, account_rk long, currency_rk long, balance_out double, src_file string, src_line int, loaded_at timestamp_ntz"
@@ -83,3 +86,41 @@ def test_log_keeps_entries_of_failed_steps(spark, scratch):
     rows = log.read().collect()
     assert sorted(r.message for r in rows) == ["bad: failed: ValueError: no", "bad: start", "good: end", "good: start"]
     assert len({r.id for r in rows}) == 4
+
+
+class Watched(Warehouse):
+    """Keeps which tables were written, and whether their rows were shuffled for it."""
+
+    def __init__(self, *args):
+        super().__init__(*args)
+        self.writes = []
+
+    def save(self, table, rows, balanced=True):
+        self.writes.append((table, balanced))
+        super().save(table, rows, balanced)
+
+
+def test_a_given_table_is_changed_in_one_write(spark, scratch):
+    rows = [(D(2018, 2, d), d, f"ft_posting_f_201802{d}_1.csv") for d in (14, 15, 16)]
+    spark.createDataFrame(rows, "oper_date date, debet_account_rk long, src_file string").write.parquet(f"{scratch}/given/ft_posting_f.parquet")
+    wh = Watched(spark, f"{scratch}/wh", f"{scratch}/given")
+    assert wh.change("ft_posting_f", F.col("oper_date") > F.lit(D(2018, 2, 14))) == 2
+    assert [r.debet_account_rk for r in wh.read("ft_posting_f").collect()] == [14]
+    assert wh.writes == [("ft_posting_f", False)]
+    assert wh.change("ft_posting_f", F.col("debet_account_rk") == 14, {"debet_account_rk": F.lit(7).cast("long")}) == 1
+    assert [r.debet_account_rk for r in wh.read("ft_posting_f").collect()] == [7]
+
+
+def test_marts_are_stored_without_a_shuffle_of_their_days(spark, scratch):
+    wh = Watched(spark, scratch)
+    assert build_marts_into(wh, AuditLog(wh), QUARTER).count() == 0
+    assert {(TURNOVER, False), (BALANCE, False)} <= set(wh.writes)
+
+
+def test_a_batch_of_late_totals_is_shuffled_once(spark, scratch):
+    wh = Watched(spark, scratch)
+    batch = spark.createDataFrame([(D(2018, 2, 1), 1, 2, 5.0, 5.0, "ft_posting_f_20180201_1.csv", dt.datetime(2018, 2, 2))],
+                                  "oper_date date, debet_account_rk long, credit_account_rk long, debet_amount double, credit_amount double, src_file string, loaded_at timestamp_ntz")
+    lateness.apply_batch(wh, batch, 0)
+    assert lateness.turnover_result(wh).count() == 2
+    assert not any(balanced for _, balanced in wh.writes)
