@@ -33,12 +33,31 @@ from ledgerflow.llm.wavelet import WaveletMatrix
 SHARD_TOKENS = 1 << 21
 KNOWN_PIECES = 800_000
 TEXTS_AT_ONCE = 2048
+UNITS_AT_ONCE = 1 << 16
 
 
 # How this kind of byte-level vocabulary splits a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 OTHER_SPACE = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace() and c != " "]
 
+# ASCII letters, and printable ASCII characters that are neither letters nor digits.
+LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+MARK = np.array([32 < i < 127 and not chr(i).isalnum() for i in range(256)])
+
+
+def joined_runs(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ids, given by all ids and the end of each run, followed by other runs."""
+    return np.concatenate((one[0], other[0])), np.concatenate((one[1], other[1] + len(one[0])))
+
+
+def copied_runs(runs: tuple[np.ndarray, np.ndarray], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ids that `which` names, in its order."""
+    ids, ends = runs
+    sizes = np.diff(ends, prepend=0)
+    size = sizes[which]
+    to = np.cumsum(size)
+    return ids.take(np.repeat((ends - sizes)[which] - to + size, size) + np.arange(size.sum())), to
+
 
 class Encoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
@@ -55,15 +74,15 @@ class Encoder:
         self.by_piece = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(split) and "use_regex=True" in repr(split)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
-        self.after: dict[str, bytes] = {}
         size = self.tokenizer.get_vocab_size()
+        self.marks = self._alone([chr(i) if MARK[i] else "" for i in range(128)])
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
 
     def _learn(self, pieces: list[str]) -> None:
         """Words after a blank are encoded as one text, whose ids their lengths in bytes tell apart."""
         words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
         if words:
-            ids = np.array(self.tokenizer.encode("".join(words), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.cumsum([len(w.encode()) for w in words])
             cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
             data, start = ids.tobytes(), 0
@@ -74,42 +93,63 @@ class Encoder:
         for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
 
+    def _encoded(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of units that follow a blank, and where those of each end; they are encoded as one text, whose ids their lengths in bytes tell apart."""
+        parts = [np.zeros(0, "<u4")]
+        for i in range(0, len(units), UNITS_AT_ONCE):
+            joined = " " + " ".join(units.slice(i, UNITS_AT_ONCE).to_pylist())
+            parts.append(np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4"))
+        ids = np.concatenate(parts)
+        ends = np.cumsum(pc.binary_length(units).to_numpy() + 1)
+        return ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
+
+    def _alone(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that follow nothing, and where those of each end."""
+        found = [np.array(f.ids, "<u4") for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate(found), np.cumsum([len(f) for f in found])
+
     def _by_unit(self, texts: list[str]) -> list[bytes]:
         """The ids of texts in which blanks stand alone.
 
         A piece never goes on past a single blank, so what follows each blank is a
-        unit with ids of its own. Each distinct unit is looked up once; its ids are
+        unit with ids of its own. A mark after a last letter is a piece, too: a word
+        is encoded once, whatever mark follows it. The ids of each distinct unit are
         then copied to all its places together.
         """
         split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         at = split.offsets.to_numpy()
         coded = split.values.dictionary_encode()
-        units, which = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        which = coded.indices.to_numpy().copy()
         # The first unit of a text follows no blank.
-        firsts = [PIECES.findall(units[i]) for i in which[at[:-1]].tolist()]
-        which[at[:-1]] = np.arange(len(texts)) + len(units)
-        known, after = self.known, self.after
-        new = [u for u in units if u not in after]
-        pieces = [PIECES.findall(" " + u) for u in new]
-        self._learn(list(set().union(*pieces, *firsts) - known.keys()))
-        for unit, own in zip(new, pieces, strict=True):
-            after[unit] = known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own])
-        parts = [*map(after.__getitem__, units), *(b"".join([known[p] for p in own]) for own in firsts)]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        begins, size = np.cumsum(sizes) - sizes, sizes[which]
-        ends = np.cumsum(size)
-        ids = np.frombuffer(b"".join(parts), "<u4").take(np.repeat(begins[which] - ends + size, size) + np.arange(size.sum()))
+        first = np.zeros(len(which), bool)
+        first[at[:-1]] = True
+        firsts = self._alone(coded.dictionary.take(pa.array(which[first])).to_pylist())
+        inner = np.zeros(len(coded.dictionary), bool)
+        inner[which[~first]] = True
+        units = coded.dictionary.filter(pa.array(inner))
+        which[~first] = (np.cumsum(inner) - 1)[which[~first]]
+        which[first] = np.arange(len(texts)) + len(units)
+
+        last = np.zeros(len(units), np.int64)
+        if len(units):
+            ends, data = np.frombuffer(units.buffers()[1], np.int64)[1:len(units) + 1], np.frombuffer(units.buffers()[2], np.uint8)
+            last = np.where((np.diff(ends, prepend=0) > 1) & MARK[data[ends - 1]] & LETTER[data[ends - 2]], data[ends - 1], 0).astype(np.int64)
+        words = pc.if_else(pa.array(last > 0), pc.utf8_slice_codeunits(units, 0, -1), units).dictionary_encode()
+        parts = joined_runs(self._encoded(words.dictionary), self.marks)
+        after = np.stack((words.indices.to_numpy(), last + len(words.dictionary)), axis=1).ravel()
+        ids, ends = copied_runs(parts, after)
+        ids, ends = copied_runs(joined_runs((ids, ends[1::2]), firsts), which)
         cuts = np.concatenate(([0], ends))[at] * 4
         data = ids.tobytes()
         return [data[a:b] for a, b in itertools.pairwise(cuts.tolist())]
 
     def forget(self) -> None:
         """Free the memory of the pieces known so far."""
-        self.known, self.after = {"": b""}, {}
+        self.known = {"": b""}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Where blanks stand next to other white space, the text is split into pieces first."""
-        if len(self.known) + len(self.after) > KNOWN_PIECES:
+        if len(self.known) > KNOWN_PIECES:
             self.forget()
         out: list[bytes] = [b""] * len(texts)
         plain = []
@@ -122,8 +162,9 @@ class Encoder:
                 out[i] = b"".join(map(self.known.__getitem__, pieces))
             else:
                 plain.append(i)
-        for i, ids in zip(plain, self._by_unit([texts[i] for i in plain]), strict=True):
-            out[i] = ids
+        if plain:
+            for i, ids in zip(plain, self._by_unit([texts[i] for i in plain]), strict=True):
+                out[i] = ids
         return out
 
 

@@ -189,6 +189,16 @@ def test_losses_follow_from_exact_counts(spark):
         assert [got[i].background_bits, got[i].target_bits] == pytest.approx(want)
 
 
+def test_encoder_learns_nothing_from_plain_texts():
+    """Words with and without marks have the library's ids, and distinct words don't pile up in memory."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_shards.Encoder(f.read())
+    # Made up for the test.
+    texts = ["", "sea", "sea, sea. sea! (sea) sea' don't don't, 1. é. ...", "sea's, rain\n\nand, sea.\n", ",sea ,"]
+    assert encoder(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert len(encoder.known) == 1
+
+
 def test_ngrams_travel_packed():
     words = random.Random(7).choices(["rain", "sea", "light", "and", "the", "over"], k=20_000)
     data = np.frombuffer(" ".join(words).encode(), np.uint8)
