@@ -29,7 +29,7 @@ STEPS = ((1, 2), (4, 5), (6, 7))  # lengths of a context and of the n-gram that
 LONGEST = 7
 DIGIT = 9  # bits of a byte in an n-gram's number; 0 is a place before the text
 END = 257  # stands for the place after a text's last byte, so that each context is counted with what follows it
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 12 << 20
 PARTS = 128  # of the table at least; larger collections have one for each CHUNK_BYTES
 TRUST = 4.0  # how many observations of a context weigh as much as the shorter context's estimate
 
@@ -81,21 +81,46 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
 def dealt(parts: int, grams: np.ndarray, *counts: np.ndarray) -> Iterator[dict]:
     """Distinct longest n-grams with their counts as one packed row for each part of the table."""
     keys = turned(grams)
-    order = np.argsort(keys)
-    part = (mix((keys[order] >> 3 * DIGIT).astype(np.uint64)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
-    again = np.argsort(part, kind="stable")
-    order, part = order[again], part[again].astype(np.int64)
-    keys, counts = keys[order], [c[order] for c in counts]
+    if np.any(keys[1:] < keys[:-1]):
+        order = np.argsort(keys)
+        keys, counts = keys[order], [c[order] for c in counts]
+    part = (mix((keys >> 3 * DIGIT).astype(np.uint64)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    part, keys = part[order].astype(np.int64), keys[order]
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
         yield {"part": int(part[a]), "n": b - a, "grams": packed(np.diff(keys[a:b], prepend=0)),
-               **{f"count{i}": packed(c[a:b]) for i, c in enumerate(counts)}}
+               **{f"count{i}": packed(c[order[a:b]].astype(np.int64)) for i, c in enumerate(counts)}}
 
 
 def grams_of(row: dict) -> np.ndarray:
     return turned_back(np.cumsum(unpacked(row["grams"], row["n"])))
 
 
+def tally(groups: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct longest n-grams of groups of texts, with their occurrences in all texts and in targets.
+
+    A group is its bytes, offsets, and whether each text is a target. N-grams are sorted in
+    place, as numbers whose last bit tells targets: one for each byte and a few for each distinct n-gram.
+    """
+    marked = np.empty(sum(len(data) + np.count_nonzero(np.diff(at)) for data, at, _ in groups), np.uint64)
+    end = 0
+    for data, at, own in groups:
+        grams, n = longest_grams(data, at), np.diff(at)
+        last = (grams[at[1:][n > 0] - 1] & (1 << DIGIT * (LONGEST - 1)) - 1) << DIGIT | END
+        for some, target in ((grams, np.repeat(own, n)), (last, own[n > 0])):
+            marked[end:end + len(some)] = turned(some).view(np.uint64) << np.uint64(1) | target.astype(np.uint64)
+            end += len(some)
+    marked.sort()
+    first = np.flatnonzero(np.concatenate(([True], marked[1:] != marked[:-1]))[:len(marked)])
+    times = np.diff(first, append=len(marked)).astype(np.int32)
+    marked = marked[first]
+    targets = times * (marked & np.uint64(1)).astype(np.int32)
+    keys = (marked >> np.uint64(1)).view(np.int64)
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)])
+    return turned_back(keys[first]), *(np.add.reduceat(c, first, dtype=np.int32) if len(first) else c for c in (times, targets))
+
+
 def count(docs: DataFrame, text: str, target: str, parts: int) -> DataFrame:
     """(part, gram, n_all, n_target): occurrences of each n-gram of four and more bytes; `target` is a boolean column."""
     fields = pa.schema([("part", pa.int64()), ("n", pa.int64()), ("grams", pa.binary()), ("count0", pa.binary()), ("count1", pa.binary())])
@@ -105,20 +130,12 @@ def count(docs: DataFrame, text: str, target: str, parts: int) -> DataFrame:
 
         def rows() -> Iterator[pa.RecordBatch]:
             if found:
-                yield pa.RecordBatch.from_pylist([*dealt(parts, *summed(*map(np.concatenate, zip(*found, strict=True))))], fields)
+                yield pa.RecordBatch.from_pylist([*dealt(parts, *tally(found))], fields)
 
         for batch in batches:
             chosen = np.array(batch.column(1).fill_null(False).to_pylist(), bool)
             for row, data, at in text_groups(batch.column(0)):
-                grams, n = longest_grams(data, at), np.diff(at)
-                ends = (grams[at[1:][n > 0] - 1] & (1 << DIGIT * (LONGEST - 1)) - 1) << DIGIT | END
-                own = chosen[row:row + len(n)]
-                # The last bit says whether the text is a target.
-                marked = np.sort(np.concatenate((grams, ends)).view(np.uint64) << np.uint64(1)
-                                 | np.concatenate((np.repeat(own, n), own[n > 0])).astype(np.uint64))
-                first = np.flatnonzero(np.concatenate(([True], marked[1:] != marked[:-1]))[:len(marked)])
-                times = np.diff(np.append(first, len(marked)))
-                found.append(((marked[first] >> np.uint64(1)).astype(np.int64), times, times * (marked[first] & np.uint64(1)).astype(np.int64)))
+                found.append((data, at, chosen[row:row + len(at) - 1]))
                 size += len(data)
                 if size >= CHUNK_BYTES:
                     yield from rows()
@@ -229,7 +246,7 @@ def entropy_difference(docs: DataFrame, path: str, key: str = "doc_id", text: st
 
         def rows() -> Iterator[pa.RecordBatch]:
             if found:
-                yield pa.RecordBatch.from_pylist([{"chunk": now, **row} for row in dealt(parts, distinct(np.concatenate(found)))], wanted_fields)
+                yield pa.RecordBatch.from_pylist([{"chunk": now, **row} for row in dealt(parts, turned_back(distinct(np.concatenate(found))))], wanted_fields)
 
         for batch in batches:
             names = batch.column(0).to_pylist()
@@ -238,7 +255,7 @@ def entropy_difference(docs: DataFrame, path: str, key: str = "doc_id", text: st
                 if names[a] != now:
                     yield from rows()
                     now, found = names[a], []
-                found += [distinct(longest_grams(data, at)) for _, data, at in text_groups(batch.column(1).slice(a, b - a))]
+                found += [distinct(turned(longest_grams(data, at))) for _, data, at in text_groups(batch.column(1).slice(a, b - a))]
         yield from rows()
 
     def answered(model: pa.Table, asked: pa.Table) -> pa.Table:
@@ -249,19 +266,26 @@ def entropy_difference(docs: DataFrame, path: str, key: str = "doc_id", text: st
             "times", pa.array([packed(times(grams_of(row), known, counts).ravel()) for row in asked.to_pylist()], pa.binary()))
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        found = found.to_pylist()
-        known = np.concatenate([np.zeros(0, np.int64), *map(grams_of, found)])
-        bits = np.concatenate([np.zeros((2, 0)), *(
-            losses(grams_of(r), unpacked(r["times"], 8 * r["n"]).reshape(2, 2, 2, -1), singles, pairs) for r in found)], axis=1)
+        ends = np.cumsum([0, *found["n"].to_pylist()])
+        known, bits = np.empty(ends[-1], np.int64), np.empty((2, ends[-1]))
+        for batch in found.to_batches(max_chunksize=64):
+            for r in batch.to_pylist():
+                a, ends = ends[0], ends[1:]
+                known[a:ends[0]] = grams_of(r)
+                bits[:, a:ends[0]] = losses(known[a:ends[0]], unpacked(r["times"], 8 * r["n"]).reshape(2, 2, 2, -1), singles, pairs)
         order = np.argsort(known)
-        known, bits = known[order], bits[:, order]
+        known = known[order]
         out = []
         for batch in texts.select(["key", "text"]).to_batches():
             for row, data, at in text_groups(batch.column(1)):
                 n = np.diff(at)
-                own, place = np.unique(longest_grams(data, at), return_inverse=True)
+                own = pa.array(longest_grams(data, at)).dictionary_encode()
+                wanted = own.dictionary.to_numpy()
+                by_size = np.argsort(wanted)
+                place = np.empty(len(wanted), np.int64)
+                place[by_size] = order[np.searchsorted(known, wanted[by_size])]
                 sums = np.zeros((2, len(data) + 1))
-                np.cumsum(bits[:, np.searchsorted(known, own)][:, place], axis=1, out=sums[:, 1:])
+                np.cumsum(bits[:, place][:, own.indices.to_numpy()], axis=1, out=sums[:, 1:])
                 background, target = ((s[at[1:]] - s[at[:-1]]) / np.maximum(n, 1) for s in sums)
                 means = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
                 out.append(pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), pa.array(n), *means],

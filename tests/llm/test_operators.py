@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from importlib.resources import files
@@ -210,6 +211,19 @@ def test_ngrams_travel_packed():
     assert np.array_equal(found, np.concatenate([entropy.unpacked(r["count0"], r["n"]) for r in rows]))
 
 
+def test_tally_takes_little_memory():
+    """A chunk of distinct n-grams takes a few numbers for each of its bytes, not copies of them for every step."""
+    r = np.random.default_rng(5)
+    groups = [(r.integers(0, 256, 1 << 18, dtype=np.uint8), np.array([0, 1 << 17, 1 << 18]), np.array([True, False])) for _ in range(16)]
+    tracemalloc.start()
+    grams, n_all, n_target = entropy.tally(groups)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    size = 16 * ((1 << 18) + 2)
+    assert peak < 60 * size
+    assert n_all.sum() == size and n_target.sum() == size // 2 and len(np.unique(grams)) == len(grams)
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>a</p>", 2: None, 3: "<p>a</p>", 4: "", 5: "é\r\n\r\n"}
     pages = spark.createDataFrame([(k, None if k == 1 else "http://a/\n b", v) for k, v in html.items()], "page_id long, url string, html string")
